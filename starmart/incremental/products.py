@@ -1,10 +1,11 @@
 """The product dimension beyond a full refresh: kept current from deliveries, or led by the catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.money import or_zero
 from starmart.incremental.deliveries import pending_batches, publish_batches
-from starmart.incremental.members import stored_value, upsert_members
+from starmart.incremental.members import plan_changes, stored_value
 from starmart.plans.dimensions import NO_DESCRIPTION, PRODUCT
 from starmart.plans.staging import stage
 from starmart.storage.scratch import scratch_scope
@@ -23,21 +24,27 @@ def upsert_products(snapshot: Snapshot, feed: DataFrame) -> list[int]:
     A product records the batch that added it, how often its description changed, and when last.
     """
     pending = pending_batches(snapshot, feed)
-    for batch_no in pending:
-        lines = stage(feed.where(F.col("batch_no") == batch_no))
-        with scratch_scope(snapshot.spark):
-            upsert_members(snapshot, PRODUCT, PRODUCT.members(lines, ["feed_pos"], keep=["batch_no"]), _log_changes)
-        publish_batches(snapshot, [batch_no])
+    if not pending:
+        return pending
+    versions = PRODUCT.members(stage(feed.where(F.col("batch_no").isin(pending))), ["feed_pos"], per=["batch_no"])
+    with scratch_scope(snapshot.spark):
+        changes = plan_changes(snapshot, PRODUCT, versions, _log_changes)
+        for batch_no in pending:
+            changes.apply(snapshot, batch_no)
+            publish_batches(snapshot, [batch_no])
     return pending
 
 
-def _log_changes(members: DataFrame) -> DataFrame:
-    is_known, batch_no = stored_value(PRODUCT.key).isNotNull(), F.col("batch_no")
-    return members.where(~F.col("descripcion").eqNullSafe(stored_value("descripcion"))).withColumns(
+def _log_changes(versions: DataFrame) -> DataFrame:
+    by_batch, batch_no = Window.partitionBy("stock_code").orderBy("batch_no"), F.col("batch_no")
+    name_before = F.coalesce(F.lag("descripcion").over(by_batch), stored_value("descripcion"))
+    first_seen = F.when(stored_value(PRODUCT.key).isNull(), F.min(batch_no).over(by_batch))
+    last_renamed = F.max(F.when(F.col("is_renamed"), batch_no)).over(by_batch)
+    return versions.withColumn("is_renamed", F.col("descripcion") != name_before).withColumns(
         {
-            "inserted_batch": F.when(is_known, stored_value("inserted_batch")).otherwise(batch_no),
-            "updates": F.when(is_known, stored_value("updates") + 1).otherwise(0),
-            "updated_batch": F.when(is_known, batch_no),
+            "inserted_batch": F.coalesce(first_seen, stored_value("inserted_batch")),
+            "updates": or_zero(stored_value("updates")) + F.count_if("is_renamed").over(by_batch),
+            "updated_batch": F.coalesce(last_renamed, stored_value("updated_batch")),
         }
     )
 

@@ -1,10 +1,9 @@
 """The chance that a customer buys nothing in the coming months."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ def score_churn(lines: DataFrame, horizon_days: int = 90) -> Outcome:
         regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
         pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression])
         model = pipeline.fit(examples.withColumn("label", F.col("churned").cast("double")))
-        customers, score = model.transform(customers), vector_to_array("probability")[1]
+        score = _probability(model.stages[-1])
     scores = customers.select("customer_id", "recency_days", "churned", score.alias("churn_score"))
     scores, metrics = Metered(scores, {"customers": F.count("*"), "churned": F.count_if("churned")}).materialize()
     if 0 < metrics["churned"] < metrics["customers"]:
@@ -56,6 +55,12 @@ def _customers_at(days: DataFrame, cutoff: Column, horizon_days: int) -> DataFra
     return customers.where(F.col("recency_days").isNotNull())
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The fitted regression as a plain expression, which needs no feature vector per row."""
+    margin = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray())), model.intercept)
+    return 1 / (1 + F.exp(-margin))
+
+
 def _area_under_roc(scores: DataFrame, column: str) -> float:
     pairs = scores.select(F.col(column).cast("double").alias("rawPrediction"), F.col("churned").cast("double").alias("label"))
     return BinaryClassificationEvaluator(numBins=0).evaluate(pairs)

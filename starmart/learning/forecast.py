@@ -1,63 +1,68 @@
-"""Daily revenue per region, some weeks ahead."""
+"""Daily revenue per region, some weeks ahead.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import RFormula
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+Lines are totalled per region and day first. All later steps work on that calendar-sized table.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import or_zero, reported
+from starmart.functions.money import or_zero, ratio, reported
 from starmart.learning.outcome import Outcome
 from starmart.operators.metrics import Metered
 from starmart.plans.enrichment import is_sale
-from starmart.storage.scratch import materialize
 
-_DAYS_PER_YEAR = 365.25
+# Whole weeks, so that both compare like weekdays with like.
+_LEVEL_DAYS = 13 * 7
+_YEAR_DAYS = 52 * 7
 # A day above this percentile of its region is learned as if it were on it: it is usually a keying error.
 _TYPICAL_PERCENTILE = 0.99
-# The growth trend goes back this far; days before that share one level.
-_TREND_YEARS = 3
 
 
 def forecast_revenue(lines: DataFrame, horizon_days: int = 28) -> Outcome:
     """Forecast the last ``horizon_days`` from the days before them, beside what was actually sold.
 
-    A Poisson regression learns revenue as the product of a region's size, a weekday factor, a month
-    factor and steady growth. It is compared with forecasting each region's daily mean.
+    A forecast is the product of three learned factors: the region's level in the last quarter, the
+    weekday's share of trade, and the rise or fall that followed the same quarter a year earlier.
+    The last two are pooled over all regions, as a small region has too few sales to show them.
+    The baseline is each region's mean revenue per day.
     """
-    days = materialize(_calendar(lines, horizon_days))
-    region = Window.partitionBy("region")
-    typical = F.least(F.greatest("actual", F.lit(0)), F.percentile(F.abs("actual"), _TYPICAL_PERCENTILE).over(region))
-    training = days.where("NOT is_held_out").withColumn("revenue", typical)
-    training, figures = Metered(training, {"level": F.avg("revenue")}).materialize()
-    baselines = training.groupBy("region").agg(F.avg("actual").alias("baseline"))
-    held_out = days.where("is_held_out").join(baselines, "region")
-
-    if figures["level"]:
-        formula = RFormula(formula="revenue ~ region + weekday + month + trend", handleInvalid="keep")
-        regression = GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-2, predictionCol="forecast")
-        model = Pipeline(stages=[formula, regression]).fit(training)
-        held_out = model.transform(held_out)
-    else:
-        model, held_out = None, held_out.withColumn("forecast", F.lit(0.0))
+    age, revenue = F.col("age"), F.col("revenue")
+    region, weekday, shop = Window.partitionBy("region"), Window.partitionBy(F.weekday("fecha")), Window.partitionBy()
+
+    def mean_revenue(youngest: int, days: int) -> Column:
+        return F.avg(F.when(age.between(youngest, youngest + days - 1), revenue))
+
+    known = F.when(age >= 0, F.col("actual"))
+    ceiling = F.percentile(F.when(known > 0, known), _TYPICAL_PERCENTILE).over(region)
+    days = _calendar(lines, horizon_days).withColumn("revenue", F.when(age >= 0, F.least(F.greatest(known, F.lit(0)), ceiling)))
+
+    level = mean_revenue(0, _LEVEL_DAYS).over(region)
+    weekday_factor = ratio(F.avg(revenue).over(weekday), F.avg(revenue).over(shop))
+    season_factor = ratio(
+        mean_revenue(_YEAR_DAYS - horizon_days, horizon_days).over(shop), mean_revenue(_YEAR_DAYS, _LEVEL_DAYS).over(shop)
+    )
+    # A quarter in which the shop had hardly opened says nothing about the season.
+    traded_then = F.avg(F.when(age.between(_YEAR_DAYS, _YEAR_DAYS + _LEVEL_DAYS - 1), F.col("is_open").cast("int"))).over(shop) > 0.5
+    forecast = level * F.coalesce(weekday_factor, F.lit(1)) * F.coalesce(F.when(traded_then, season_factor), F.lit(1))
+
+    held_out = days.withColumns({"forecast": forecast, "baseline": F.avg(known).over(region)}).where(age < 0)
+    held_out = held_out.select("region", "fecha", "actual", "forecast", "baseline")
     errors = {f"{name}_error": F.sum(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "baseline")}
-    forecasts, metrics = Metered(held_out.select("region", "fecha", "actual", "forecast", "baseline"), errors).materialize()
-    return Outcome(forecasts.drop("baseline"), metrics, model)
+    forecasts, metrics = Metered(held_out, errors).materialize()
+    return Outcome(forecasts.drop("baseline"), metrics)
 
 
 def _calendar(lines: DataFrame, horizon_days: int) -> DataFrame:
-    """Every region on every day from the first sale to the last, with its revenue and calendar features."""
+    """Each region with earlier sales on every day. ``age`` counts back from the last day to learn from."""
     sales = lines.where(is_sale()).groupBy("region", "fecha").agg(F.sum("valor_bruto").alias("amount"))
     sales, span = Metered(sales, {"first": F.min("fecha"), "last": F.max("fecha")}).materialize()
     first, last = (F.lit(day).cast("date") for day in span.values())
-    days_ahead = F.datediff("fecha", last) + horizon_days
-    every_day = sales.select("region").distinct().withColumn("fecha", F.explode(F.sequence(first, last)))
+    age = F.datediff(last, "fecha") - horizon_days
+    every_day = sales.where(age >= 0).select("region").distinct().withColumn("fecha", F.explode(F.sequence(first, last)))
     return every_day.join(sales, ["region", "fecha"], "left").select(
         "region",
         "fecha",
+        age.alias("age"),
         reported(or_zero("amount")).alias("actual"),
-        (days_ahead > 0).alias("is_held_out"),
-        F.weekday("fecha").cast("string").alias("weekday"),
-        F.month("fecha").cast("string").alias("month"),
-        F.greatest(days_ahead / _DAYS_PER_YEAR, F.lit(-_TREND_YEARS)).alias("trend"),
+        (F.count("amount").over(Window.partitionBy("fecha")) > 0).alias("is_open"),
     )

@@ -15,19 +15,22 @@ SELECT *, log1p(recency_days) AS log_recency, log1p(frequency) AS log_frequency,
        log1p(greatest(monetary, 0)) AS log_monetary
 FROM __THIS__
 """
+_COORDINATES = ("log_recency", "log_frequency", "log_monetary")
 
 
 def segment_customers(lines: DataFrame, segments: int = 5, seed: int = 42) -> Outcome:
     """Group registered buyers by k-means on their standardised measures.
 
-    The model holds the scaling and the centres, so it can place other customers later.
+    The model holds the scaling and the centres, so it can place other customers later. There is
+    none if all buyers are alike.
     """
     buyers = rfm_measures(lines)
-    if buyers.isEmpty():
-        return Outcome(buyers.withColumn("segment", F.lit(0)), {"sizes": []})
+    logarithms = SQLTransformer(statement=_LOGARITHMS)
+    if len(logarithms.transform(buyers).select(*_COORDINATES).distinct().take(2)) < 2:
+        return Outcome(buyers.withColumn("segment", F.lit(0)), {"sizes": [buyers.count()]})
     stages = [
-        SQLTransformer(statement=_LOGARITHMS),
-        VectorAssembler(inputCols=["log_recency", "log_frequency", "log_monetary"], outputCol="point"),
+        logarithms,
+        VectorAssembler(inputCols=_COORDINATES, outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment"),
     ]

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starmart.operators.lookup import Lookup, lookup
 from starmart.storage.scratch import materialize
 
-_EDGES_PER_SHARD = 200_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -52,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_shard: int = 200_000) -> DataFrame:
     """Each ``node`` with its ``degree`` and its PageRank ``score`` over stored edges with a ``weight``.
 
     The edges are partitioned once and only the scores move between iterations. A hub's edges are
@@ -64,7 +63,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     even_share = 1 / max(nodes.count(), 1)
 
     def shards(degree: str):
-        return F.ceil(F.col(degree) / _EDGES_PER_SHARD)
+        return F.ceil(F.col(degree) / edges_per_shard)
 
     links = _at_both_ends(arcs, nodes).select(
         "a",

@@ -52,7 +52,9 @@ class Lookup:
         # Unlike a random salt, the partition number is the same when a lost task is run again.
         salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
         copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        return salted.join(self.table.withColumn(_SALT, F.explode(copies)), [*self.on, _SALT], how).drop(_SALT)
+        # Going by compressed file sizes, the planner might broadcast what was just measured as too large.
+        replicated = self.table.withColumn(_SALT, F.explode(copies)).hint("merge")
+        return salted.join(replicated, [*self.on, _SALT], how).drop(_SALT)
 
     def _hot_key_hashes(self, rows: DataFrame) -> list[int]:
         """At most ``1 / _HOT_KEY_SHARE`` hashes, among them those of all frequent keys."""

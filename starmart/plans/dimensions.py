@@ -30,6 +30,7 @@ class Dimension:
         derive: Expressions for the other attributes, and defaults for tracked ones.
         label: An expression that spells the natural key as text.
         is_bounded: Whether the calendar or the clock limits its size, however many lines there are.
+        is_optional: Whether a line can lack the natural key, and its fact the foreign key.
     """
 
     table: str
@@ -40,20 +41,31 @@ class Dimension:
     label: Callable[[], Column]
     tracked: tuple[str, ...] = ()
     is_bounded: bool = False
+    is_optional: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
         """Everything that describes a member: all columns but the surrogate key."""
         return (*self.natural_key, *self.attributes)
 
-    def members(self, lines: DataFrame, order: Sequence[str] = SOURCE_ORDER, keep: Sequence[str] = ()) -> DataFrame:
-        """The members without surrogate keys, and with the ``keep`` columns of their last lines."""
-        named = lines.dropna(subset=list(self.natural_key))
+    def named_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines that have a member in this dimension."""
+        return lines.where(F.col(self.natural_key[0]).isNotNull()) if self.is_optional else lines
+
+    def members(
+        self, lines: DataFrame, order: Sequence[str] = SOURCE_ORDER, per: Sequence[str] = (), keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The members without surrogate keys.
+
+        With ``per``, each group of lines gives its own version of a member. ``keep`` names further
+        columns to take from the last line.
+        """
+        named, grain = self.named_lines(lines), [*self.natural_key, *per]
         if self.tracked or keep:
-            members = last_per_key(named, self.natural_key, order, [*self.tracked, *keep])
+            members = last_per_key(named, grain, order, [*self.tracked, *keep])
         else:
-            members = named.select(*self.natural_key).distinct()
-        return members.withColumns(self.derive()).select(*self.columns, *keep)
+            members = named.select(*grain).distinct()
+        return members.withColumns(self.derive()).select(*self.columns, *per, *keep)
 
     def number(self, members: DataFrame, order: Order | None = None, after: int = 0) -> DataFrame:
         """Put gap-free surrogate keys in front, by default in natural-key order."""
@@ -95,6 +107,7 @@ PRODUCT = Dimension(
     tracked=("descripcion",),
     derive=lambda: {"descripcion": F.coalesce("descripcion", F.lit(NO_DESCRIPTION))},
     label=lambda: F.col("stock_code"),
+    is_optional=True,
 )
 CUSTOMER = Dimension(
     table="DIM_CLIENTE",

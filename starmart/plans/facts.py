@@ -31,7 +31,7 @@ def key_tables(lines: DataFrame) -> DimensionTables:
     """The surrogate and natural keys of all four dimensions, stored. ``lines`` is read four times."""
 
     def key_table(dimension: Dimension) -> DataFrame:
-        keyed = dimension.number(lines.select(*dimension.natural_key).dropna().distinct())
+        keyed = dimension.number(dimension.named_lines(lines).select(*dimension.natural_key).distinct())
         return materialize(keyed) if dimension.is_bounded else keyed
 
     return dict(zip(DIMENSIONS, concurrently(lines.sparkSession, key_table, DIMENSIONS)))

@@ -17,11 +17,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 8
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Batch after batch runs the same plans, and more of them than the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Under ``spark-submit``, leave ``master`` unset."""
-    builder = SparkSession.builder.appName("starmart").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("starmart").config(map=_SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

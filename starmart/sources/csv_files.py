@@ -3,31 +3,34 @@
 ``spark.read.csv`` does not fit: it applies one header to all files, and once quoted fields may
 hold line breaks it alters those and reads each file in a single task. The records are cut with
 built-in expressions instead. A small file is cut where it is read, without a shuffle. A large one
-is read as lines, split by split, and the lines are put together again.
+is shared among tasks by ``csv_splits``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
 from starmart.session import byte_setting
-from starmart.sources.exports import EMPTY, LACKS_COLUMNS, UNREADABLE
+from starmart.sources.csv_splits import FIELD, read_records
+from starmart.sources.exports import EMPTY, LACKS_COLUMNS
 from starmart.sources.tables import EXPORT_HEADER, TEXT_COLUMNS
-from starmart.storage.files import literal_path
 from starmart.storage.scratch import materialize
 
 ENCODING = "ISO-8859-1"
 _MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_SPLIT = ["uri", "split"]
+_RECORD = rf"{FIELD}(?:,{FIELD})*+"
+
+
+def is_large_file(spark: SparkSession) -> Column:
+    """Whether a file's ``length`` is too much for one task. Such a file's ``content`` is never used."""
+    return F.col("length") > min(_MAX_WHOLE_FILE_BYTES, byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
 
 
 def decode_csv_files(files: DataFrame) -> DataFrame:
     """The decoded rows of CSV files, given their ``uri``, ``path``, ``length`` and ``content``."""
     spark = files.sparkSession
-    is_large = F.col("length") > min(_MAX_WHOLE_FILE_BYTES, byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    is_large = is_large_file(spark)
     records = _records_of_whole_files(files.where(~is_large))
     large_paths = [row.path for row in files.where(is_large).select("path").collect()]
     if large_paths:
@@ -40,7 +43,7 @@ def decode_csv_files(files: DataFrame) -> DataFrame:
 def _fields(record: Column) -> Column:
     """The fields of a record, still quoted."""
     record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
     return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
 
 
@@ -69,69 +72,7 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
     return records.withColumn("row_no", F.coalesce("row_no", F.lit(0)).cast("bigint"))
 
 
-def _sum_of_earlier_splits(column: str) -> Column:
-    earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
-
-def _joined_in_order(position: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, "record")))["record"], "\n").alias("record")
-
-
-def _record_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The records of each split, numbered from 1. Piece 0 continues a record of the split before.
-
-    A line starts a record if the file has an even number of quotes before it, which a first pass
-    works out for the start of every split.
-    """
-    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("record"),
-    )
-    lines = lines.withColumn("quotes", F.octet_length("record") - F.octet_length(F.replace("record", F.lit('"'))))
-    splits = lines.groupBy(*_SPLIT).agg(F.sum("quotes").alias("quotes"))
-    splits = materialize(splits.select(*_SPLIT, _sum_of_earlier_splits("quotes").alias("earlier_quotes")))
-
-    so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes_before = F.col("earlier_quotes") + F.sum("quotes").over(so_far) - F.col("quotes")
-    return (
-        lines.join(splits, _SPLIT)
-        .withColumn("starts_record", quotes_before % 2 == 0)
-        .where(~(F.col("starts_record") & F.col("record").isin("", "\r")))
-        .withColumn("piece", F.count_if("starts_record").over(so_far))
-        .groupBy(*_SPLIT, "piece")
-        .agg(_joined_in_order("line"), F.sum("quotes").alias("quotes"))
-    )
-
-
-def _has_stray_quote() -> Column:
-    """Whether a piece, once its open ends are closed, is anything but exactly one record."""
-    closed = F.expr("""concat(IF(piece = 0, '"', ''), record, IF((quotes + int(piece = 0)) % 2 = 1, '"', ''))""")
-    return F.col("record").contains("\n") & ~closed.rlike(rf"\A{_RECORD}\z")
-
-
 def _records_of_split_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Counting quotes misreads a file that has one in an unquoted field, so such a file is refused."""
-    pieces = materialize(_record_pieces(spark, paths).withColumn("is_stray", _has_stray_quote()))
-    splits = pieces.groupBy(*_SPLIT).agg(
-        F.max("piece").alias("records"), F.sum("quotes").alias("quotes"), F.bool_or("is_stray").alias("is_stray")
-    )
-    file = Window.partitionBy("uri")
-    is_misquoted = F.bool_or("is_stray").over(file) | (F.sum("quotes").over(file) % 2 == 1)
-    splits = materialize(
-        splits.select(*_SPLIT, _sum_of_earlier_splits("records").alias("offset"), is_misquoted.alias("is_misquoted"))
-    )
-
-    numbered = lookup(pieces, splits.where("NOT is_misquoted"), _SPLIT, "inner")
-    numbered = numbered.withColumn("row_no", F.col("offset") + F.col("piece") - 1)
-    is_whole = (F.col("piece") > 0) & (F.col("quotes") % 2 == 0)
-    mended = materialize(numbered.where(~is_whole).groupBy("uri", "row_no").agg(_joined_in_order("split")))
-    records = numbered.where(is_whole).select(*mended.columns).unionByName(mended)
-
+    records = read_records(spark, paths, ENCODING)
     layouts = _with_layout(records.where("row_no = 0"), F.col("record")).select("uri", "positions", "problem")
-    refused = splits.where("is_misquoted").select(
-        "uri", F.lit(0).cast("bigint").alias("row_no"), F.lit(f"{UNREADABLE}unbalanced quotes").alias("problem")
-    )
-    return lookup(records, materialize(layouts), ["uri"]).unionByName(refused.distinct(), allowMissingColumns=True)
+    return lookup(records, materialize(layouts), ["uri"])

@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
-from starmart.session import default_settings
+from starmart.session import default_settings, small_table
 from starmart.sources.csv_files import decode_csv_files
 from starmart.sources.exports import EMPTY, null_if_missing
 from starmart.sources.tables import TEXT_COLUMNS
@@ -101,8 +100,7 @@ def extract(
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"There is no landing area at {root}.")
-    with default_settings(spark, listing_settings(spark)):
-        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal_path(root))
+    scan = _scan(spark, root)
     inventory = _inventory(scan, root, formats)
 
     decoded = []
@@ -131,11 +129,25 @@ def land(decoded: DataFrame, root: str) -> DataFrame:
     return locate(decoded, root).drop("uri").withColumns({name: null_if_missing(name) for name in TEXT_COLUMNS})
 
 
+def empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The located files of no bytes, which Spark lists but leaves out of every scan."""
+    scan = _scan(spark, root)
+    return _listed(scan, root).join(locate(with_uri(scan), root), "location", "left_anti")
+
+
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    with default_settings(spark, listing_settings(spark)):
+        return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal_path(root))
+
+
+def _listed(scan: DataFrame, root: str) -> DataFrame:
+    return locate(small_table(scan.sparkSession, zip(files.scanned_files(scan)), "uri string"), root).drop("uri")
+
+
 def _inventory(scan: DataFrame, root: str, formats: Sequence[str]) -> DataFrame:
     """All listed files. ``source_format`` is set on those of their folder's preferred format."""
-    listing = pa.table({"uri": pa.array(files.scanned_files(scan), pa.string())})
-    listed = locate(scan.sparkSession.createDataFrame(listing), root).drop("uri")
-    listed = listed.withColumn("preference", F.nullifzero(F.array_position(F.lit(list(formats)), F.col("format"))))
+    preference = F.nullifzero(F.array_position(F.lit(list(formats)), F.col("format")))
+    listed = _listed(scan, root).withColumn("preference", preference)
     preferred = listed.groupBy("folder").agg(F.min("preference").alias("preferred"))
     source_format = F.when(F.col("preference") == F.col("preferred"), F.col("format"))
     return materialize(listed.join(preferred, "folder").withColumn("source_format", source_format))

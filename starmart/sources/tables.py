@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import byte_setting
+from starmart.storage.files import scanned_bytes
+
 # The header of a sales export, and the text columns that it lands in.
 EXPORT_HEADER = (
     "InvoiceNo",
@@ -25,6 +28,8 @@ CRM_SCHEMA = (
     "account_type string, country string, is_deleted boolean"
 )
 
+_MIN_BYTES_TO_DEAL_OUT = 1_500_000
+
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -61,4 +66,6 @@ def across_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     Converting text costs several times as much as shuffling it, so idle cores are the greater waste.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    smallest_split = byte_setting(scan.sparkSession, "spark.sql.files.openCostInBytes")
+    is_worth_it = _MIN_BYTES_TO_DEAL_OUT < scanned_bytes(scan) < smallest_split * cores / 2
+    return scan.repartition(cores, unique_column) if is_worth_it else scan

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark resolves a path to."""
 
+import json
 import re
 import uuid
 
@@ -44,8 +45,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def scanned_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()``, fetched from the JVM in one call instead of one call per file."""
-    listed = scan.sparkSession._jvm.java.util.Arrays.deepToString(scan._jdf.inputFiles())[1:-1]
-    return listed.split(", ") if listed else []
+    mapper = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
+
+
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, as the planner knows it."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

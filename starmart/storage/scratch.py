@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from starmart.storage.files import TemporaryFolder, literal_path
+from starmart.session import byte_setting
+from starmart.storage.files import TemporaryFolder, literal_path, scanned_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,11 +56,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def read_stored(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Read Parquet files of a known schema.
+
+    A table below Spark's minimum partition size is read as one partition, as adaptive execution
+    would read a shuffle of that size. The steps that follow then need no shuffles of their own.
+    """
+    table = spark.read.schema(schema).parquet(*map(literal_path, paths))
+    return table.coalesce(1) if is_tiny(table) else table
+
+
+def is_tiny(scan: DataFrame) -> bool:
+    """Whether a table's files together are below Spark's minimum partition size, 1 MB by default."""
+    limit = byte_setting(scan.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    return scanned_bytes(scan) < limit
+
+
 def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a new Parquet table, in scratch space if no path is given, and return it as stored."""
     path = path or scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return read_stored(rows.sparkSession, rows.schema, [path])
 
 
 def materialize(rows: DataFrame) -> DataFrame:

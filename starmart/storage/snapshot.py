@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from starmart.operators.lookup import Lookup
 from starmart.session import concurrently
 from starmart.storage import files
-from starmart.storage.scratch import scratch_path
+from starmart.storage.scratch import is_tiny, read_stored, scratch_path
 
 _MANIFEST_NAME = re.compile(r"(\d{10})\.json")
 _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
@@ -37,6 +37,11 @@ def _relative(file_uri: str) -> str:
     return "/".join(file_uri.split("/")[-3:])
 
 
+def _files_holding(stored: DataFrame, keys: Lookup) -> set[str]:
+    located = stored.select(*keys.on, F.col("_metadata.file_path").alias("_file"))
+    return {_relative(row[0]) for row in keys.join(located, "left_semi").select("_file").distinct().collect()}
+
+
 class Snapshot:
     """The latest published version of the tables at a path, plus this writer's own changes.
 
@@ -86,12 +91,13 @@ class Snapshot:
         self._tables[table] = {"schema": rows.schema.jsonValue(), "paths": [folder]}
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be."""
-        if table in self:
-            self._tables[table]["paths"].append(self._write(table, self._conformed(table, rows)))
-        else:
-            self.replace(table, rows)
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows, creating the table if need be, and return the added rows as stored."""
+        if table not in self:
+            return self.replace(table, rows)
+        folder = self._write(table, self._conformed(table, rows))
+        self._tables[table]["paths"].append(folder)
+        return self._scan(table, [folder])
 
     def merge(self, table: str, rows: DataFrame, on: Sequence[str], retire: DataFrame | None = None) -> None:
         """Take out the stored rows whose ``on`` columns occur in ``retire``, then add ``rows``.
@@ -99,12 +105,13 @@ class Snapshot:
         ``retire`` defaults to ``rows``, which makes this an upsert. It is read more than once,
         so it should be stored. Only files that hold a retired row are rewritten.
         """
-        stored_files = set(map(_relative, files.scanned_files(self.read(table)))) if table in self else set()
-        if not stored_files:
-            self.append(table, rows)
+        if table not in self:
+            self.replace(table, rows)
             return
+        stored = self.read(table)
+        stored_files = set(map(_relative, files.scanned_files(stored)))
         retired = Lookup((rows if retire is None else retire).select(*on), on)
-        touched = stored_files if len(stored_files) == 1 else self._files_holding(table, retired)
+        touched = stored_files if is_tiny(stored) else _files_holding(stored, retired)
         survivors = retired.join(self._scan(table, sorted(touched)), "left_anti")
         folder = self._write(table, self._conformed(table, rows).unionByName(survivors))
         self._tables[table]["paths"] = [*sorted(stored_files - touched), folder]
@@ -129,12 +136,7 @@ class Snapshot:
         return rows.select(*schema.names).to(schema)
 
     def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
-        locations = [files.literal_path(f"{self.path}/{path}") for path in paths]
-        return self.spark.read.schema(self._schema(table)).parquet(*locations)
-
-    def _files_holding(self, table: str, keys: Lookup) -> set[str]:
-        located = self.read(table).select(*keys.on, F.col("_metadata.file_path").alias("_file"))
-        return {_relative(row[0]) for row in keys.join(located, "left_semi").select("_file").distinct().collect()}
+        return read_stored(self.spark, self._schema(table), [f"{self.path}/{path}" for path in paths])
 
     def _write(self, table: str, rows: DataFrame, prefix: str = "") -> str:
         folder = f"{_checked_name(table)}/{prefix}{uuid.uuid4().hex}"

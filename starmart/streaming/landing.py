@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.logs import warn_about
 from starmart.plans.staging import stage
-from starmart.sources.csv_files import decode_csv_files
-from starmart.sources.landing import FILE_ORDER, land, with_uri
+from starmart.sources.csv_files import decode_csv_files, is_large_file
+from starmart.sources.exports import EMPTY
+from starmart.sources.landing import FILE_ORDER, empty_files, land, with_uri
 from starmart.sources.tables import TEXT_COLUMNS
 from starmart.storage.files import literal_path
 from starmart.storage.snapshot import Snapshot
@@ -19,17 +20,23 @@ log = logging.getLogger(__name__)
 STAGING_TABLE = "staged_lines"
 REFUSED_TABLE = "refused_files"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A file counts however old its modification time is; by default Spark ignores one after a week.
+_WATCH_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFileAge": "36500d"}
 
 
 def stage_arriving_files(spark: SparkSession, root: str, path: str) -> StreamJob:
     """Append the staged lines of each new CSV file under ``root`` once, and record the refused files."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    arrivals = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d").load(literal_path(root))
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_WATCH_OPTIONS)
+    files, is_large = with_uri(reader.load(literal_path(root))), is_large_file(spark)
+    arrivals = files.where(~is_large).unionByName(files.where(is_large).drop("content"), allowMissingColumns=True)
 
     def append(snapshot: Snapshot, landed: DataFrame) -> None:
         snapshot.append(STAGING_TABLE, stage(landed.where("row_no > 0").select(*FILE_ORDER, *TEXT_COLUMNS)))
         refused = landed.where(F.col("problem").isNotNull()).select("folder", "file_id", "file_name", "problem")
-        snapshot.append(REFUSED_TABLE, refused)
-        warn_about(log, "Refused files", refused)
+        empty = empty_files(spark, root).where("format = 'csv'").withColumn("problem", F.lit(EMPTY))
+        refused = refused.union(empty.select(*refused.columns))
+        if REFUSED_TABLE in snapshot:
+            refused = refused.subtract(snapshot.read(REFUSED_TABLE))
+        warn_about(log, "Refused files", snapshot.append(REFUSED_TABLE, refused))
 
-    return maintain(with_uri(arrivals), path, append, prepare=lambda files: land(decode_csv_files(files), root))
+    return maintain(arrivals, path, append, prepare=lambda batch: land(decode_csv_files(batch), root))

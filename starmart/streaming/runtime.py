@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.session import default_settings
 from starmart.sources.landing import listing_settings
-from starmart.storage.scratch import scratch_path, scratch_scope
+from starmart.storage.scratch import read_stored, scratch_path, scratch_scope
 from starmart.storage.snapshot import Snapshot
 
 # State without a watermark keeps growing, so it belongs on disk rather than on the heap.
@@ -65,7 +65,7 @@ def maintain(
             rows.write.parquet(location)
             snapshot = Snapshot(spark, path)
             if batch_id > snapshot.notes.get("last_micro_batch", -1):
-                apply(snapshot, spark.read.schema(rows.schema).parquet(location))
+                apply(snapshot, read_stored(spark, rows.schema, [location]))
                 snapshot.notes["last_micro_batch"] = batch_id
                 snapshot.publish()
 
