@@ -1,4 +1,4 @@
-"""Filtering on a column that is costly to compute."""
+"""Filters that the optimizer would not run at their best on its own."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,15 @@ def filter_on_computed(rows: DataFrame, column: str, condition: Column) -> DataF
     this column alone; other filters and column pruning still reach the scan.
     """
     return rows.withColumn(column, F.explode(F.array(column))).where(condition)
+
+
+def extent(rows: DataFrame, lowest: Column | str, highest: Column | str) -> tuple[Column, Column]:
+    """The minimum of one expression and the maximum of another, as constants.
+
+    Unlike a join, a filter between constants lets a scan of another table skip whole row groups.
+    """
+    bounds = rows.agg(F.min(lowest).alias("low"), F.max(highest).alias("high"))
+    # As text, a wall-clock time passes through Python without meeting a time zone.
+    written = bounds.selectExpr("string(low)", "string(high)").first()
+    low, high = (F.lit(text).cast(field.dataType) for text, field in zip(written, bounds.schema))
+    return low, high

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import Lookup
@@ -53,3 +53,8 @@ def attach_keys(lines: DataFrame, dimensions: DimensionTables) -> DataFrame:
 def build_facts(numbered_lines: DataFrame, dimensions: DimensionTables, lineage: Sequence[str] = ()) -> DataFrame:
     """The fact rows of lines that already carry the fact key, followed by any ``lineage`` columns."""
     return attach_keys(numbered_lines, dimensions).select(*FACT_COLUMNS, *lineage)
+
+
+def null_key_counts() -> dict[str, Column]:
+    """Aggregates that count the facts without each foreign key. They are null, not 0, over no facts."""
+    return {f"nulos_{key}": F.sum(F.col(key).isNull().cast("int")) for key in FOREIGN_KEYS}

@@ -3,8 +3,8 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starmart.operators.metrics import Metered
 from starmart.operators.ordering import number_sorted, sort_into_ranges
 from starmart.plans import facts
 from starmart.plans.audit import audit
@@ -12,6 +12,7 @@ from starmart.plans.dimensions import CUSTOMER, DATE, PRODUCT, SOURCE_ORDER, TIM
 from starmart.plans.enrichment import enrich, read_lines, read_raw
 from starmart.plans.staging import stage
 from starmart.sources import tables
+from starmart.storage.scratch import write_table
 
 log = logging.getLogger(__name__)
 
@@ -55,11 +56,11 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return CUSTOMER.build(read_lines(spark, data_dir))
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines numbered in source order, with surrogate keys. Logs the nulls in each foreign key."""
+def fact_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the lines, numbered in source order, with surrogate keys. Logs the nulls in each foreign key."""
     lines = enrich(stage(sort_into_ranges(tables.invoice_lines(spark, data_dir), SOURCE_ORDER)))
     lines = number_sorted(lines.select("invoice_no", *facts.NATURAL_KEYS, *facts.MEASURES), facts.FACT_KEY)
-    table = facts.build_facts(lines, facts.key_tables(lines))
-    null_keys = table.agg(*[F.count_if(F.col(key).isNull()).alias(key) for key in facts.FOREIGN_KEYS])
-    log.info("Null foreign keys: %s", null_keys.first().asDict())
-    return table
+    table = Metered(facts.build_facts(lines, facts.key_tables(lines)), facts.null_key_counts())
+    stored = write_table(table.rows, output)
+    log.info("Null foreign keys: %s", table.figures())
+    return stored

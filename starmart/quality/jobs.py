@@ -9,7 +9,7 @@ from starmart.logs import warn_about
 from starmart.plans.enrichment import read_lines, read_raw
 from starmart.plans.facts import attach_keys, key_tables
 from starmart.plans.star import read_star
-from starmart.quality import checks, gate, lines, members, raw_values
+from starmart.quality import checks, completeness, gate, lines, members, raw_values
 from starmart.session import concurrently
 from starmart.sources import tables
 from starmart.sources.jobs import restore_landing_area
@@ -48,6 +48,21 @@ def invoice_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.header_conflicts(read_lines(spark, data_dir))
 
 
+def repeated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that repeat an earlier one line for line under another number."""
+    return completeness.repeated_invoices(read_lines(spark, data_dir))
+
+
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of numbers that are missing from the invoice sequence."""
+    return completeness.invoice_number_gaps(tables.invoice_lines(spark, data_dir))
+
+
+def daily_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's line count against what is usual for its weekday, to find lost or doubled deliveries."""
+    return completeness.daily_volume(read_lines(spark, data_dir))
+
+
 def cancellation_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines by cancellation flag and by the signs of their quantity and price."""
     return lines.sign_patterns(read_lines(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.enrichment import read_lines
 from starmart.plans.star import read_star
-from starmart.reports import customers, estimates, invoices, periods, products, revenue
+from starmart.reports import bridges, customers, estimates, invoices, periods, products, revenue
 from starmart.storage.scratch import write_table
 
 
@@ -58,6 +58,16 @@ def monthly_growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.monthly_growth(read_star(spark, data_dir))
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into units, prices, and products that came or went."""
+    return bridges.price_volume_bridge(read_lines(spark, data_dir))
+
+
+def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into new, returning, growing, shrinking and pausing customers."""
+    return bridges.customer_bridge(read_lines(spark, data_dir))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by revenue and split into those that bring 80, 15 and 5 percent of it."""
     return products.abc_classes(read_lines(spark, data_dir))

@@ -25,6 +25,7 @@ def unpack(archive: DataFrame, root: str) -> int:
     Names are encoded, so none can hide from Spark or lead out of ``root``. A file appears only
     when it is complete, and a repeated task writes the same bytes to the same name.
     """
+    files.create_folder(archive.sparkSession, root)
     write = partial(_write_files, files.arrow_uri(archive.sparkSession, root))
     written = archive.select("file_id", "folder", "file_name", "file_bytes").mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0

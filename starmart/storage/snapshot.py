@@ -12,6 +12,7 @@ Nothing is deleted. Earlier versions stay readable until their files are expired
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,6 @@ from starmart.session import concurrently
 from starmart.storage import files
 from starmart.storage.scratch import is_tiny, read_stored, scratch_path
 
-_MANIFEST_NAME = re.compile(r"(\d{10})\.json")
 _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
@@ -43,18 +43,17 @@ def _files_holding(stored: DataFrame, keys: Lookup) -> set[str]:
 
 
 class Snapshot:
-    """The latest published version of the tables at a path, plus this writer's own changes.
+    """A published version of the tables at a path, by default the latest, plus this writer's own changes.
 
     ``notes`` holds a few JSON values, such as the batches applied so far, that are published with
     the tables and therefore always agree with them. One writer at a time is expected; a writer
     that was overtaken fails in ``publish``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        matches = map(_MANIFEST_NAME.fullmatch, files.list_names(spark, f"{self.path}/_versions"))
-        self.version = max((int(match[1]) for match in matches if match), default=0)
+        self.version = self._latest_version() if version is None else version
         manifest = json.loads(files.read_text(spark, self._manifest_path(self.version))) if self.version else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self.notes: dict = manifest.get("notes", {})
@@ -125,6 +124,17 @@ class Snapshot:
             raise RuntimeError(f"Another writer has published to {self.path} in the meantime.") from error
         self.version += 1
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing a stream's many thousands."""
+
+        def is_unpublished(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unpublished) - 1
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
 

@@ -9,6 +9,7 @@ as its purchase may still arrive.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.filtering import extent
 from starmart.operators.lookup import lookup
 from starmart.plans.enrichment import has_product, is_purchase, is_sale, registered
 from starmart.storage.scratch import materialize
@@ -30,18 +31,20 @@ def alert_quick_cancellations(lines: DataFrame, path: str) -> StreamJob:
 
 
 def _raise_alerts(snapshot: Snapshot, lines: DataFrame) -> None:
-    purchases = lines.where(is_sale()).groupBy(*_DAY)
-    snapshot.append(PURCHASE_DAYS_TABLE, purchases.agg(F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")))
+    times = [F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")]
+    snapshot.append(PURCHASE_DAYS_TABLE, lines.where(is_sale()).groupBy(*_DAY).agg(*times))
 
+    # A new match involves a new line, so stored rows more than a day from all of those are not read.
+    is_near = F.col("fecha").between(*extent(lines, F.date_sub("fecha", 1), F.date_add("fecha", 1)))
     cancellations = lines.where(~is_sale()).select(*_ALERT_COLUMNS, "fecha")
     if WAITING_TABLE in snapshot:
-        cancellations = cancellations.unionByName(snapshot.read(WAITING_TABLE))
-    bounds = _purchase_bounds(snapshot.read(PURCHASE_DAYS_TABLE), cancellations.select(*_DAY).distinct())
+        cancellations = cancellations.unionByName(snapshot.read(WAITING_TABLE).where(is_near))
+    bounds = _purchase_bounds(snapshot.read(PURCHASE_DAYS_TABLE).where(is_near), cancellations.select(*_DAY).distinct())
     is_quick = F.expr("(first_today <= invoice_date OR last_yesterday + INTERVAL 24 HOURS >= invoice_date) IS TRUE")
     judged = materialize(lookup(cancellations, bounds, _DAY).select(*cancellations.columns, is_quick.alias("is_quick")))
 
     snapshot.append(ALERTS_TABLE, judged.where("is_quick").select(*_ALERT_COLUMNS))
-    snapshot.replace(WAITING_TABLE, judged.where("NOT is_quick").drop("is_quick"))
+    snapshot.merge(WAITING_TABLE, judged.where("NOT is_quick").drop("is_quick"), ["line_pos"], retire=judged)
 
 
 def _purchase_bounds(purchase_days: DataFrame, days: DataFrame) -> DataFrame:

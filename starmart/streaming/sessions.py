@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import reported
+from starmart.operators.filtering import extent
 from starmart.operators.lookup import lookup
 from starmart.operators.sessions import time_slot, with_session
 from starmart.plans.enrichment import registered
@@ -54,7 +55,9 @@ def _near(stored: DataFrame, spans: DataFrame, margin_seconds: int) -> DataFrame
     reach = spans.groupBy("customer_id").agg(
         (F.min("first_time") - margin).alias("reach_from"), (F.max("last_time") + margin).alias("reach_to")
     )
-    nearby = lookup(stored, reach, ["customer_id"], "inner").where("last_time >= reach_from AND first_time <= reach_to")
+    start, end = extent(spans, "first_time", "last_time")
+    recent = stored.where((F.col("last_time") >= start - margin) & (F.col("first_time") <= end + margin))
+    nearby = lookup(recent, reach, ["customer_id"], "inner").where("last_time >= reach_from AND first_time <= reach_to")
     return materialize(nearby.select(*stored.columns))
 
 

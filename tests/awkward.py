@@ -34,6 +34,9 @@ LINES = [
     line(stockcode="Q4", description=_LONG_NAME),
     line(stockcode="Q5", description="red  TIN\tjug jug"),
     *[line(customerid="9004", country=country) for country in (" united  kingdom", "", "EIRE", None)],
+    # One order under three numbers, and a number between them that has no date.
+    *[line(invoiceno=number, customerid="9009", stockcode=code) for number in ("7", "8", "12") for code in "PQ"],
+    line(invoiceno="C10", invoicedate=None),
     # A customer with nothing but a cancellation, and exact copies.
     line(invoiceno="CX4", customerid="9005", stockcode="Q6", quantity=None),
     *[line(invoiceno="cX5", customerid="9006", quantity=text) for text in ("6", "6.0", "+6")],

@@ -29,9 +29,17 @@ def test_changes_are_invisible_until_published(spark, tmp_path):
     writer.publish()
     assert tuples(reader.read("first")) == [(1, "a")]
     assert tuples(Snapshot(spark, path).read("first")) == [(2, "b")]
+    assert tuples(Snapshot(spark, path, version=1).read("first")) == [(1, "a")]
     assert Snapshot(spark, path).notes == {"loaded": True}
 
 
+def test_the_latest_version_is_found_whatever_its_number(spark, tmp_path):
+    writer = Snapshot(spark, str(tmp_path))
+    for version in range(10):
+        assert Snapshot(spark, str(tmp_path)).version == version
+        writer.publish()
+
+
 def test_an_overtaken_writer_cannot_publish(spark, tmp_path):
     fast, slow = Snapshot(spark, str(tmp_path)), Snapshot(spark, str(tmp_path))
     fast.publish()
