@@ -45,7 +45,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild and validate a warehouse from a Parquet table of raw lines."""
-    Warehouse(spark, args.warehouse).refresh(spark.read.parquet(args.lines), day_first=args.day_first, load_id=args.load_id)
+    raw = spark.read.parquet(args.lines)
+    Warehouse(spark, args.warehouse).refresh(raw, day_first=args.day_first, load_id=args.load_id)
     return _validate(spark, args)
 
 
@@ -105,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
         with_result.append(job_parsers.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%")))
         with_result[-1].add_argument("data_dir")
     for subparser in with_result:
-        subparser.add_argument("--save-as", metavar="PATH", help="write the whole result as Parquet instead of showing it")
+        subparser.add_argument("--save-as", metavar="PATH", help="write the whole result there as Parquet")
     return parser
 
 

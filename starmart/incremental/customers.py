@@ -95,7 +95,8 @@ def revenue_as_of(lines: DataFrame, crm_records: DataFrame, regions: Regions = R
     """
     moments = lines.groupBy("customer_id", "invoice_date", "region")
     moments = moments.agg(F.count("*").alias("lines"), F.sum("valor_bruto").alias("amount"))
-    matched = asof_join(moments, account_changes(crm_records), ["customer_id"], "invoice_date", _CHANGE_ORDER, "account")
+    accounts = account_changes(crm_records)
+    matched = asof_join(moments, accounts, ["customer_id"], "invoice_date", _CHANGE_ORDER, "account")
     in_crm = F.col("account.is_live").eqNullSafe(True)
     groups = [
         F.year("invoice_date").alias("anio"),

@@ -15,7 +15,9 @@ from starmart.storage.snapshot import Snapshot
 def with_change_log(products: DataFrame) -> DataFrame:
     """A product dimension with the columns that ``upsert_products`` keeps, as yet unchanged."""
     no_batch = F.lit(None).cast("int")
-    return products.withColumns({"inserted_batch": no_batch, "updates": F.lit(0).cast("bigint"), "updated_batch": no_batch})
+    return products.withColumns(
+        {"inserted_batch": no_batch, "updates": F.lit(0).cast("bigint"), "updated_batch": no_batch}
+    )
 
 
 def upsert_products(snapshot: Snapshot, feed: DataFrame) -> list[int]:
@@ -53,7 +55,9 @@ def products_from_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """A dimension of all catalogued or sold products. The catalog's description beats that of the lines."""
     sold = PRODUCT.members(lines)
     origin = (
-        F.when(F.col("stockcode").isNull(), "lines_only").when(F.col("stock_code").isNull(), "catalog_only").otherwise("both")
+        F.when(F.col("stockcode").isNull(), "lines_only")
+        .when(F.col("stock_code").isNull(), "catalog_only")
+        .otherwise("both")
     )
     members = sold.join(catalog, F.col("stock_code") == F.col("stockcode"), "full").select(
         F.coalesce("stock_code", "stockcode").alias("stock_code"),

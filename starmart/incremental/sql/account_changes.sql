@@ -1,7 +1,7 @@
 -- The records of the customer system that have a time and name a registered customer.
 WITH numbered AS (
     SELECT DISTINCT *,
-           TRY_CAST(regexp_extract(customerid, '^[ \t\n\v\f\r]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[ \t\n\v\f\r]*$', 1)
+           TRY_CAST(regexp_extract(customerid, '^[\s\v]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[\s\v]*$', 1)
                     AS DECIMAL(38, 10)) AS number
     FROM crm_records
 )

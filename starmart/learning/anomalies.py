@@ -8,11 +8,11 @@ from starmart.operators.lookup import lookup
 from starmart.operators.metrics import Metered
 from starmart.operators.ranking import lower_median
 from starmart.plans.enrichment import priced_sales
-from starmart.session import concurrently
+from starmart.session import side_by_side
 from starmart.storage.scratch import materialize
 
-# What is measured on an invoice, and whether a low value is as odd as a high one.
-TRAITS = {"size": True, "value": True, "prices": False, "hour": False, "products": False}
+TRAITS = ("size", "value", "prices", "hour", "products")
+_ODD_WHEN_LOW = ("size", "value")
 
 # A customer's sales are compared with its sales, and its cancellations with its cancellations.
 _PEERS = ["customer_id", "indicador_cancelacion"]
@@ -33,10 +33,20 @@ def score_invoices(lines: DataFrame) -> DataFrame:
     - hour: how rarely the customer orders at that hour of the day;
     - products: the share of its lines with a product that is on no other invoice of the customer.
     """
-    invoices = _with_hour_rarity(_invoices(lines))
+    deviations = _deviations(_with_hour_rarity(_invoices(lines)))
+    squares = {trait: F.col(f"{trait}_deviation") ** 2 for trait in TRAITS}
+    named = [F.struct(square.alias("square"), F.lit(trait).alias("trait")) for trait, square in squares.items()]
+    return deviations.withColumns(
+        {"anomaly_score": F.sqrt(sum(squares.values())), "main_reason": F.greatest(*named)["trait"]}
+    )
+
+
+def _deviations(invoices: DataFrame) -> DataFrame:
+    """Standardise each trait by sums over the invoice's peers, from which its own share is taken off."""
     moments = {f"{trait}_{power}": F.col(trait) ** power for trait in TRAITS for power in (1, 2)}
     invoices, shop = Metered(invoices, {name: F.avg(moment) for name, moment in moments.items()}).materialize()
-    habits = invoices.groupBy(*_PEERS).agg(F.count("*").alias("peers"), *[F.sum(moment).alias(name) for name, moment in moments.items()])
+    sums = [F.sum(moment).alias(name) for name, moment in moments.items()]
+    habits = invoices.groupBy(*_PEERS).agg(F.count("*").alias("peers"), *sums)
 
     def expected(name: str) -> Column:
         others = F.col(name) - moments[name] + _PRIOR_INVOICES * (shop[name] or 0.0)
@@ -46,19 +56,11 @@ def score_invoices(lines: DataFrame) -> DataFrame:
         mean = expected(f"{trait}_1")
         spread = F.sqrt(F.greatest(expected(f"{trait}_2") - mean * mean, F.lit(_MIN_SPREAD**2)))
         signed = (F.col(trait) - mean) / spread
-        return signed if TRAITS[trait] else F.greatest(signed, F.lit(0.0))
-
-    deviations = lookup(invoices, habits, _PEERS).select(
-        "invoice_no",
-        *_PEERS,
-        "invoice_date",
-        "line_count",
-        "amount",
-        *[deviation(trait).alias(f"{trait}_deviation") for trait in TRAITS],
-    )
-    squares = {trait: F.col(f"{trait}_deviation") ** 2 for trait in TRAITS}
-    largest = F.greatest(*[F.struct(square.alias("square"), F.lit(trait).alias("trait")) for trait, square in squares.items()])
-    return deviations.withColumns({"anomaly_score": F.sqrt(sum(squares.values())), "main_reason": largest["trait"]})
+        return signed if trait in _ODD_WHEN_LOW else F.greatest(signed, F.lit(0.0))
+
+    header = ["invoice_no", *_PEERS, "invoice_date", "line_count", "amount"]
+    deviations = [deviation(trait).alias(f"{trait}_deviation") for trait in TRAITS]
+    return lookup(invoices, habits, _PEERS).select(*header, *deviations)
 
 
 def _invoices(lines: DataFrame) -> DataFrame:
@@ -71,8 +73,10 @@ def _invoices(lines: DataFrame) -> DataFrame:
         on_one_invoice = (F.min("invoice_no") == F.max("invoice_no")).alias("is_one_off")
         return materialize(lines.groupBy(*purchase).agg(on_one_invoice).where("is_one_off"))
 
-    steps = [lambda: lower_median(priced_sales(lines), ["stock_code"], "precio_unitario", "median_price"), one_offs]
-    medians, unusual_products = concurrently(lines.sparkSession, lambda step: step(), steps)
+    def median_prices() -> DataFrame:
+        return lower_median(priced_sales(lines), ["stock_code"], "precio_unitario", "median_price")
+
+    medians, unusual_products = side_by_side(lines.sparkSession, median_prices, one_offs)
     compared = lookup(lookup(lines, unusual_products, purchase), medians, ["stock_code"])
     price_gap = F.abs(F.log(ratio(F.col("precio_unitario"), F.col("median_price"))))
     return compared.groupBy("invoice_no").agg(

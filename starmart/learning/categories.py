@@ -12,6 +12,7 @@ from starmart.operators.metrics import Metered
 from starmart.operators.ordering import number_rows
 
 _TEST_EVERY = 5
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 # Words are hashed to this many features, which bounds the model however large the catalog is.
 _FEATURES = 1 << 16
 
@@ -24,9 +25,12 @@ def predict_categories(catalog: DataFrame) -> Outcome:
     """
     is_labelled = F.col("category").isNotNull()
     labelled = number_rows(catalog.where(is_labelled), ["stockcode"], "number")
-    split_name = F.when(~is_labelled, "unlabelled").when(F.col("number") % _TEST_EVERY == 0, "test").otherwise("train")
+    is_test = F.col("number") % _TEST_EVERY == 0
     products = labelled.unionByName(catalog.where(~is_labelled), allowMissingColumns=True).select(
-        "stockcode", "category", split_name.alias("split_name"), normalise(F.coalesce("description", F.lit(""))).alias("text")
+        "stockcode",
+        "category",
+        F.when(~is_labelled, "unlabelled").when(is_test, "test").otherwise("train").alias("split_name"),
+        normalise(F.coalesce("description", F.lit(""))).alias("text"),
     )
 
     if labelled.isEmpty():
@@ -44,7 +48,7 @@ def _fit(examples: DataFrame) -> PipelineModel:
     """A model from ``text`` to the ``predicted`` category."""
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(examples)
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False, toLowercase=False),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False, toLowercase=False),
         HashingTF(inputCol="words", outputCol="presence", numFeatures=_FEATURES, binary=True),
         IDF(inputCol="presence", outputCol="features", minDocFreq=1),
         NaiveBayes(smoothing=0.5),

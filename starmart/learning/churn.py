@@ -25,7 +25,8 @@ def score_churn(lines: DataFrame, horizon_days: int = 90) -> Outcome:
     days = days.agg(F.sum("valor_bruto").cast("double").alias("amount"))
     days, figures = Metered(days, {"today": F.max("fecha")}).materialize()
     cutoff = F.date_sub(F.lit(figures["today"]), horizon_days)
-    examples = materialize(_customers_at(days.where(F.col("fecha") <= cutoff), F.date_sub(cutoff, horizon_days), horizon_days))
+    known_days = days.where(F.col("fecha") <= cutoff)
+    examples = materialize(_customers_at(known_days, F.date_sub(cutoff, horizon_days), horizon_days))
     customers = _customers_at(days, cutoff, horizon_days)
 
     if examples.isEmpty():
@@ -38,7 +39,8 @@ def score_churn(lines: DataFrame, horizon_days: int = 90) -> Outcome:
     scores = customers.select("customer_id", "recency_days", "churned", score.alias("churn_score"))
     scores, metrics = Metered(scores, {"customers": F.count("*"), "churned": F.count_if("churned")}).materialize()
     if 0 < metrics["churned"] < metrics["customers"]:
-        metrics |= {"auc": _area_under_roc(scores, "churn_score"), "recency_auc": _area_under_roc(scores, "recency_days")}
+        metrics["auc"] = _area_under_roc(scores, "churn_score")
+        metrics["recency_auc"] = _area_under_roc(scores, "recency_days")
     return Outcome(scores, metrics, model)
 
 
@@ -57,10 +59,10 @@ def _customers_at(days: DataFrame, cutoff: Column, horizon_days: int) -> DataFra
 
 def _probability(model: LogisticRegressionModel) -> Column:
     """The fitted regression as a plain expression, which needs no feature vector per row."""
-    margin = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray())), model.intercept)
-    return 1 / (1 + F.exp(-margin))
+    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray())]
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def _area_under_roc(scores: DataFrame, column: str) -> float:
-    pairs = scores.select(F.col(column).cast("double").alias("rawPrediction"), F.col("churned").cast("double").alias("label"))
+    pairs = scores.selectExpr(f"double({column}) AS rawPrediction", "double(churned) AS label")
     return BinaryClassificationEvaluator(numBins=0).evaluate(pairs)

@@ -26,43 +26,55 @@ def forecast_revenue(lines: DataFrame, horizon_days: int = 28) -> Outcome:
     The last two are pooled over all regions, as a small region has too few sales to show them.
     The baseline is each region's mean revenue per day.
     """
-    age, revenue = F.col("age"), F.col("revenue")
-    region, weekday, shop = Window.partitionBy("region"), Window.partitionBy(F.weekday("fecha")), Window.partitionBy()
-
-    def mean_revenue(youngest: int, days: int) -> Column:
-        return F.avg(F.when(age.between(youngest, youngest + days - 1), revenue))
-
-    known = F.when(age >= 0, F.col("actual"))
+    region = Window.partitionBy("region")
+    known = F.when(F.col("age") >= 0, F.col("actual"))
     ceiling = F.percentile(F.when(known > 0, known), _TYPICAL_PERCENTILE).over(region)
-    days = _calendar(lines, horizon_days).withColumn("revenue", F.when(age >= 0, F.least(F.greatest(known, F.lit(0)), ceiling)))
-
-    level = mean_revenue(0, _LEVEL_DAYS).over(region)
-    weekday_factor = ratio(F.avg(revenue).over(weekday), F.avg(revenue).over(shop))
-    season_factor = ratio(
-        mean_revenue(_YEAR_DAYS - horizon_days, horizon_days).over(shop), mean_revenue(_YEAR_DAYS, _LEVEL_DAYS).over(shop)
+    typical = F.when(known.isNotNull(), F.least(F.greatest(known, F.lit(0)), ceiling))
+    level = _mean_over_days("revenue", 0, _LEVEL_DAYS).over(region)
+    forecast = level * _weekday_factor() * _season_factor(horizon_days)
+    held_out = (
+        _calendar(lines, horizon_days)
+        .withColumn("revenue", typical)
+        .withColumns({"forecast": forecast, "baseline": F.avg(known).over(region)})
+        .where("age < 0")
+        .select("region", "fecha", "actual", "forecast", "baseline")
     )
-    # A quarter in which the shop had hardly opened says nothing about the season.
-    traded_then = F.avg(F.when(age.between(_YEAR_DAYS, _YEAR_DAYS + _LEVEL_DAYS - 1), F.col("is_open").cast("int"))).over(shop) > 0.5
-    forecast = level * F.coalesce(weekday_factor, F.lit(1)) * F.coalesce(F.when(traded_then, season_factor), F.lit(1))
-
-    held_out = days.withColumns({"forecast": forecast, "baseline": F.avg(known).over(region)}).where(age < 0)
-    held_out = held_out.select("region", "fecha", "actual", "forecast", "baseline")
     errors = {f"{name}_error": F.sum(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "baseline")}
     forecasts, metrics = Metered(held_out, errors).materialize()
     return Outcome(forecasts.drop("baseline"), metrics)
 
 
+def _mean_over_days(column: str, youngest: int, days: int) -> Column:
+    return F.avg(F.when(F.col("age").between(youngest, youngest + days - 1), F.col(column)))
+
+
+def _weekday_factor() -> Column:
+    mean = F.avg("revenue")
+    factor = ratio(mean.over(Window.partitionBy(F.weekday("fecha"))), mean.over(Window.partitionBy()))
+    return F.coalesce(factor, F.lit(1))
+
+
+def _season_factor(horizon_days: int) -> Column:
+    """How the horizon compared with the quarter before it a year ago; 1 if the shop had hardly opened."""
+    shop = Window.partitionBy()
+    then = _mean_over_days("revenue", _YEAR_DAYS - horizon_days, horizon_days).over(shop)
+    before_then = _mean_over_days("revenue", _YEAR_DAYS, _LEVEL_DAYS).over(shop)
+    was_trading = _mean_over_days("is_open", _YEAR_DAYS, _LEVEL_DAYS).over(shop) > 0.5
+    return F.coalesce(F.when(was_trading, ratio(then, before_then)), F.lit(1))
+
+
 def _calendar(lines: DataFrame, horizon_days: int) -> DataFrame:
     """Each region with earlier sales on every day. ``age`` counts back from the last day to learn from."""
     sales = lines.where(is_sale()).groupBy("region", "fecha").agg(F.sum("valor_bruto").alias("amount"))
     sales, span = Metered(sales, {"first": F.min("fecha"), "last": F.max("fecha")}).materialize()
     first, last = (F.lit(day).cast("date") for day in span.values())
     age = F.datediff(last, "fecha") - horizon_days
-    every_day = sales.where(age >= 0).select("region").distinct().withColumn("fecha", F.explode(F.sequence(first, last)))
+    regions = sales.where(age >= 0).select("region").distinct()
+    every_day = regions.withColumn("fecha", F.explode(F.sequence(first, last)))
     return every_day.join(sales, ["region", "fecha"], "left").select(
         "region",
         "fecha",
         age.alias("age"),
         reported(or_zero("amount")).alias("actual"),
-        (F.count("amount").over(Window.partitionBy("fecha")) > 0).alias("is_open"),
+        F.signum(F.count("amount").over(Window.partitionBy("fecha"))).alias("is_open"),
     )

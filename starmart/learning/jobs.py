@@ -52,7 +52,8 @@ def product_category_prediction(spark: SparkSession, data_dir: str, output: str
 def product_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write ten products per customer that it is likely to buy for the first time."""
     folder = output or scratch_path(spark, "model")
-    return write_table(_kept("Recommendations", recommend(read_lines(spark, data_dir)), folder), f"{folder}/recommendations")
+    recommendations = _kept("Recommendations", recommend(read_lines(spark, data_dir)), folder)
+    return write_table(recommendations, f"{folder}/recommendations")
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from starmart.operators.metrics import Metered
 from starmart.operators.ordering import number_rows
 from starmart.operators.ranking import top_per_group
 from starmart.plans.enrichment import has_product, is_purchase, registered
-from starmart.session import concurrently
+from starmart.session import concurrently, side_by_side
 from starmart.storage.scratch import materialize
 
 # A rule holds if the other product is in this share of the baskets, and this many times its usual share.
@@ -31,33 +31,38 @@ def recommend(lines: DataFrame, size: int = 10, held_out_days: int = 90) -> Outc
     Where the rules offer too few products, the most popular ones fill the list. Recommending only
     those is the baseline.
     """
+    spark = lines.sparkSession
     purchases = registered(lines.where(is_purchase() & has_product())).select(*_PURCHASE, "invoice_no", "fecha")
     purchases, figures = Metered(purchases, {"today": F.max("fecha")}).materialize()
     is_held_out = F.datediff(F.lit(figures["today"]), "fecha") < held_out_days
     training = purchases.where(~is_held_out)
     bought = materialize(training.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
 
-    steps = [lambda: _rules(training), lambda: _most_popular_unbought(bought, size)]
-    rules, popular = concurrently(lines.sparkSession, lambda step: materialize(step()), steps)
-    suggested = lookup(bought, rules, ["stock_code"], "inner")
-    suggested = suggested.selectExpr("customer_id", "suggestion AS stock_code", "times * confidence AS score")
-    fillers = popular.select(*_PURCHASE, (MIN_CONFIDENCE / (F.col("popularity") + 1)).alias("score"))
-    scores = suggested.union(fillers).groupBy(*_PURCHASE).agg(F.sum("score").alias("score"))
-    best = top_per_group(scores.join(bought, _PURCHASE, "left_anti"), ["customer_id"], [F.desc("score"), "stock_code"], size)
+    rules, popular = side_by_side(spark, lambda: _rules(training), lambda: _most_popular_unbought(bought, size))
+    best = top_per_group(_scores(bought, rules, popular), ["customer_id"], [F.desc("score"), "stock_code"], size)
     best = materialize(best.select("customer_id", "rank_no", "stock_code", "score"))
 
     later = purchases.where(is_held_out).select(*_PURCHASE).distinct()
-    hits = concurrently(lines.sparkSession, lambda lists: lists.join(later, _PURCHASE).count(), [best, popular])
+    hits = concurrently(spark, lambda lists: lists.join(later, _PURCHASE).count(), [best, popular])
     return Outcome(best, dict(zip(("hits", "baseline_hits"), hits)))
 
 
+def _scores(bought: DataFrame, rules: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each purchase votes for its rules' suggestions. Popularity adds less than the weakest rule."""
+    votes = lookup(bought, rules, ["stock_code"], "inner")
+    votes = votes.selectExpr("customer_id", "suggestion AS stock_code", "times * confidence AS score")
+    fillers = popular.select(*_PURCHASE, (MIN_CONFIDENCE / (F.col("popularity") + 1)).alias("score"))
+    totals = votes.union(fillers).groupBy(*_PURCHASE).agg(F.sum("score").alias("score"))
+    return totals.join(bought, _PURCHASE, "left_anti")
+
+
 def _rules(purchases: DataFrame) -> DataFrame:
     """Rows of ``stock_code``, ``suggestion`` and the ``confidence`` that one leads to the other."""
     both_ways = """inline(array(
         struct(code_a AS stock_code, code_b AS suggestion, confidence_ab AS confidence),
         struct(code_b AS stock_code, code_a AS suggestion, confidence_ba AS confidence)))"""
     pairs = pair_affinity(contents_of(purchases)).where(F.col("lift") >= MIN_LIFT)
-    return pairs.selectExpr(both_ways).where(F.col("confidence") >= MIN_CONFIDENCE)
+    return materialize(pairs.selectExpr(both_ways).where(F.col("confidence") >= MIN_CONFIDENCE))
 
 
 def _most_popular_unbought(bought: DataFrame, size: int) -> DataFrame:
@@ -65,11 +70,12 @@ def _most_popular_unbought(bought: DataFrame, size: int) -> DataFrame:
 
     A customer with n products finds them within the first n + ``size`` ranks, so no more are tried.
     """
-    ranks = number_rows(bought.groupBy("stock_code").count(), [F.desc("count"), "stock_code"], "popularity").drop("count")
+    buyers = bought.groupBy("stock_code").count()
+    ranks = number_rows(buyers, [F.desc("count"), "stock_code"], "popularity").drop("count")
     depths = bought.groupBy("customer_id").agg((F.count("*") + size).alias("depth"))
     blocks = depths.withColumn("start", F.expr(f"explode(sequence(1, depth, {_RANKS_PER_BLOCK}))"))
     tried = blocks.repartition("customer_id", "start").selectExpr(
         "customer_id", f"explode(sequence(start, least(depth, start + {_RANKS_PER_BLOCK} - 1))) AS popularity"
     )
     unbought = lookup(tried, ranks, ["popularity"], "inner").join(bought, _PURCHASE, "left_anti")
-    return top_per_group(unbought, ["customer_id"], ["popularity"], size)
+    return materialize(top_per_group(unbought, ["customer_id"], ["popularity"], size))

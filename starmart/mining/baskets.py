@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators import itemsets
 from starmart.operators.graphs import page_rank
 from starmart.operators.lookup import Lookup
+from starmart.operators.pairs import frequent_items, frequent_pairs
 from starmart.storage.scratch import materialize
 
 
@@ -23,8 +24,8 @@ def _basket_count(contents: DataFrame) -> int:
 
 def pair_affinity(contents: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
-    items = itemsets.frequent_items(contents, min_baskets)
-    pairs = itemsets.frequent_pairs(contents, items, min_baskets)
+    items = frequent_items(contents, min_baskets)
+    pairs = frequent_pairs(contents, items, min_baskets)
     supports = Lookup(items.withColumnRenamed("baskets", "support"), ["item"])
     for side in ("a", "b"):
         pairs = supports.join(pairs.withColumnRenamed(f"item_{side}", "item"))
@@ -55,5 +56,5 @@ def frequent_sets(contents: DataFrame, min_baskets: int = 25, min_share: Fractio
 
 def centrality(contents: DataFrame, min_baskets: int = 5, iterations: int = 20) -> DataFrame:
     """PageRank of the products in the network of frequent pairs, weighted by the baskets that a pair shares."""
-    pairs = itemsets.frequent_pairs(contents, itemsets.frequent_items(contents, min_baskets), min_baskets)
+    pairs = frequent_pairs(contents, frequent_items(contents, min_baskets), min_baskets)
     return page_rank(materialize(pairs.toDF("a", "b", "weight")), iterations).toDF("stock_code", "neighbours", "score")

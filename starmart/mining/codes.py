@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import normalise, word_set
@@ -44,7 +44,7 @@ def code_families(lines: DataFrame) -> DataFrame:
 def catalog_suggestions(lines: DataFrame, catalog: DataFrame, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
     """Each sold product that the catalog lacks, with the entry whose description shares the most of its words."""
 
-    def words(column: str):
+    def words(column: str) -> Column:
         return word_set(F.nullif(F.col(column), F.lit(NO_DESCRIPTION))).alias("words")
 
     unlisted = PRODUCT.members(lines).join(catalog, F.col("stock_code") == F.col("stockcode"), "left_anti")

@@ -10,6 +10,7 @@ sizes AS MATERIALIZED (
     WHERE stock_code > codes[-1]
     QUALIFY count(*) OVER (PARTITION BY codes, stock_code) >= (SELECT needed FROM sizes)
 )
-SELECT codes, CAST(len(codes) AS INTEGER) AS set_size, count(*) AS baskets, count(*) / (SELECT all_baskets FROM sizes) AS support
+SELECT codes, CAST(len(codes) AS INTEGER) AS set_size, count(*) AS baskets,
+       count(*) / (SELECT all_baskets FROM sizes) AS support
 FROM held
 GROUP BY codes

@@ -1,10 +1,11 @@
 WITH unlisted AS (
     SELECT stock_code, descripcion,
-           list_distinct(regexp_extract_all(upper(nullif(descripcion, 'SIN DESCRIPCIÓN')), '[^ \t\n\v\f\r]+')) AS words
+           list_distinct(regexp_extract_all(upper(nullif(descripcion, 'SIN DESCRIPCIÓN')), '[^\s\v]+')) AS words
     FROM ${dim_product}
     ANTI JOIN product_catalog ON stock_code = stockcode
 ), entries AS (
-    SELECT stockcode, list_distinct(regexp_extract_all(upper(nullif(description, 'SIN DESCRIPCIÓN')), '[^ \t\n\v\f\r]+')) AS words
+    SELECT stockcode,
+           list_distinct(regexp_extract_all(upper(nullif(description, 'SIN DESCRIPCIÓN')), '[^\s\v]+')) AS words
     FROM product_catalog
 ), scored AS (
     SELECT stock_code, stockcode, count(*) / (sold.size + listed.size - count(*)) AS similarity

@@ -1,12 +1,14 @@
 WITH RECURSIVE lines AS (SELECT * FROM ${staged_lines} WHERE stock_code IS NOT NULL),
 traits AS (
-    SELECT stock_code, 'code' AS kind, upper(trim(regexp_replace(stock_code, '[ \t\n\v\f\r]+', ' ', 'g'), ' ')) AS spelling FROM lines
+    SELECT stock_code, 'code' AS kind, upper(trim(regexp_replace(stock_code, '[\s\v]+', ' ', 'g'), ' ')) AS spelling
+    FROM lines
     UNION
-    SELECT stock_code, 'name', nullif(upper(trim(regexp_replace(descripcion, '[ \t\n\v\f\r]+', ' ', 'g'), ' ')), '')
+    SELECT stock_code, 'name', nullif(upper(trim(regexp_replace(descripcion, '[\s\v]+', ' ', 'g'), ' ')), '')
     FROM lines
     WHERE precio_unitario > 0
 ), links AS MATERIALIZED (
-    SELECT DISTINCT a.stock_code AS origin, b.stock_code AS target FROM traits AS a JOIN traits AS b USING (kind, spelling)
+    SELECT DISTINCT a.stock_code AS origin, b.stock_code AS target
+    FROM traits AS a JOIN traits AS b USING (kind, spelling)
 ), reached(stock_code, kin) AS (
     SELECT origin, target FROM links
     UNION

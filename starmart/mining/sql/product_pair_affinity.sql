@@ -1,6 +1,7 @@
 WITH contents AS (SELECT *, count(*) OVER (PARTITION BY stock_code) AS support FROM ${basket_contents}),
 pairs AS (
-    SELECT a.stock_code AS code_a, b.stock_code AS code_b, count(*) AS baskets, a.support AS baskets_a, b.support AS baskets_b
+    SELECT a.stock_code AS code_a, b.stock_code AS code_b, count(*) AS baskets, a.support AS baskets_a,
+           b.support AS baskets_b
     FROM contents AS a
     JOIN contents AS b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code
     GROUP BY ALL

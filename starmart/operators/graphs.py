@@ -1,6 +1,6 @@
 """Algorithms on undirected graphs, given as rows of ``a`` and ``b``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import Lookup, lookup
@@ -62,7 +62,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, edges_pe
     nodes = materialize(nodes)
     even_share = 1 / max(nodes.count(), 1)
 
-    def shards(degree: str):
+    def shards(degree: str) -> Column:
         return F.ceil(F.col(degree) / edges_per_shard)
 
     links = _at_both_ends(arcs, nodes).select(

@@ -1,132 +1,66 @@
-"""Exact counts of the items that share baskets.
+"""Exact frequent item sets of any size.
 
-Both operators take ``contents``: stored, distinct rows of ``basket`` and ``item``.
+Sets grow by one item per pass. A *branch* stands for the baskets that hold a frequent ``prefix``,
+and lists in its ``tail`` their later items that could extend it. All counting is done by partial
+aggregates; Spark's FP-growth would instead build a tree of all the baskets of an item in one task.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import or_zero
-from starmart.operators.lookup import Lookup, lookup
-from starmart.operators.ranking import top_per_group
+from starmart.operators.lookup import lookup
+from starmart.operators.pairs import frequent_items, frequent_pairs
 from starmart.storage.scratch import materialize
 
-# The most items of one basket that are gathered in one row for pairing.
-_CHUNK_SIZE = 256
-# The most baskets that one item sets aside.
-_MAX_SET_ASIDE = 32
-
-
-def frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """The items in at least ``min_baskets`` baskets, with their number of ``baskets``, stored."""
-    counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    return materialize(counts.where(F.col("baskets") >= min_baskets))
-
-
-def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, chunk_size: int = _CHUNK_SIZE) -> DataFrame:
-    """The pairs ``item_a < item_b`` of the ``frequent_items`` that share at least ``min_baskets`` baskets.
-
-    A basket of up to ``chunk_size`` items costs a bounded amount per item. A larger one could cost
-    its size squared, and is tamed by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): each
-    item sets aside its largest baskets, fewer than ``min_baskets`` of them, and two items are not
-    paired in a basket that both set aside. A frequent pair still meets somewhere else, and gets the
-    skipped baskets added afterwards. A basket that dwarfs the others yields no pairs at all.
-    """
-    contents = lookup(contents, items.select("item"), ["item"], "left_semi")
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = Lookup(materialize(sizes.where(F.col("size") > chunk_size)), ["basket"])
-
-    allowance = min(min_baskets - 1, _MAX_SET_ASIDE)
-    largest = top_per_group(large_baskets.join(contents, "inner"), ["item"], [F.desc("size"), "basket"], allowance)
-    set_aside = Lookup(materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("aside"))), ["item"])
-
-    # An item's slack is the number of baskets that its counts can be short of.
-    entries = large_baskets.join(set_aside.join(contents), keys_like=contents).select(
-        "basket",
-        "size",
-        F.struct(or_zero(F.array_size("aside")).alias("slack"), "item").alias("entry"),
-        F.coalesce(F.array_contains("aside", F.col("basket")), F.lit(False)).alias("is_aside"),
-    )
-    meetings = _meetings_in_small(entries.where("size IS NULL")).unionByName(
-        _meetings_in_large(entries.where("size IS NOT NULL"), chunk_size)
-    )
-    counts = meetings.groupBy("item", "partner", "slack").agg(F.count("*").alias("baskets"))
-    candidates = materialize(counts.where(F.col("baskets") + F.col("slack") >= min_baskets))
-
-    one_side = set_aside.join(candidates).withColumnsRenamed({"item": "first", "aside": "first_aside"})
-    both_sides = set_aside.join(one_side.withColumnRenamed("partner", "item"))
-    skipped = or_zero(F.array_size(F.array_intersect("first_aside", "aside")))
-    return both_sides.select(
-        F.least("first", "item").alias("item_a"),
-        F.greatest("first", "item").alias("item_b"),
-        (F.col("baskets") + skipped).alias("baskets"),
-    ).where(F.col("baskets") >= min_baskets)
-
-
-def _spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Shuffle to a fixed number of tasks. Spark would size them by their input, which is about to multiply."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
-
-
-def _after(array: str, index: str) -> Column:
-    return F.slice(array, F.col(index) + 2, F.size(array))
-
-
-def _meetings_in_small(entries: DataFrame) -> DataFrame:
-    """The lesser entry comes first in a meeting, so its slack is the lower of the two."""
-    baskets = _spread(entries, "basket").groupBy("basket").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    firsts = baskets.select(F.col("entries.item").alias("items"), "entries")
-    firsts = firsts.select("items", F.posexplode("entries").alias("index", "entry"))
-    return firsts.select("entry.item", F.explode(_after("items", "index")).alias("partner"), "entry.slack")
-
-
-def _meetings_in_large(entries: DataFrame, chunk_size: int) -> DataFrame:
-    """The items that did not set a basket aside visit its chunks, each chunk in a task of its own."""
-    chunks = F.ceil(F.col("size") / chunk_size)
-    visitors = entries.where("NOT is_aside").select("basket", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"), "entry")
-    hosts = entries.select("basket", F.pmod(F.xxhash64("entry"), chunks).alias("chunk"), F.col("entry").alias("host"), "is_aside")
-    met = _spread(visitors, "basket", "chunk").join(_spread(hosts, "basket", "chunk"), ["basket", "chunk"])
-    first, second = F.least("entry", "host"), F.greatest("entry", "host")
-    return met.where("is_aside OR entry < host").select(
-        first["item"].alias("item"), second["item"].alias("partner"), first["slack"].alias("slack")
-    )
-
 
 def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """All sets of ``items``, of any size, that at least ``min_baskets`` baskets contain.
+    """All sorted sets of ``items`` that at least ``min_baskets`` contain, with their number of ``baskets``.
 
-    Sets grow by one item per pass. A row stands for the baskets that hold a frequent ``prefix``, and
-    lists in ``tail`` only their later items that are known to extend it frequently. Spark's
-    FP-growth would instead build a tree of all the baskets of an item in one task.
-
-    A basket is gathered only with its items that are in a frequent pair. If ``min_baskets`` is a
-    share s of the baskets, there are at most (mean basket size) / s of those at any scale.
+    ``contents`` are stored, distinct rows of ``basket`` and ``item``. A basket is gathered only with
+    its items that are in a frequent pair. If ``min_baskets`` is a share s of all baskets, there are
+    at most (mean basket size) / s such items, at any scale.
     """
     items = frequent_items(contents, min_baskets)
-    pairs = materialize(frequent_pairs(contents, items, min_baskets))
+    pairs = frequent_pairs(contents, items, min_baskets)
     levels = [
-        items.select(F.array("item").alias("items"), "baskets"),
-        pairs.select(F.array("item_a", "item_b").alias("items"), "baskets"),
+        items.selectExpr("array(item) AS items", "baskets"),
+        materialize(pairs.selectExpr("array(item_a, item_b) AS items", "baskets")),
     ]
-    paired = lookup(contents, levels[-1].select(F.explode("items").alias("item")).distinct(), ["item"], "left_semi")
-    baskets = paired.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    branches = _branch(baskets.select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets")))
+    paired_items = levels[-1].select(F.explode("items").alias("item")).distinct()
+    baskets = lookup(contents, paired_items, ["item"], "left_semi").groupBy("basket")
+    baskets = baskets.agg(F.sort_array(F.collect_list("item")).alias("tail"))
+    branches = _branch_out(baskets.selectExpr("slice(tail, 1, 0) AS prefix", "tail", "1 AS baskets"))
 
-    total = F.sum("baskets").alias("baskets")
     while not levels[-1].isEmpty():
-        by_prefix = levels[-1].groupBy(F.slice("items", 1, len(levels) - 1).alias("prefix"))
-        extensions = by_prefix.agg(F.collect_list(F.element_at("items", -1)).alias("extensions"))
-        pruned = lookup(branches, extensions, ["prefix"], "inner").withColumn("tail", F.array_intersect("tail", "extensions"))
-        branches = _branch(materialize(pruned.where(F.size("tail") > 1).groupBy("prefix", "tail").agg(total)))
-        grown = branches.withColumn("item", F.explode("tail"))
-        counts = grown.groupBy(F.array_append("prefix", F.col("item")).alias("items")).agg(total)
-        levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+        branches = _branch_out(materialize(_prune(branches, levels[-1])))
+        levels.append(materialize(_count_extensions(branches).where(F.col("baskets") >= min_baskets)))
     return reduce(DataFrame.unionByName, levels)
 
 
-def _branch(rows: DataFrame) -> DataFrame:
+def _branch_out(branches: DataFrame) -> DataFrame:
     """Move each item of the tail in turn to the prefix, keeping the items after it as the new tail."""
-    moved = rows.select("*", F.posexplode("tail").alias("index", "item")).where(F.col("index") < F.size("tail") - 1)
-    return moved.select(F.array_append("prefix", F.col("item")).alias("prefix"), _after("tail", "index").alias("tail"), "baskets")
+    moved = branches.selectExpr("*", "posexplode(tail) AS (index, item)").where("index < size(tail) - 1")
+    return moved.selectExpr(
+        "array_append(prefix, item) AS prefix", "slice(tail, index + 2, size(tail)) AS tail", "baskets"
+    )
+
+
+def _prune(branches: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep in each tail the items that make a frequent set with the prefix, and merge equal branches."""
+    by_prefix = frequent.groupBy(F.expr("slice(items, 1, size(items) - 1)").alias("prefix"))
+    extensions = by_prefix.agg(F.collect_list(F.element_at("items", -1)).alias("extensions"))
+    return (
+        lookup(branches, extensions, ["prefix"], "inner")
+        .withColumn("tail", F.array_intersect("tail", "extensions"))
+        .where("size(tail) > 1")
+        .groupBy("prefix", "tail")
+        .agg(F.sum("baskets").alias("baskets"))
+    )
+
+
+def _count_extensions(branches: DataFrame) -> DataFrame:
+    """The number of baskets of every set made of a prefix and one item of its tail."""
+    extended = branches.withColumn("item", F.explode("tail"))
+    return extended.groupBy(F.expr("array_append(prefix, item)").alias("items")).agg(F.sum("baskets").alias("baskets"))

@@ -10,6 +10,10 @@ from starmart.session import byte_setting
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 16
+# Spark's broadcast threshold is meant for compressed files. Rows may be this much larger, up to a ceiling.
+_COMPRESSION_RATIO = 8
+_MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+
 _HOT_KEY_SHARE = 0.005
 _HOT_KEY_SAMPLE = 0.02
 _SALT = "_salt"
@@ -17,14 +21,14 @@ _SALT = "_salt"
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, uncompressed, against the session's broadcast threshold."""
-    limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if limit < 0:
+    threshold = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    if threshold < 0:
         return False
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             row_bytes += F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= min(threshold * _COMPRESSION_RATIO, _MAX_BROADCAST_BYTES)
 
 
 class Lookup:

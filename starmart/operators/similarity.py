@@ -12,12 +12,18 @@ from starmart.storage.scratch import materialize
 # A set is short if it can lose at most this many words and stay similar to itself.
 _MAX_DROPPED = 2
 
+# A subset stays as it is for good, or drops a word after the last one it dropped. Each is reached once.
+_NEXT_SUBSETS = """inline(concat(
+    array(struct(subset, string(NULL) AS dropped)),
+    transform(filter(subset, word -> can_shrink AND word > dropped),
+              word -> struct(array_remove(subset, word) AS subset, word AS dropped))))"""
+
 
 def best_matches(queries: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
     """For each distinct query, the ``label`` of the most similar entry and that ``similarity``.
 
     Both sides have ``words``, a sorted array without repeats. Ties go to the lowest label. A query
-    has no row if no entry reaches the threshold, and empty sets match nothing.
+    has no row if no entry reaches the threshold, which lies between 0 and 1. Empty sets match nothing.
     """
     size = F.size("words")
     queries = materialize(queries.where(size > 0).select("words").distinct())
@@ -38,20 +44,6 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _with_subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each ``subset`` that is large enough to be what a set shares with a similar one."""
-    smaller = F.expr("transform(filter(subset, word -> word > dropped), word -> struct(array_remove(subset, word), word))")
-    # A null marks a subset that stops shrinking. Dropping words in order yields each subset once.
-    unchanged = F.expr("array(struct(subset, CAST(NULL AS STRING)))")
-    steps = "array<struct<subset: array<string>, dropped: string>>"
-    can_shrink = _reaches(F.size("subset") - 1, F.size("words"), threshold)
-    choices = F.when(can_shrink, F.concat(unchanged.cast(steps), smaller.cast(steps))).otherwise(unchanged.cast(steps))
-    subsets = sets.withColumns({"subset": F.col("words"), "dropped": F.lit("")})
-    for _ in range(_MAX_DROPPED):
-        subsets = subsets.select(*sets.columns, F.inline(choices))
-    return subsets.drop("dropped")
-
-
 def _by_shared_subset(queries: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Short sets meet on their intersection itself, so common words cost nothing.
 
@@ -62,23 +54,42 @@ def _by_shared_subset(queries: DataFrame, entries: DataFrame, threshold: Fractio
     return met.select("words", "label", "entry_size", F.size("subset").alias("shared"))
 
 
+def _with_subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add each ``subset`` that is large enough to be what a set shares with a similar one."""
+    can_shrink = _reaches(F.size("subset") - 1, F.size("words"), threshold)
+    subsets = sets.withColumns({"subset": F.col("words"), "dropped": F.lit("")})
+    for _ in range(_MAX_DROPPED):
+        subsets = subsets.withColumn("can_shrink", can_shrink).selectExpr(*sets.columns, _NEXT_SUBSETS)
+    return subsets.drop("dropped")
+
+
 def _by_rare_word(queries: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Long sets are compared only if they share one of their rarest words, as similar sets must."""
     sets = queries.unionByName(entries, allowMissingColumns=True)
-    sets = materialize(sets.select(F.sha2(F.to_json(F.struct("words", "label")), 256).alias("id"), "words", "label"))
-    occurrences = sets.select("id", F.col("label").isNull().alias("is_query"), F.explode("words").alias("word"))
-    counted = lookup(occurrences, occurrences.groupBy("word").count(), ["word"], "inner")
-    by_rarity = counted.groupBy("id", "is_query").agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("ranked"))
-    size = F.size("ranked")
-    unshared = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
-    rarest = by_rarity.select("id", "is_query", size.alias("size"), F.explode(F.slice("ranked.word", 1, unshared + 1)).alias("word"))
-
-    others = rarest.where("NOT is_query").select("word", F.col("id").alias("entry_id"), F.col("size").alias("entry_size"))
-    met = rarest.where("is_query").join(others, "word")
-    met = met.where(_reaches(F.least("size", "entry_size"), F.greatest("size", "entry_size"), threshold))
-    pairs = materialize(met.select("id", "entry_id", "entry_size").distinct())
-
+    sets = materialize(sets.withColumn("id", F.sha2(F.to_json(F.struct("words", "label")), 256)))
+    rarest = _rarest_words(sets, threshold)
+    of_entries = rarest.where("label IS NOT NULL").selectExpr("word", "id AS entry_id", "size AS entry_size")
+    pairs = materialize(
+        rarest.where("label IS NULL")
+        .join(of_entries, "word")
+        .where(_reaches(F.least("size", "entry_size"), F.greatest("size", "entry_size"), threshold))
+        .select("id", "entry_id", "entry_size")
+        .distinct()
+    )
     contents = Lookup(sets, ["id"])
     with_query = contents.join(pairs, "inner").selectExpr("entry_id AS id", "entry_size", "words AS query_words")
-    shared = F.size(F.array_intersect("query_words", "words"))
-    return contents.join(with_query, "inner").select(F.col("query_words").alias("words"), "label", "entry_size", shared.alias("shared"))
+    return contents.join(with_query, "inner").selectExpr(
+        "query_words AS words", "label", "entry_size", "size(array_intersect(query_words, words)) AS shared"
+    )
+
+
+def _rarest_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Of each set's words, rarest first, one more than it could lose and stay similar to itself."""
+    occurrences = sets.select("id", "label", F.explode("words").alias("word"))
+    return (
+        lookup(occurrences, occurrences.groupBy("word").count(), ["word"], "inner")
+        .groupBy("id", "label")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("ranked"))
+        .selectExpr("id", "label", "size(ranked) AS size", "posexplode(ranked.word) AS (rarer, word)")
+        .where(_reaches(F.col("size") - F.col("rarer"), F.col("size"), threshold))
+    )

@@ -113,6 +113,7 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second half shows the damage that a reader would see if the tables were replaced one by one.
     """
-    old_lines, new_lines = natural_keys_before_and_after(read_raw(spark, data_dir), tables.invoice_feed(spark, data_dir))
+    feed = tables.invoice_feed(spark, data_dir)
+    old_lines, new_lines = natural_keys_before_and_after(read_raw(spark, data_dir), feed)
     old, new = concurrently(spark, key_tables, [old_lines, new_lines])
     return checks.key_integrity(attach_keys(new_lines, new), {"new": new, "old": old})

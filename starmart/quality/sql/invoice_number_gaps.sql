@@ -1,5 +1,5 @@
 WITH numbers AS (
-    SELECT TRY_CAST(regexp_extract(invoiceno, '^[ \t\n\v\f\r]*[A-Za-z]*(\d{1,18})[ \t\n\v\f\r]*$', 1)
+    SELECT TRY_CAST(regexp_extract(invoiceno, '^[\s\v]*[A-Za-z]*(\d{1,18})[\s\v]*$', 1)
                     AS BIGINT) AS number,
            count(invoice_date) > 0 AS is_loaded
     FROM ${converted_lines}

@@ -10,7 +10,7 @@ WITH frequencies AS (
 SELECT column_name,
        CAST(coalesce(sum(frequency), 0) AS BIGINT) AS row_count,
        CAST(coalesce(sum(frequency) FILTER (value IS NULL), 0) AS BIGINT) AS null_count,
-       CAST(coalesce(sum(frequency) FILTER (regexp_full_match(value, '[ \t\n\v\f\r]*')), 0) AS BIGINT) AS blank_count,
+       CAST(coalesce(sum(frequency) FILTER (regexp_full_match(value, '[\s\v]*')), 0) AS BIGINT) AS blank_count,
        count(value) AS distinct_values,
        CAST(max(length(value)) AS INTEGER) AS max_length,
        first(value ORDER BY frequency DESC, value) FILTER (value IS NOT NULL) AS top_value,

@@ -6,7 +6,7 @@ WITH spellings AS (
 ), variants AS (
     SELECT stock_code,
            count(*) AS variants,
-           count(DISTINCT upper(trim(regexp_replace(descripcion, '[ \t\n\v\f\r]+', ' ', 'g'), ' '))) AS normalised_variants,
+           count(DISTINCT upper(trim(regexp_replace(descripcion, '[\s\v]+', ' ', 'g'), ' '))) AS normalised_variants,
            first(descripcion ORDER BY lines DESC, descripcion) AS usual_description,
            max(lines) AS usual_lines
     FROM spellings

@@ -5,6 +5,6 @@ SELECT lines.country,
        listed.region AS suggested_region
 FROM ${enriched_lines} AS lines
 LEFT JOIN ${country_regions} AS listed
-       ON upper(listed.country) = upper(trim(regexp_replace(lines.country, '[ \t\n\v\f\r]+', ' ', 'g'), ' '))
+       ON upper(listed.country) = upper(trim(regexp_replace(lines.country, '[\s\v]+', ' ', 'g'), ' '))
 WHERE lines.region = 'Otra Región'
 GROUP BY ALL

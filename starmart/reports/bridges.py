@@ -24,7 +24,8 @@ def _beside_prior_month(months: DataFrame, member: str) -> DataFrame:
 def _bridge(pairs: DataFrame, parts: dict[str, Column]) -> DataFrame:
     """Sum the parts between both months' revenue. The month after the last sale is not yet over."""
     columns = {"prior_amount": F.col("prior.amount"), **parts, "amount": F.col("now.amount")}
-    months = pairs.groupBy("month_start").agg(*[reported(or_zero(F.sum(part))).alias(name) for name, part in columns.items()])
+    totals = [reported(or_zero(F.sum(part))).alias(name) for name, part in columns.items()]
+    months = pairs.groupBy("month_start").agg(*totals)
     is_over = F.col("month_start") < F.max("month_start").over(Window.partitionBy())
     return months.withColumn("is_over", is_over).where("is_over").drop("is_over")
 

@@ -12,7 +12,6 @@ from starmart.functions.money import or_zero, ratio, reported
 from starmart.operators.metrics import Metered
 from starmart.operators.ordering import running
 from starmart.plans.enrichment import UNKNOWN_CUSTOMER, is_sale, registered
-from starmart.storage.scratch import materialize
 
 _SCORES = 5
 

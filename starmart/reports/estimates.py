@@ -22,8 +22,9 @@ _COUNTED = {"customers": "customer_id", "invoices": "invoice_no"}
 def daily_sketches(lines: DataFrame) -> DataFrame:
     """Mergeable HyperLogLog sketches of the registered customers and their invoices, per day and region."""
     # Hashing first lets an empty invoice number count, which the sketch would skip.
-    sketches = [F.hll_sketch_agg(F.xxhash64(column), _HLL_LOG_REGISTERS).alias(name) for name, column in _COUNTED.items()]
-    return registered(lines).groupBy("fecha", "region").agg(*sketches)
+    hashed = registered(lines).withColumns({name: F.xxhash64(column) for name, column in _COUNTED.items()})
+    sketches = [F.hll_sketch_agg(name, _HLL_LOG_REGISTERS).alias(name) for name in _COUNTED]
+    return hashed.groupBy("fecha", "region").agg(*sketches)
 
 
 def distinct_by_period(sketches: DataFrame) -> DataFrame:
@@ -39,7 +40,9 @@ def amount_quantiles(lines: DataFrame, percents: Sequence[int] = (25, 50, 75, 90
     sales = filter_on_computed(lines.where(is_sale()), "valor_bruto", F.col("valor_bruto").isNotNull())
     amounts = F.percentile_approx("valor_bruto", [percent / 100 for percent in percents], _RANK_ACCURACY)
     groups = sales.groupBy("region", F.year("fecha").alias("anio")).agg(
-        F.count("*").alias("line_count"), F.lit(list(percents)).alias("pct"), amounts.cast("array<double>").alias("amount")
+        F.count("*").alias("line_count"),
+        F.lit(list(percents)).alias("pct"),
+        amounts.cast("array<double>").alias("amount"),
     )
     quantiles = groups.select("region", "anio", "line_count", F.inline(F.arrays_zip("pct", "amount")))
     return quantiles.select("region", "anio", "pct", "line_count", "amount")
@@ -47,7 +50,9 @@ def amount_quantiles(lines: DataFrame, percents: Sequence[int] = (25, 50, 75, 90
 
 def frequent_products(lines: DataFrame, min_share: float = 0.0035) -> DataFrame:
     """The products on about ``min_share`` or more of a quarter's sold lines, from a frequent-items sketch."""
-    candidates = F.call_function("approx_top_k", F.col("stock_code"), F.lit(2 * ceil(1 / min_share)), F.lit(_TRACKED_PRODUCTS))
+    # Twice as many as can truly reach the share, which leaves room for overestimated ones.
+    room = F.lit(2 * ceil(1 / min_share))
+    candidates = F.call_function("approx_top_k", F.col("stock_code"), room, F.lit(_TRACKED_PRODUCTS))
     return (
         lines.where(is_sale() & has_product())
         .groupBy(F.year("fecha").alias("anio"), F.quarter("fecha").alias("trimestre"))

@@ -43,7 +43,9 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     )
 
 
-def audit_sample(lines: DataFrame, seed: int = 42, sale_rate: float = 0.05, cancellation_rate: float = 0.25) -> DataFrame:
+def audit_sample(
+    lines: DataFrame, seed: int = 42, sale_rate: float = 0.05, cancellation_rate: float = 0.25
+) -> DataFrame:
     """The lines of a random sample of whole invoices, with the weight that scales them up to all.
 
     The draw is a seeded hash of the invoice number, so it needs no shuffle, treats all lines of an

@@ -9,4 +9,5 @@ LEFT JOIN purchases ON purchases.customer_id = lines.customer_id
                    AND purchases.stock_code = lines.stock_code
                    AND purchases.invoice_date <= lines.invoice_date
 WHERE lines.indicador_cancelacion = 1
-QUALIFY row_number() OVER (PARTITION BY lines.line_pos ORDER BY purchases.invoice_date DESC, purchases.line_pos DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY lines.line_pos
+    ORDER BY purchases.invoice_date DESC, purchases.line_pos DESC) = 1

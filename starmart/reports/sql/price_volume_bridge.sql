@@ -6,7 +6,8 @@ WITH months AS (
     GROUP BY ALL
 ), pairs AS (
     SELECT month_start, earlier.total AS was, months.total AS became,
-           CAST(CAST(earlier.total AS DOUBLE) * (months.units - earlier.units) / earlier.units AS DECIMAL(30, 7)) AS volume
+           CAST(CAST(earlier.total AS DOUBLE) * (months.units - earlier.units) / earlier.units AS DECIMAL(30, 7))
+               AS volume
     FROM months
     FULL JOIN (SELECT * REPLACE (CAST(month_start + INTERVAL 1 MONTH AS DATE) AS month_start) FROM months) AS earlier
         USING (stock_code, month_start)

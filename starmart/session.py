@@ -71,3 +71,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
             for item in items
         ]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for steps that have nothing in common."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -68,12 +68,13 @@ def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _unless_encoded(name: str, prefix: str) -> Column:
-    return F.when(F.col(name).rlike(prefix), _percent_decoded(F.regexp_replace(name, prefix, ""))).otherwise(F.col(name))
+def _plain_name(name: str, prefix: str) -> Column:
+    decoded = _percent_decoded(F.regexp_replace(name, prefix, ""))
+    return F.when(F.col(name).rlike(prefix), decoded).otherwise(F.col(name))
 
 
 def locate(rows: DataFrame, root: str) -> DataFrame:
-    """Derive ``location`` (the path below ``root``), ``folder``, ``file_id``, ``file_name`` and ``format`` from ``uri``."""
+    """Derive from ``uri`` the ``location`` below ``root`` and its parts: folder, file id, name and format."""
     root_depth = files.uri_path(rows.sparkSession, root).rstrip("/").count("/")
     above_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+(?=/)){{0,{root_depth}}}/"
     names = {
@@ -83,8 +84,8 @@ def locate(rows: DataFrame, root: str) -> DataFrame:
     }
     decoded_names = {
         "file_id": F.regexp_extract("file_name", r"\A(-?\d+)~", 1).try_cast("bigint"),
-        "file_name": _unless_encoded("file_name", r"\A-?\d+~"),
-        "folder": _unless_encoded("folder", r"\Afolder="),
+        "file_name": _plain_name("file_name", r"\A-?\d+~"),
+        "folder": _plain_name("folder", r"\Afolder="),
     }
     located = rows.withColumn("location", _percent_decoded(F.regexp_replace("uri", above_root, "")))
     return located.withColumns(names).withColumns(decoded_names)

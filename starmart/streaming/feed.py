@@ -43,7 +43,9 @@ def undated_rows(runs: Iterable[StreamingQuery]) -> int:
 
 def with_feed_position(customers: DataFrame) -> DataFrame:
     """A customer dimension made ready for ``upsert_customers``."""
-    return customers.withColumns({"last_batch_no": F.lit(None).cast("int"), "last_feed_pos": F.lit(None).cast("bigint")})
+    return customers.withColumns(
+        {"last_batch_no": F.lit(None).cast("int"), "last_feed_pos": F.lit(None).cast("bigint")}
+    )
 
 
 def upsert_customers(feed: DataFrame, path: str) -> StreamJob:
@@ -87,13 +89,18 @@ def total_invoices(feed: DataFrame, path: str) -> StreamJob:
         F.count_if(~is_dated()).alias("dropped_lines"),
         reported(F.sum(F.when(is_dated(), F.col("cantidad") * F.col("precio_unitario")))).alias("amount"),
     )
+    latest = F.max(F.struct("batch_no", "line_count", "dropped_lines", "amount"))
 
     def upsert(snapshot: Snapshot, changed: DataFrame) -> None:
         snapshot.merge(INVOICE_VERSIONS_TABLE, changed, ["invoice_no", "batch_no"])
-        affected = lookup(snapshot.read(INVOICE_VERSIONS_TABLE), changed.select("invoice_no"), ["invoice_no"], "left_semi")
-        latest = F.max(F.struct("batch_no", "line_count", "dropped_lines", "amount"))
-        totals = affected.groupBy("invoice_no").agg(F.count("*").alias("deliveries"), latest.alias("latest"))
-        snapshot.merge(INVOICE_TOTALS_TABLE, totals.select("invoice_no", "deliveries", "latest.*"), ["invoice_no"], changed)
+        invoices = changed.select("invoice_no")
+        totals = (
+            lookup(snapshot.read(INVOICE_VERSIONS_TABLE), invoices, ["invoice_no"], "left_semi")
+            .groupBy("invoice_no")
+            .agg(F.count("*").alias("deliveries"), latest.alias("latest"))
+            .select("invoice_no", "deliveries", "latest.*")
+        )
+        snapshot.merge(INVOICE_TOTALS_TABLE, totals, ["invoice_no"], retire=invoices)
 
     return maintain(versions, path, upsert)
 

@@ -29,7 +29,11 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, with a trigger such as ``processingTime="1 minute"``."""
-        with default_settings(self.spark, _STATE_SETTINGS | listing_settings(self.spark)):
+        settings, context = _STATE_SETTINGS | listing_settings(self.spark), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # State partitions are never coalesced, and one machine has no use for the default of 200.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with default_settings(self.spark, settings):
             return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> StreamingQuery:

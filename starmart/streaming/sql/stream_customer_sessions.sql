@@ -4,7 +4,8 @@ WITH lines AS (
     FROM ${enriched_lines}
     WHERE customer_id <> 0
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS session_no FROM lines
+    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS session_no
+    FROM lines
 )
 SELECT customer_id, min(invoice_date) AS first_time, max(invoice_date) AS last_time,
        count(*) AS line_count,

@@ -25,7 +25,7 @@ LINES = [
     *[line(unitprice=text) for text in ("0.005", "-1", "0", "12.5", "12.5001", "0.5", "0.4999", None)],
     *[line(customerid=text) for text in ("0", "-5", "1e2", "9223372036854775807", "9223372036854775808", " ")],
     # Codes, names and countries that differ only slightly, or are empty.
-    *[line(stockcode=code, description=f"CODE {code}") for code in ("", " ", "a1", "A1 ", "é", "é", "😀", "～")],
+    *[line(stockcode=code, description=f"CODE {code}") for code in ("", " ", "a1", "A1 ", "é", "e\u0301", "😀", "～")],
     line(stockcode=None, description=None, invoiceno=""),
     line(stockcode="Q1", description=' "QUOTED", BACK\\SLASH\r\nNEXT\rLINE\n '),
     line(stockcode="Q2", description=""),
@@ -75,5 +75,7 @@ def write_data_dir(base_dir: str, folder: Path) -> str:
     extras = {"invoice_lines": lines, "invoice_feed": FEED, "product_catalog": CATALOG, "crm_records": CRM}
     for name, rows in extras.items():
         base = pq.read_table(f"{base_dir}/{name}.parquet")
-        pq.write_table(pa.concat_tables([pa.Table.from_pylist(rows[::-1], base.schema), base]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([pa.Table.from_pylist(rows[::-1], base.schema), base]), folder / f"{name}.parquet"
+        )
     return str(folder)

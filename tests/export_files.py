@@ -15,7 +15,8 @@ _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationshi
 # Cell styles: 0 general, 1 built-in date, 2 custom date, 3 custom number.
 _STYLES = f"""<styleSheet {_MAIN}><numFmts>
 <numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/><numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/>
-</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
+</numFmts>
+<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
 
 
 def csv_file(*records: str, header: str = HEADER) -> bytes:
@@ -27,17 +28,21 @@ def text_cells(texts) -> str:
 
 
 def _links(*links: tuple[str, str]) -> str:
-    items = [f'<Relationship Id="r{n}" Type="{_LINK_TYPES}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links)]
+    items = [
+        f'<Relationship Id="r{n}" Type="{_LINK_TYPES}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links)
+    ]
     namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
     return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'
 
 
 def workbook(rows: str, header=EXPORT_HEADER, shared: str = "", from_1904: bool = False) -> bytes:
     """A workbook whose first sheet is stored second, after a sheet that must be ignored."""
+    rows = f"<row>{text_cells(header)}</row>{rows}"
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINK_TYPES}"><workbookPr date1904="{int(from_1904)}"/>'
-        '<sheets><sheet name="Lines" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/></sheets></workbook>',
+        '<sheets><sheet name="Lines" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>'
+        "</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": _links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
@@ -45,7 +50,7 @@ def workbook(rows: str, header=EXPORT_HEADER, shared: str = "", from_1904: bool
             ("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData><row>{text_cells(header)}</row>{rows}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>",
         "xl/styles.xml": _STYLES,
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared}</sst>",
     }

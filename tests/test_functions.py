@@ -24,7 +24,15 @@ def test_timestamps_are_wall_clock_and_strict(spark):
         "10/10/1582": datetime(1582, 10, 10),
     }
     invalid = ["2023-02-29", "13/1/2024", "2024-1-5", "2024", "1/5/2024 8", "1/5/2024 8:5", "1/5/2024 8:00:60"]
-    invalid += ["1/5/2024  8:00", "2024-01-05 08:00:00.5", "2024-01-05T08:00Z", "\xa01/5/2024", "1/5/2024 ", "now", None]
+    invalid += [
+        "1/5/2024  8:00",
+        "2024-01-05 08:00:00.5",
+        "2024-01-05T08:00Z",
+        "\xa01/5/2024",
+        "1/5/2024\u2028",
+        "now",
+        None,
+    ]
     cases |= dict.fromkeys(invalid)
     assert evaluate(spark, "string", cases, parsing.parse_timestamp) == cases
 
@@ -37,7 +45,21 @@ def test_day_first_applies_to_slashed_dates_only(spark):
 def test_numbers_round_half_away_from_zero_or_become_null(spark):
     valid = {"+3": "3", ".75": "0.75", "5.": "5", "1E2": "100", " -0.0005\t": "-0.001", "1e-00003": "0.001"}
     valid |= {"0e50": "0", "7e-99999999999": "0", "999999999.9994": "999999999.999", "0" * 60 + "1": "1"}
-    invalid = ["999999999.9995", "1e99999999999", "1,200", "12 pcs", "inf", "NaN", "", ".", "1e", "٣", "1d", "\x001", None]
+    invalid = [
+        "999999999.9995",
+        "1e99999999999",
+        "1,200",
+        "12 pcs",
+        "inf",
+        "NaN",
+        "",
+        ".",
+        "1e",
+        "٣",
+        "1d",
+        "\x001",
+        None,
+    ]
     cases = {written: Decimal(value) for written, value in valid.items()} | dict.fromkeys(invalid)
     assert evaluate(spark, "string", cases, lambda value: parsing.parse_decimal(value, "decimal(12,3)")) == cases
 
@@ -55,7 +77,16 @@ def test_iso_week_stands_beside_the_calendar_year(spark):
 
 
 def test_time_bands_change_on_the_hour(spark):
-    cases = {0: "Madrugada", 5: "Madrugada", 6: "Mañana", 11: "Mañana", 12: "Tarde", 17: "Tarde", 18: "Noche", 23: "Noche"}
+    cases = {
+        0: "Madrugada",
+        5: "Madrugada",
+        6: "Mañana",
+        11: "Mañana",
+        12: "Tarde",
+        17: "Tarde",
+        18: "Noche",
+        23: "Noche",
+    }
     assert evaluate(spark, "int", cases, calendar.time_band) == cases
 
 

@@ -36,7 +36,9 @@ def test_a_star_load_survives_a_stop_and_never_reuses_a_key(spark, tmp_path):
 
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.refresh(raw_table(spark, [line(invoiceno="1", stockcode="M"), line(invoiceno="2", stockcode="Z")]))
-    feed = feed_table(spark, [delivered(1, 1, invoiceno="2", invoicedate=None), delivered(2, 2, invoiceno="3", stockcode="A")])
+    feed = feed_table(
+        spark, [delivered(1, 1, invoiceno="2", invoicedate=None), delivered(2, 2, invoiceno="3", stockcode="A")]
+    )
     columns = ("venta_key", "invoice_no", "producto_key", "stock_code")
     with pytest.raises(PlannedStop):
         load_deliveries(warehouse, feed, stop_before_publishing)
@@ -54,9 +56,14 @@ def test_a_star_load_survives_a_stop_and_never_reuses_a_key(spark, tmp_path):
 
 
 def test_a_closed_account_gives_the_customer_its_own_country_back(spark):
-    initial = customers.with_account_columns(CUSTOMER.build(enriched_table(spark, [line(customerid="5", country="Spain")])))
+    initial = customers.with_account_columns(
+        CUSTOMER.build(enriched_table(spark, [line(customerid="5", country="Spain")]))
+    )
     dimension = initialised(spark, None, {CUSTOMER.table: lambda: initial})
-    log = [(1, "5", datetime(2024, 1, 1), "Mayorista", "Japan", False), (2, "5", datetime(2024, 2, 1), None, "USA", True)]
+    log = [
+        (1, "5", datetime(2024, 1, 1), "Mayorista", "Japan", False),
+        (2, "5", datetime(2024, 2, 1), None, "USA", True),
+    ]
     columns = ("cliente_key", "country", "region", "account_type", "in_crm")
 
     customers.merge_accounts(dimension, small_table(spark, log[:1], CRM_SCHEMA))
@@ -79,4 +86,6 @@ def test_a_restated_summary_equals_one_computed_afresh(spark):
     changes = summary.restate(stored, raw, feed)
     assert tuples(changes, "fecha", "change_kind") == [(date(2024, 1, 1), "removed"), (date(2024, 1, 9), "added")]
     assert summary.restate(stored, raw, feed).isEmpty()
-    assert tuples(stored.read(summary.SUMMARY_TABLE)) == tuples(summary.daily_summary(deliveries.current_lines(raw, feed)))
+    assert tuples(stored.read(summary.SUMMARY_TABLE)) == tuples(
+        summary.daily_summary(deliveries.current_lines(raw, feed))
+    )

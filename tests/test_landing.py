@@ -22,12 +22,16 @@ from tests.rows import tuples
 
 
 def parse_with_csv_module(content: bytes) -> list[tuple]:
-    header, *records = [record for record in csv.reader(io.StringIO(content.decode("latin-1"), newline="")) if record] or [[]]
+    reader = csv.reader(io.StringIO(content.decode("latin-1"), newline=""))
+    header, *records = [record for record in reader if record] or [[]]
     names = [name.strip() for name in header]
     if not set(EXPORT_HEADER) <= set(names):
         return []
     rows = [[dict(zip(names, record)).get(name, "") for name in EXPORT_HEADER] for record in records]
-    return [(number, *[None if cell in MISSING_VALUE_TOKENS else cell for cell in row]) for number, row in enumerate(rows, 1)]
+    return [
+        (number, *[None if cell in MISSING_VALUE_TOKENS else cell for cell in row])
+        for number, row in enumerate(rows, 1)
+    ]
 
 
 def troublesome_csv(seed: int) -> bytes:
@@ -38,7 +42,10 @@ def troublesome_csv(seed: int) -> bytes:
     records = [",".join(draw.choice(["{}", " {} ", '"{}"']).format(name) for name in header)]
     for _ in range(40):
         cells = ["".join(draw.choices(pieces, k=draw.randint(0, 2))) for _ in range(draw.choice([0, 1, 5, 9, 9, 9]))]
-        quoted = ['"' + cell.replace('"', '""') + '"' if set(cell) & set(',"\r\n') or draw.random() < 0.2 else cell for cell in cells]
+        quoted = [
+            '"' + cell.replace('"', '""') + '"' if set(cell) & set(',"\r\n') or draw.random() < 0.2 else cell
+            for cell in cells
+        ]
         records.append(",".join(quoted))
     text = "".join(record + draw.choice(["\n", "\r\n"]) for record in ["", *records]) + draw.choice(["", "last"])
     return text.encode("latin-1")
@@ -154,7 +161,13 @@ def test_each_folder_gets_the_first_status_that_applies(spark, tmp_path):
 
 
 def test_any_archived_name_survives_unpacking_and_stays_inside_the_root(spark, tmp_path):
-    names = [("..", "../up.csv"), ("", "_hidden.csv"), ("a/b", ".csv"), ("_A é+%41", "9~x:*?.csv"), ("x", "y._COPYING_")]
+    names = [
+        ("..", "../up.csv"),
+        ("", "_hidden.csv"),
+        ("a/b", ".csv"),
+        ("_A é+%41", "9~x:*?.csv"),
+        ("x", "y._COPYING_"),
+    ]
     archive = [(file_id, *name, csv_file(RECORD)) for file_id, name in enumerate(names, -1)]
     root = tmp_path / "deep" / "landing área"
     assert unpack(small_table(spark, archive, ARCHIVE_SCHEMA), str(root)) == len(names)
@@ -167,7 +180,9 @@ def test_any_archived_name_survives_unpacking_and_stays_inside_the_root(spark, t
 def test_the_archive_is_extracted_and_gated_folder_by_folder(spark, medium_dir):
     archive = pq.read_table(f"{medium_dir}/landing_files.parquet").to_pylist()
     with_workbooks = {file["folder"] for file in archive if file["file_name"].endswith(".xlsx")}
-    fallbacks = [file for file in archive if file["file_name"].endswith(".csv") and file["folder"] not in with_workbooks]
+    fallbacks = [
+        file for file in archive if file["file_name"].endswith(".csv") and file["folder"] not in with_workbooks
+    ]
     expected = [(file["file_id"], *row) for file in fallbacks for row in parse_with_csv_module(file["file_bytes"])]
     landed = tuples(jobs.ingest_with_fallback(spark, medium_dir))
     assert Counter(row[2:] for row in landed) == Counter(expected + tuples(jobs.ingest_workbooks(spark, medium_dir)))

@@ -58,7 +58,8 @@ def test_churn_scores_rank_about_as_well_as_recency_and_ignore_the_future(spark,
     sales = "FROM lines WHERE indicador_cancelacion = 0 AND customer_id <> 0"
     [(cutoff,)] = database.sql(f"SELECT max(fecha) - 90 {sales}").fetchall()
     expected = database.sql(
-        f"""SELECT customer_id, DATE '{cutoff}' - max(fecha) FILTER (fecha <= '{cutoff}') AS recency, max(fecha) <= '{cutoff}'
+        f"""SELECT customer_id, DATE '{cutoff}' - max(fecha) FILTER (fecha <= '{cutoff}') AS recency,
+                   max(fecha) <= '{cutoff}'
             {sales} GROUP BY 1 HAVING recency IS NOT NULL ORDER BY 1"""
     )
     assert [row[:3] for row in found] == expected.fetchall()
@@ -104,7 +105,9 @@ def test_the_forecast_learns_weekdays_and_seasons_but_not_from_held_out_days(spa
     lines = enriched_table(spark, [line(invoicedate=str(day), unitprice=str(written[day])) for day in days])
     forecasts = tuples(forecast_revenue(lines).rows, "fecha", "actual", "forecast")
     assert [row[:2] for row in forecasts] == [(day, 1000) for day in reversed(days[:28])]
-    assert [forecast for _, _, forecast in forecasts[1:]] == pytest.approx([revenue[row[0]] for row in forecasts[1:]], rel=0.1)
+    assert [forecast for _, _, forecast in forecasts[1:]] == pytest.approx(
+        [revenue[row[0]] for row in forecasts[1:]], rel=0.1
+    )
 
 
 def test_the_forecast_beats_the_regional_mean(spark, medium_dir, tmp_path):

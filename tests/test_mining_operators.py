@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from starmart.operators import graphs, itemsets
+from starmart.operators.pairs import frequent_items, frequent_pairs
 from starmart.operators.similarity import best_matches
 from starmart.session import small_table
 from tests.rows import tuples
@@ -28,7 +29,7 @@ def test_pair_counts_are_exact_with_many_oversized_baskets(spread_spark, min_bas
     draw, items = random.Random(5), [f"i{number}" for number in range(40)]
     baskets = [items, *(draw.sample(items, draw.choice([1, 2, 3, 4, 5, 9, 17])) for _ in range(60))]
     contents = contents_of(spread_spark, baskets)
-    pairs = itemsets.frequent_pairs(contents, itemsets.frequent_items(contents, min_baskets), min_baskets, chunk_size=4)
+    pairs = frequent_pairs(contents, frequent_items(contents, min_baskets), min_baskets, chunk_size=4)
     assert {(a, b): count for a, b, count in pairs.collect()} == count_sets(baskets, [2], min_baskets)
 
 
@@ -68,7 +69,9 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark, threshold):
 
     expected = {}
     for query in filter(None, queries):
-        distance, label = min((-Fraction(len({*query} & {*entry}), len({*query, *entry})), label) for entry, label in entries)
+        distance, label = min(
+            (-Fraction(len({*query} & {*entry}), len({*query, *entry})), label) for entry, label in entries
+        )
         if -distance >= threshold:
             expected[query] = (label, float(-distance))
 

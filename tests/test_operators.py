@@ -66,13 +66,17 @@ def test_asof_join_takes_the_latest_state_at_or_before_each_row(spread_spark):
 def test_lower_median_is_exact(spread_spark):
     draw = random.Random(4)
     groups = {"hot": [draw.randrange(200) for _ in range(600)], "pair": [9, 1], "one": [5], "same": [7, 7, 7]}
-    table = small_table(spread_spark, [(key, value) for key in groups for value in groups[key]], "key string, value int")
+    table = small_table(
+        spread_spark, [(key, value) for key in groups for value in groups[key]], "key string, value int"
+    )
     medians = dict(lower_median(table, ["key"], "value", "median").collect())
     assert medians == {key: statistics.median_low(values) for key, values in groups.items()}
 
 
 def test_last_per_key_keeps_a_null_of_the_last_row(spark):
-    table = small_table(spark, [("a", 2, None), ("a", 1, "old"), ("b", 3, "only")], "key string, position int, name string")
+    table = small_table(
+        spark, [("a", 2, None), ("a", 1, "old"), ("b", 3, "only")], "key string, position int, name string"
+    )
     assert tuples(last_per_key(table, ["key"], ["position"], ["name"])) == [("a", None), ("b", "only")]
 
 
@@ -88,7 +92,7 @@ def test_a_salted_lookup_equals_the_plain_join(spread_spark, how):
 
 
 def test_broadcast_size_counts_text_as_uncompressed(spark):
-    keys = spark.range(2000)
+    keys = spark.range(10_000)
     assert fits_broadcast(keys)
     assert not fits_broadcast(keys.withColumn("text", F.repeat(F.lit("x"), 10_000)))
 

@@ -74,7 +74,9 @@ def test_a_straggler_does_not_overwrite_a_customer(spark, tmp_path):
     initial = feed.with_feed_position(CUSTOMER.build(enriched_table(spark, [line(customerid="100")])))
     initialised(spark, stream.path, {CUSTOMER.table: lambda: initial})
     stream.deliver(feed_table(spark, [delivered(1, 2, customerid="50", country=None)]))
-    stream.deliver(feed_table(spark, [delivered(9, 1, customerid="50", country="Japan"), delivered(8, 1, customerid="7")]))
+    stream.deliver(
+        feed_table(spark, [delivered(9, 1, customerid="50", country="Japan"), delivered(8, 1, customerid="7")])
+    )
     assert stream.table(CUSTOMER.table, "cliente_key", "customer_id", "country", "last_feed_pos") == [
         (1, 100, "France", None),
         (2, 50, None, 1),
@@ -104,7 +106,9 @@ def test_a_cancellation_is_reported_once_when_its_purchases_arrive_later(spark,
 
 def test_a_refused_file_is_recorded_and_does_not_stop_the_stream(spark, tmp_path):
     root, path = tmp_path / "landing", str(tmp_path / "tables")
-    for contents in ({"a/bad.csv": csv_file("1", header="InvoiceNo"), "a/empty.csv": b""}, {"b/good.csv": csv_file(RECORD)}):
+    for contents in (
+        {"a/bad.csv": csv_file("1", header="InvoiceNo"), "a/empty.csv": b""}, {"b/good.csv": csv_file(RECORD)}
+    ):
         landing.stage_arriving_files(spark, landing_area(root, contents), path).catch_up()
     tables = Snapshot(spark, path)
     assert tuples(tables.read(landing.STAGING_TABLE), "folder", "file_name", "row_no") == [("b", "good.csv", 1)]

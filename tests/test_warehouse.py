@@ -174,7 +174,8 @@ def test_missing_columns_are_named_before_anything_is_written(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("cells", "message"), [({"invoiceno": None}, "null invoice number"), ({"customerid": "12.5"}, "fractional customer id 12.5")]
+    ("cells", "message"),
+    [({"invoiceno": None}, "null invoice number"), ({"customerid": "12.5"}, "fractional customer id 12.5")],
 )
 def test_an_unusable_line_fails_the_refresh_and_leaves_the_warehouse(spark, built, cells, message):
     with pytest.raises(Exception, match=message):
@@ -210,7 +211,9 @@ def test_the_suite_sums_up_what_the_definitions_give(spark, small_dir):
     assert list(summary) == list(STANDARD_CHECKS)
     for name, row in summary.items():
         expected = database.sql(definition(name)).fetchall()
-        assert (row.row_count, row.control_total) == (len(expected), pytest.approx(sum(row[-1] or 0 for row in expected)))
+        assert (row.row_count, row.control_total) == (
+            len(expected), pytest.approx(sum(row[-1] or 0 for row in expected))
+        )
 
 
 def test_the_archive_builds_a_star_of_the_folders_that_pass(spark, small_dir):
@@ -220,7 +223,9 @@ def test_the_archive_builds_a_star_of_the_folders_that_pass(spark, small_dir):
 
 def test_the_star_is_the_same_with_shuffled_joins(awkward_warehouse, awkward_dir):
     database = connect(awkward_dir)
-    assert_same_table(awkward_warehouse.star().flat().select(*jobs.SALE_COLUMNS), database.sql(definition("stored_sales")))
+    assert_same_table(
+        awkward_warehouse.star().flat().select(*jobs.SALE_COLUMNS), database.sql(definition("stored_sales"))
+    )
 
 
 @pytest.mark.parametrize(
