@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from starmart.session import byte_setting
+from starmart.session import byte_setting, shuffle_partitions
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 16
@@ -52,7 +52,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         is_hot = F.xxhash64(*self.on).isin(self._hot_key_hashes(rows if keys_like is None else keys_like))
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(rows.sparkSession)
         # Unlike a random salt, the partition number is the same when a lost task is run again.
         salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
         copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -1,14 +1,22 @@
 """Figures gathered while a table is written, at no extra pass over it."""
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from starmart.storage.scratch import materialize
 
+_PATIENCE_SECONDS = 60
+_POLL_SECONDS = 0.01
+
 
 class Metered:
-    """Rows with aggregates attached. Run an action on ``rows``, then read ``figures``."""
+    """Rows with aggregates attached. Run an action on ``rows``, then read ``figures``.
+
+    Put no shuffle between ``rows`` and the action: only in a job's last stage is a task that had
+    to be run again counted once.
+    """
 
     def __init__(self, rows: DataFrame, aggregates: Mapping[str, Column]):
         self._source = rows
@@ -17,12 +25,22 @@ class Metered:
         self.rows = rows.observe(self._observation, *self._aggregates)
 
     def figures(self) -> dict:
-        """The aggregates by name."""
-        # Spark drops the observation along with the rest of a plan whose input turns out empty.
-        if self._observation._jo.getRow().length() == 0:
-            return self._source.agg(*self._aggregates).first().asDict()
-        return self._observation.get
+        """The aggregates by name. If the action did not report them, they get a pass of their own."""
+        if self._was_observed():
+            return self._observation.get
+        return self._source.agg(*self._aggregates).first().asDict()
 
     def materialize(self) -> tuple[DataFrame, dict]:
         """Store the rows in scratch space; return them as stored, and the figures."""
         return materialize(self.rows), self.figures()
+
+    def _was_observed(self) -> bool:
+        """Spark reports nothing for a plan that it found empty, and an overloaded listener bus drops reports.
+
+        ``Observation.get`` would fail in the first case and wait for ever in the second.
+        """
+        report = self._observation._jo.future()
+        deadline = time.monotonic() + _PATIENCE_SECONDS
+        while not report.isCompleted() and time.monotonic() < deadline:
+            time.sleep(_POLL_SECONDS)
+        return report.isCompleted() and self._observation._jo.getRow().length() > 0

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.lookup import Lookup, lookup
 from starmart.operators.ranking import top_per_group
+from starmart.session import shuffle_partitions
 from starmart.storage.scratch import materialize
 
 _MAX_SET_ASIDE = 32
@@ -62,7 +63,7 @@ def _set_aside(large_contents: DataFrame, allowance: int) -> Lookup:
 
 def _spread(rows: DataFrame, *by: str) -> DataFrame:
     """Shuffle to a fixed number of tasks. Spark would size them by their input, which is about to multiply."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
 def _meetings_in_small_baskets(entries: DataFrame) -> DataFrame:

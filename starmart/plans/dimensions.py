@@ -48,9 +48,13 @@ class Dimension:
         """Everything that describes a member: all columns but the surrogate key."""
         return (*self.natural_key, *self.attributes)
 
+    def is_named(self) -> Column:
+        """Whether a line has the natural key."""
+        return F.col(self.natural_key[0]).isNotNull()
+
     def named_lines(self, lines: DataFrame) -> DataFrame:
         """The lines that have a member in this dimension."""
-        return lines.where(F.col(self.natural_key[0]).isNotNull()) if self.is_optional else lines
+        return lines.where(self.is_named()) if self.is_optional else lines
 
     def members(
         self, lines: DataFrame, order: Sequence[str] = SOURCE_ORDER, per: Sequence[str] = (), keep: Sequence[str] = ()

@@ -116,7 +116,9 @@ class LineStar(Star):
     @property
     def facts(self) -> DataFrame:
         """The source position stands in for the fact key, and natural keys for the foreign keys."""
-        keys = {FACT_KEY: F.struct(*self._order), **{dimension.key: dimension.label() for dimension in DIMENSIONS}}
+        keys = {FACT_KEY: F.struct(*self._order)}
+        for dimension in DIMENSIONS:
+            keys[dimension.key] = F.when(dimension.is_named(), F.struct(*dimension.natural_key))
         return self._lines.withColumns(keys).select(*FACT_COLUMNS)
 
     def members(self, dimension: Dimension) -> DataFrame:
@@ -147,9 +149,8 @@ class LineStar(Star):
         """Find each member's last line while totalling. The calendar bounds a member's window."""
         tracked = [name for name in by if name in dimension.tracked]
         grain = list(dict.fromkeys([*dimension.natural_key, *(name for name in by if name not in tracked)]))
-        is_member = F.col(dimension.natural_key[0]).isNotNull()
         totals = _total_lines(lines, grain, F.max(F.struct(*self._order, *tracked)).alias("_last"))
-        last = F.when(is_member, F.max("_last").over(Window.partitionBy(*dimension.natural_key)))
+        last = F.when(dimension.is_named(), F.max("_last").over(Window.partitionBy(*dimension.natural_key)))
         totals = totals.withColumn("_last", last).withColumns({name: F.col("_last")[name] for name in tracked})
         return _add_up(totals, by)
 

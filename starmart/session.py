@@ -40,6 +40,11 @@ def byte_setting(spark: SparkSession, key: str) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session asks for in a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the session sets itself."""

@@ -23,7 +23,7 @@ def unpack(archive: DataFrame, root: str) -> int:
 
     Executors do the writing, through Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure).
     Names are encoded, so none can hide from Spark or lead out of ``root``. A file appears only
-    when it is complete, and a repeated task writes the same bytes to the same name.
+    when it is complete, and one that is already there is left alone, so a task can be repeated.
     """
     files.create_folder(archive.sparkSession, root)
     write = partial(_write_files, files.arrow_uri(archive.sparkSession, root))
@@ -39,11 +39,17 @@ def _encoded(name: str) -> str:
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(root_uri)
     for batch in batches:
-        for file_id, folder_name, file_name, content in zip(*batch.columns):
-            folder = f"{root}/folder={_encoded(folder_name.as_py())}"
-            file_system.create_dir(folder)
-            hidden = f"{folder}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(content.as_buffer())
-            file_system.move(hidden, f"{folder}/{file_id.as_py()}~{_encoded(file_name.as_py())}")
+        for file_id, folder, name, content in zip(*batch.columns):
+            path = f"{root}/folder={_encoded(folder.as_py())}/{file_id.as_py()}~{_encoded(name.as_py())}"
+            if not file_system.get_file_info(path).is_file:
+                _write_whole(file_system, path, content.as_buffer())
         yield pa.record_batch({"files": [batch.num_rows]})
+
+
+def _write_whole(file_system: FileSystem, path: str, content: pa.Buffer) -> None:
+    folder = path.rpartition("/")[0]
+    file_system.create_dir(folder)
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(hidden, compression=None) as stream:
+        stream.write(content)
+    file_system.move(hidden, path)

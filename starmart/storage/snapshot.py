@@ -39,7 +39,9 @@ def _relative(file_uri: str) -> str:
 
 def _files_holding(stored: DataFrame, keys: Lookup) -> set[str]:
     located = stored.select(*keys.on, F.col("_metadata.file_path").alias("_file"))
-    return {_relative(row[0]) for row in keys.join(located, "left_semi").select("_file").distinct().collect()}
+    # If the join has to shuffle, one row per key and file is enough, and then no key is hot.
+    holding = keys.join(located if keys.is_small else located.distinct(), "left_semi", keys_like=keys.table)
+    return {_relative(row[0]) for row in holding.select("_file").distinct().collect()}
 
 
 class Snapshot:
