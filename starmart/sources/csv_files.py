@@ -28,16 +28,16 @@ def is_large_file(spark: SparkSession) -> Column:
 
 
 def decode_csv_files(files: DataFrame) -> DataFrame:
-    """The decoded rows of CSV files, given their ``uri``, ``path``, ``length`` and ``content``."""
-    spark = files.sparkSession
-    is_large = is_large_file(spark)
+    """The decoded rows of CSV files, given their ``file``, ``uri``, ``path``, ``length`` and ``content``."""
+    is_large = is_large_file(files.sparkSession)
     records = _records_of_whole_files(files.where(~is_large))
-    large_paths = [row.path for row in files.where(is_large).select("path").collect()]
-    if large_paths:
-        records = records.unionByName(_records_of_split_files(spark, large_paths))
+    if large_paths := [row.path for row in files.where(is_large).select("path").collect()]:
+        records = records.unionByName(_records_of_split_files(files.where(is_large), large_paths))
     accepted = records.where("problem IS NULL OR row_no = 0").withColumn("fields", _fields(F.col("record")))
-    cells = [_unquoted(F.expr(f"get(fields, positions[{index}] - 1)")) for index in range(len(TEXT_COLUMNS))]
-    return accepted.select("uri", "row_no", "problem", *[cell.alias(name) for cell, name in zip(cells, TEXT_COLUMNS)])
+    cells = [
+        _unquoted(F.expr(f"get(fields, positions[{index}] - 1)")).alias(name) for index, name in enumerate(TEXT_COLUMNS)
+    ]
+    return accepted.select("file", "row_no", "problem", *cells)
 
 
 def _fields(record: Column) -> Column:
@@ -65,14 +65,14 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
     matches = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0)
-    cut = files.select("uri", F.array_remove(F.array_remove(matches, ""), "\r").alias("records"))
+    cut = files.select("file", F.array_remove(F.array_remove(matches, ""), "\r").alias("records"))
     records = _with_layout(cut, F.get("records", 0)).select(
-        "uri", "positions", "problem", F.posexplode_outer("records").alias("row_no", "record")
+        "file", "positions", "problem", F.posexplode_outer("records").alias("row_no", "record")
     )
     return records.withColumn("row_no", F.coalesce("row_no", F.lit(0)).cast("bigint"))
 
 
-def _records_of_split_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    records = read_records(spark, paths, ENCODING)
+def _records_of_split_files(files: DataFrame, paths: list[str]) -> DataFrame:
+    records = read_records(files.sparkSession, paths, ENCODING)
     layouts = _with_layout(records.where("row_no = 0"), F.col("record")).select("uri", "positions", "problem")
-    return lookup(records, materialize(layouts), ["uri"])
+    return lookup(records, materialize(layouts.join(files.select("uri", "file"), "uri")), ["uri"]).drop("uri")

@@ -26,14 +26,16 @@ def read_records(spark: SparkSession, paths: list[str], encoding: str) -> DataFr
     """Each file's ``uri`` with every ``record`` as written and its ``row_no`` from 0. Empty lines do not count."""
     # Both passes must cut the same splits, even if executors come or go between them.
     with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
-        pieces = materialize(_pieces(_lines(spark, paths, encoding)))
+        lines = materialize(_numbered_within_splits(_lines(spark, paths, encoding)))
 
-    splits = pieces.groupBy(*_SPLIT).agg(F.max("piece").alias("records"))
+    splits = lines.groupBy(*_SPLIT).agg(F.max("record_no").alias("records"))
     earlier_records = F.sum("records").over(Window.partitionBy("uri").orderBy("split")) - F.col("records")
-    numbered = lookup(pieces, materialize(splits.select(*_SPLIT, earlier_records.alias("offset"))), _SPLIT)
-    numbered = numbered.withColumn("row_no", F.col("offset") + F.col("piece") - 1)
-    mended = materialize(numbered.where("NOT is_whole").groupBy("uri", "row_no").agg(_joined_in_order("split")))
-    return numbered.where("is_whole").select(*mended.columns).union(mended)
+    lines = lookup(lines, materialize(splits.select(*_SPLIT, earlier_records.alias("offset"))), _SPLIT)
+    lines = lines.withColumn("row_no", F.col("offset") + F.col("record_no") - 1)
+
+    parts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
+    mended = lines.where("NOT is_whole").groupBy("uri", "row_no").agg(F.array_join(parts, "\n").alias("record"))
+    return materialize(mended).union(lines.where("is_whole").select("uri", "row_no", "text"))
 
 
 def _lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
@@ -42,12 +44,12 @@ def _lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("record"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("text"),
     )
-    has_quote = F.col("record").contains('"')
+    has_quote = F.col("text").contains('"')
     outcomes = {
-        "if_outside": has_quote & F.col("record").rlike(_ENDS_INSIDE_QUOTES),
-        "if_inside": ~has_quote | F.concat(F.lit('"'), "record").rlike(_ENDS_INSIDE_QUOTES),
+        "if_outside": has_quote & F.col("text").rlike(_ENDS_INSIDE_QUOTES),
+        "if_inside": ~has_quote | F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES),
     }
     effects = ["IF(if_outside = if_inside, int(if_inside), NULL) AS settles", "int(if_outside > if_inside) AS flips"]
     return lines.withColumns(outcomes).selectExpr(*lines.columns, *effects)
@@ -55,16 +57,18 @@ def _lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
 
 def _with_quote_state(steps: DataFrame, in_order: WindowSpec, initially_inside: Column) -> DataFrame:
     """Add ``starts_inside`` and ``ends_inside``, 0 or 1, to consecutive lines or splits."""
-    settled = F.last(F.expr("settles + flips - all_flips"), ignorenulls=True).over(in_order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # The state that the last settling step left, less the flips before it, which no longer count.
+    settled = F.last(F.col("settles") - F.col("earlier_flips"), ignorenulls=True).over(earlier)
     return (
-        steps.withColumn("all_flips", F.sum("flips").over(in_order))
-        .withColumn("ends_inside", (F.coalesce(settled, initially_inside) + F.col("all_flips")) % 2)
-        .withColumn("starts_inside", F.coalesce(F.lag("ends_inside").over(in_order), initially_inside))
+        steps.withColumn("earlier_flips", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
+        .withColumn("starts_inside", (F.coalesce(settled, initially_inside) + F.col("earlier_flips")) % 2)
+        .withColumn("ends_inside", (F.coalesce("settles", "starts_inside") + F.col("flips")) % 2)
     )
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """The records of each split, numbered from 1. Piece 0 continues a record from the split before."""
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """The first pass: whether each split begins inside quotes."""
     splits = lines.groupBy(*_SPLIT).agg(
         F.expr("max(struct(line, settles)) FILTER (WHERE settles IS NOT NULL)").alias("settling"),
         F.expr("collect_list(line) FILTER (WHERE flips = 1)").alias("flipping"),
@@ -72,19 +76,17 @@ def _pieces(lines: DataFrame) -> DataFrame:
     later_flips = "size(filter(flipping, line -> line > coalesce(settling.line, -1))) AS flips"
     splits = splits.selectExpr(*_SPLIT, "settling.settles", later_flips)
     splits = _with_quote_state(splits, Window.partitionBy("uri").orderBy("split"), F.lit(0))
-    splits = materialize(splits.select(*_SPLIT, F.col("starts_inside").alias("split_starts_inside")))
+    return materialize(splits.select(*_SPLIT, F.col("starts_inside").alias("split_starts_inside")))
+
 
+def _numbered_within_splits(lines: DataFrame) -> DataFrame:
+    """The second pass: each line's ``record_no`` in its split, from 1. Record 0 began in an earlier split."""
     by_line = Window.partitionBy(*_SPLIT).orderBy("line")
     starts_record = F.col("starts_inside") == 0
-    is_whole = (F.col("piece") > 0) & (F.max_by("ends_inside", "line") == 0)
+    record_no = F.count_if(starts_record).over(by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_whole = starts_record & (F.col("ends_inside") == 0)
     return (
-        _with_quote_state(lines.join(splits, _SPLIT), by_line, F.col("split_starts_inside"))
-        .where(~(starts_record & F.col("record").isin("", "\r")))
-        .withColumn("piece", F.count_if(starts_record).over(by_line))
-        .groupBy(*_SPLIT, "piece")
-        .agg(_joined_in_order("line"), is_whole.alias("is_whole"))
+        _with_quote_state(lines.join(_split_starts(lines), _SPLIT), by_line, F.col("split_starts_inside"))
+        .where(~(starts_record & F.col("text").isin("", "\r")))
+        .select(*_SPLIT, "line", "text", record_no.alias("record_no"), is_whole.alias("is_whole"))
     )
-
-
-def _joined_in_order(position: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, "record")))["record"], "\n").alias("record")

@@ -1,16 +1,13 @@
 """What the readers of both export formats have in common.
 
-A reader turns files into *decoded rows*: ``uri``, ``row_no``, ``problem`` and the eight text
-columns. Row 0 stands for the file itself. If it has a ``problem``, the file is refused and has no
-other rows.
+A reader turns files into *decoded rows*: ``file``, ``row_no``, ``problem`` and the eight text
+columns. ``file`` says where a row came from, and is only passed along. Row 0 stands for the file
+itself. If it has a ``problem``, the file is refused and has no other rows.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from starmart.sources.tables import TEXT_SCHEMA
-
-DECODED_SCHEMA = f"uri string, row_no bigint, problem string, {TEXT_SCHEMA}"
+from starmart.sources.tables import TEXT_COLUMNS
 
 EMPTY = "empty file"
 UNREADABLE = "unreadable: "
@@ -40,7 +37,8 @@ MISSING_VALUE_TOKENS = (
 )
 
 
-def null_if_missing(column: str) -> Column:
-    """The text of a cell, or null if it is exactly one of the missing-value markers."""
+def land(decoded: DataFrame) -> DataFrame:
+    """Flatten decoded rows for storing, and null each cell that is exactly a missing-value marker."""
     tokens = ", ".join(f"'{token}'" for token in MISSING_VALUE_TOKENS)
-    return F.expr(f"IF({column} IN ({tokens}), NULL, {column})")
+    cells = [f"IF({name} IN ({tokens}), NULL, {name}) AS {name}" for name in TEXT_COLUMNS]
+    return decoded.selectExpr("file.*", "row_no", "problem", *cells)

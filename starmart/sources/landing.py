@@ -1,25 +1,17 @@
-"""The landing area: a tree of folders, each holding one delivery of workbooks or CSV files.
-
-Files are ordered by path, unless their names open with a delivery number, as in
-``17~export.csv``; that number is the ``file_id`` and takes precedence. The rest of such a name,
-like a folder named ``folder=<name>``, is percent-encoded. As everywhere in Spark, names that start
-with ``_`` or ``.`` are passed over, which lets an upload hide until it is complete.
-"""
+"""Extracting a landing area: a tree of folders, each holding one delivery of workbooks or CSV files."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import lookup
-from starmart.session import default_settings, small_table
+from starmart.sources import listing
 from starmart.sources.csv_files import decode_csv_files
-from starmart.sources.exports import EMPTY, null_if_missing
+from starmart.sources.exports import EMPTY, land
 from starmart.sources.tables import TEXT_COLUMNS
 from starmart.sources.workbooks import decode_workbooks
-from starmart.storage import files
 from starmart.storage.scratch import materialize, write_table
 
 DECODERS = {"xlsx": decode_workbooks, "csv": decode_csv_files}
@@ -54,43 +46,6 @@ class Extract:
         return folders.where("sources = 0").select("folder", F.lit(problem).alias("problem"))
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many small folders in one task per core, rather than in one task each."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-
-
-def with_uri(binary_files: DataFrame) -> DataFrame:
-    """The columns of a ``binaryFile`` scan that the decoders take."""
-    return binary_files.select(F.col("_metadata.file_path").alias("uri"), "path", "length", "content")
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def _plain_name(name: str, prefix: str) -> Column:
-    decoded = _percent_decoded(F.regexp_replace(name, prefix, ""))
-    return F.when(F.col(name).rlike(prefix), decoded).otherwise(F.col(name))
-
-
-def locate(rows: DataFrame, root: str) -> DataFrame:
-    """Derive from ``uri`` the ``location`` below ``root`` and its parts: folder, file id, name and format."""
-    root_depth = files.uri_path(rows.sparkSession, root).rstrip("/").count("/")
-    above_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+(?=/)){{0,{root_depth}}}/"
-    names = {
-        "folder": F.regexp_extract("location", r"(?s)\A(.*)/", 1),
-        "file_name": F.substring_index("location", "/", -1),
-        "format": F.regexp_extract("location", r"\.([^./]*)\z", 1),
-    }
-    decoded_names = {
-        "file_id": F.regexp_extract("file_name", r"\A(-?\d+)~", 1).try_cast("bigint"),
-        "file_name": _plain_name("file_name", r"\A-?\d+~"),
-        "folder": _plain_name("folder", r"\Afolder="),
-    }
-    located = rows.withColumn("location", _percent_decoded(F.regexp_replace("uri", above_root, "")))
-    return located.withColumns(names).withColumns(decoded_names)
-
-
 def extract(
     spark: SparkSession, root: str, formats: Sequence[str] = WORKBOOKS_ELSE_CSV, table_path: str | None = None
 ) -> Extract:
@@ -99,19 +54,17 @@ def extract(
     Only absence causes the fallback: a folder whose workbook is damaged does not use its CSV files.
     ``root`` may also be a single file. Every file is decoded once, into a table at ``table_path``.
     """
-    if not files.exists(spark, root):
-        raise FileNotFoundError(f"There is no landing area at {root}.")
-    scan = _scan(spark, root)
-    inventory = _inventory(scan, root, formats)
+    scan = listing.scan_files(spark, root)
+    inventory = _choose_sources(listing.listed_files(scan, root), formats)
 
     decoded = []
     for name in formats:
-        sources = with_uri(scan.where(F.col("_metadata.file_name").endswith(f".{name}")))
+        sources = listing.readable_files(scan.where(F.col("_metadata.file_name").endswith(f".{name}")), root)
         if name != formats[0]:
             superseded = inventory.where((F.col("format") == name) & F.col("source_format").isNull())
-            sources = lookup(locate(sources, root), superseded.select("location"), ["location"], "left_anti")
+            sources = sources.join(superseded, "location", "left_anti")
         decoded.append(DECODERS[name](sources))
-    landed = write_table(land(reduce(DataFrame.unionByName, decoded), root), table_path)
+    landed = write_table(land(reduce(DataFrame.unionByName, decoded)), table_path)
 
     # Spark lists an empty file but never reads it, so such a source has no verdict.
     verdicts = landed.where("row_no = 0").select("location", "row_no", "problem")
@@ -125,30 +78,9 @@ def extract(
     )
 
 
-def land(decoded: DataFrame, root: str) -> DataFrame:
-    """Tell decoded rows where they came from, and null the cells that are marked as missing."""
-    return locate(decoded, root).drop("uri").withColumns({name: null_if_missing(name) for name in TEXT_COLUMNS})
-
-
-def empty_files(spark: SparkSession, root: str) -> DataFrame:
-    """The located files of no bytes, which Spark lists but leaves out of every scan."""
-    scan = _scan(spark, root)
-    return _listed(scan, root).join(locate(with_uri(scan), root), "location", "left_anti")
-
-
-def _scan(spark: SparkSession, root: str) -> DataFrame:
-    with default_settings(spark, listing_settings(spark)):
-        return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal_path(root))
-
-
-def _listed(scan: DataFrame, root: str) -> DataFrame:
-    return locate(small_table(scan.sparkSession, zip(files.scanned_files(scan)), "uri string"), root).drop("uri")
-
-
-def _inventory(scan: DataFrame, root: str, formats: Sequence[str]) -> DataFrame:
-    """All listed files. ``source_format`` is set on those of their folder's preferred format."""
-    preference = F.nullifzero(F.array_position(F.lit(list(formats)), F.col("format")))
-    listed = _listed(scan, root).withColumn("preference", preference)
-    preferred = listed.groupBy("folder").agg(F.min("preference").alias("preferred"))
+def _choose_sources(files: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Set ``source_format`` on the files that are of their folder's preferred format, and store all files."""
+    files = files.withColumn("preference", F.nullifzero(F.array_position(F.lit(list(formats)), F.col("format"))))
+    preferred = files.groupBy("folder").agg(F.min("preference").alias("preferred"))
     source_format = F.when(F.col("preference") == F.col("preferred"), F.col("format"))
-    return materialize(listed.join(preferred, "folder").withColumn("source_format", source_format))
+    return materialize(files.join(preferred, "folder").withColumn("source_format", source_format))

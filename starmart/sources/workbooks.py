@@ -10,9 +10,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.sources import xlsx
-from starmart.sources.exports import DECODED_SCHEMA, LACKS_COLUMNS, UNREADABLE
+from starmart.sources.exports import LACKS_COLUMNS, UNREADABLE
 from starmart.sources.tables import EXPORT_HEADER, TEXT_COLUMNS
 from starmart.sources.xlsx import FirstSheet
 
@@ -21,52 +22,45 @@ cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_BATCH = 20_000
-_BATCH_SCHEMA = pa.schema(
-    [(name, pa.int64() if name == "row_no" else pa.string()) for name in ("uri", "row_no", "problem", *TEXT_COLUMNS)]
-)
+_SHEET_SCHEMA = pa.schema([("row_no", pa.int64()), *[(name, pa.string()) for name in ("problem", *TEXT_COLUMNS)]])
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """The decoded rows of workbooks, given their ``uri`` and ``content``."""
-    return files.select("uri", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    """The decoded rows of workbooks, given their ``file`` and ``content``."""
+    schema = from_arrow_schema(_SHEET_SCHEMA).add(files.schema["file"])
+    return files.select("file", "content").mapInArrow(_decode_batches, schema)
 
 
-def _file_row(uri: str, problem: str | None) -> tuple:
-    return (uri, 0, problem, *[None] * len(TEXT_COLUMNS))
-
-
-def _sheet_rows(uri: str, content: bytes) -> list[tuple]:
-    rows = FirstSheet(content).rows()
-    first_number, first_row = next(rows, (1, {}))
-    header = first_row if first_number == 1 else {}
-    positions = {name.strip(): column for column, name in reversed(header.items()) if name}
-    if lacking := [name for name in EXPORT_HEADER if name not in positions]:
-        return [_file_row(uri, LACKS_COLUMNS + ", ".join(lacking))]
-    columns = [positions[name] for name in EXPORT_HEADER]
-    return [_file_row(uri, None), *[(uri, number - 1, None, *map(values.get, columns)) for number, values in rows]]
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for index, content in enumerate(batch["content"]):
+            rows = _decoded_rows(content.as_py())
+            for start in range(0, len(rows), _ROWS_PER_BATCH):
+                part = rows[start : start + _ROWS_PER_BATCH]
+                cells = pa.record_batch([list(column) for column in zip(*part)], schema=_SHEET_SCHEMA)
+                yield cells.append_column("file", batch["file"].take([index] * len(part)))
 
 
-def _decoded_rows(uri: str, content: bytes) -> list[tuple]:
+def _decoded_rows(content: bytes) -> list[tuple]:
     try:
-        return _sheet_rows(uri, content)
+        return _sheet_rows(content)
     except MemoryError:
         raise
     except Exception as error:
         # Damage can surface as almost any error of the zip, XML and number layers.
-        return [_file_row(uri, f"{UNREADABLE}{error!r}")]
+        return [_file_row(f"{UNREADABLE}{error!r}")]
 
 
-def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([list(column) for column in zip(*rows)], schema=_BATCH_SCHEMA)
+def _sheet_rows(content: bytes) -> list[tuple]:
+    rows = FirstSheet(content).rows()
+    first_number, first_row = next(rows, (1, {}))
+    header = first_row if first_number == 1 else {}
+    positions = {name.strip(): column for column, name in reversed(header.items()) if name}
+    if lacking := [name for name in EXPORT_HEADER if name not in positions]:
+        return [_file_row(LACKS_COLUMNS + ", ".join(lacking))]
+    columns = [positions[name] for name in EXPORT_HEADER]
+    return [_file_row(None), *[(number - 1, None, *map(values.get, columns)) for number, values in rows]]
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for batch in batches:
-        for uri, content in zip(batch["uri"], batch["content"]):
-            rows += _decoded_rows(uri.as_py(), content.as_py())
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield _to_batch(rows)
-                rows = []
-    if rows:
-        yield _to_batch(rows)
+def _file_row(problem: str | None) -> tuple:
+    return (0, problem, *[None] * len(TEXT_COLUMNS))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starmart.logs import warn_about
 from starmart.plans.staging import stage
 from starmart.sources.csv_files import decode_csv_files, is_large_file
-from starmart.sources.exports import EMPTY
-from starmart.sources.landing import FILE_ORDER, empty_files, land, with_uri
+from starmart.sources.exports import EMPTY, land
+from starmart.sources.landing import FILE_ORDER
+from starmart.sources.listing import empty_files, readable_files
 from starmart.sources.tables import TEXT_COLUMNS
 from starmart.storage.files import literal_path
 from starmart.storage.snapshot import Snapshot
@@ -27,7 +28,7 @@ _WATCH_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFi
 def stage_arriving_files(spark: SparkSession, root: str, path: str) -> StreamJob:
     """Append the staged lines of each new CSV file under ``root`` once, and record the refused files."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_WATCH_OPTIONS)
-    files, is_large = with_uri(reader.load(literal_path(root))), is_large_file(spark)
+    files, is_large = readable_files(reader.load(literal_path(root)), root), is_large_file(spark)
     arrivals = files.where(~is_large).unionByName(files.where(is_large).drop("content"), allowMissingColumns=True)
 
     def append(snapshot: Snapshot, landed: DataFrame) -> None:
@@ -39,4 +40,4 @@ def stage_arriving_files(spark: SparkSession, root: str, path: str) -> StreamJob
             refused = refused.subtract(snapshot.read(REFUSED_TABLE))
         warn_about(log, "Refused files", snapshot.append(REFUSED_TABLE, refused))
 
-    return maintain(arrivals, path, append, prepare=lambda batch: land(decode_csv_files(batch), root))
+    return maintain(arrivals, path, append, prepare=lambda batch: land(decode_csv_files(batch)))

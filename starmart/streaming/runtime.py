@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.session import default_settings
-from starmart.sources.landing import listing_settings
+from starmart.sources.listing import listing_settings
 from starmart.storage.scratch import read_stored, scratch_path, scratch_scope
 from starmart.storage.snapshot import Snapshot
 

@@ -51,14 +51,6 @@ def troublesome_csv(seed: int) -> bytes:
     return text.encode("latin-1")
 
 
-@pytest.fixture(scope="module")
-def splitting_spark(spark):
-    """A session for which a file of a few hundred bytes is too large for one task."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "256")
-    return session
-
-
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
 def test_csv_files_read_as_the_csv_module_reads_them(request, session, tmp_path):
     contents = {f"[{seed}] é+%.csv": troublesome_csv(seed) for seed in range(3)}

@@ -115,5 +115,13 @@ def test_a_refused_file_is_recorded_and_does_not_stop_the_stream(spark, tmp_path
     assert tuples(tables.read(landing.REFUSED_TABLE), "file_name") == [("bad.csv",), ("empty.csv",)]
 
 
+def test_a_large_arriving_file_is_split(splitting_spark, tmp_path):
+    contents = {"large.csv": csv_file(*[RECORD.replace("MUG", '"A\nB"')] * 30), "small.csv": csv_file(RECORD)}
+    path = str(tmp_path / "tables")
+    landing.stage_arriving_files(splitting_spark, landing_area(tmp_path / "landing", contents), path).catch_up()
+    staged = tuples(Snapshot(splitting_spark, path).read(landing.STAGING_TABLE), "file_name", "row_no", "descripcion")
+    assert staged == [*[("large.csv", number, "A\nB") for number in range(1, 31)], ("small.csv", 1, "MUG")]
+
+
 def test_streamed_files_give_the_same_lines_as_a_batch_read(spark, medium_dir):
     assert tuples(stream_csv_landing(spark, medium_dir)) == tuples(stage(ingest_csv_files(spark, medium_dir)))

@@ -4,6 +4,7 @@ import csv
 from datetime import date, datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from starmart.plans.staging import MissingColumnsError
 from starmart.plans.star import read_star
 from starmart.quality.jobs import landing_gate
 from starmart.reports import periods, revenue
+from starmart.sources.jobs import ingest_with_fallback
 from starmart.warehouse import jobs
 from starmart.warehouse.build import NothingToLoadError, build_warehouse
 from starmart.warehouse.export import export_months, month_folders, read_export
@@ -216,9 +218,12 @@ def test_the_suite_sums_up_what_the_definitions_give(spark, small_dir):
         )
 
 
-def test_the_archive_builds_a_star_of_the_folders_that_pass(spark, small_dir):
-    dated = sum(row.rows_dated for row in landing_gate(spark, small_dir).collect() if row.status == "ok")
-    assert tuples(jobs.warehouse_build_from_files(spark, small_dir), "venta_key") == list(zip(range(1, dated + 1)))
+def test_the_archive_builds_the_star_of_the_folders_that_pass(spark, medium_dir):
+    passed = landing_gate(spark, medium_dir).where("status = 'ok'").select("folder")
+    rows = ingest_with_fallback(spark, medium_dir).join(passed, "folder").orderBy("file_id", "row_no").toArrow()
+    database = duckdb.connect()
+    database.register("invoice_lines", rows.append_column("line_pos", [list(range(len(rows)))]))
+    assert_same_table(jobs.warehouse_build_from_files(spark, medium_dir), database.sql(definition("stored_sales")))
 
 
 def test_the_star_is_the_same_with_shuffled_joins(awkward_warehouse, awkward_dir):
