@@ -33,16 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
-        seed = len(merges)
-        own, neighbour = [
-            F.struct((F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0)).alias("rank"), F.col(end).alias("node"))
-            for end in ("a", "b")
-        ]
-        nodes = _both_ways(edges).groupBy(F.col("a").alias("node"))
-        merges.append(materialize(nodes.agg(F.min(F.least(own, neighbour))["node"].alias("component"))))
-        ends = ["a_component", "b_component"]
-        contracted = _at_both_ends(edges, merges[-1]).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        edges = materialize(contracted.where("a != b").distinct())
+        merges.append(_least_neighbours(edges, pass_no=len(merges)))
+        edges = _contracted(edges, merges[-1])
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -51,6 +43,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _least_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each ``node`` with the node that it merges into, as its ``component``."""
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(pass_no), end) if pass_no % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    least = F.min(F.least(ranked("a"), ranked("b")))["node"]
+    return materialize(_both_ways(edges).groupBy(F.col("a").alias("node")).agg(least.alias("component")))
+
+
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges that remain between different merged nodes."""
+    ends = ["a_component", "b_component"]
+    moved = _at_both_ends(edges, merges).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return materialize(moved.where("a != b").distinct())
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_shard: int = 200_000) -> DataFrame:
     """Each ``node`` with its ``degree`` and its PageRank ``score`` over stored edges with a ``weight``.
 
@@ -79,7 +89,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, edges_pe
         next_score = ((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
         for done in range(1, iterations + 1):
             sent = scores.select(F.col("node").alias("a"), every_shard, "score")
-            scores = links.join(sent, ["a", "shard"]).groupBy("node", "degree").agg(next_score)
+            # Hashing the scores leaves the edges where they are, neither sorted nor broadcast.
+            scores = links.join(sent.hint("shuffle_hash"), ["a", "shard"]).groupBy("node", "degree").agg(next_score)
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
         return scores

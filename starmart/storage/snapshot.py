@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.lookup import Lookup
+from starmart.operators.ordering import sort_into_ranges
 from starmart.session import concurrently
 from starmart.storage import files
 from starmart.storage.scratch import is_tiny, read_stored, scratch_path
@@ -117,6 +118,10 @@ class Snapshot:
         folder = self._write(table, self._conformed(table, rows).unionByName(survivors))
         self._tables[table]["paths"] = [*sorted(stored_files - touched), folder]
 
+    def compact(self, table: str, order: Sequence[str]) -> None:
+        """Rewrite a table that many appends have left in small files, clustered so that ranges can be skipped."""
+        self.replace(table, sort_into_ranges(self.read(table), order))
+
     def publish(self) -> None:
         """Show all changes made so far to new readers, at once."""
         manifest = json.dumps({"tables": self._tables, "notes": self.notes}, default=str)

@@ -56,6 +56,15 @@ def test_merge_rewrites_only_the_files_that_hold_a_retired_key(spread_spark, tmp
     assert untouched in tables.read("t").inputFiles()
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, tmp_path):
+    tables = Snapshot(spark, str(tmp_path))
+    for key in (3, 1, 2):
+        tables.append("t", pairs(spark, (key, "x")))
+    tables.compact("t", ["key"])
+    assert len(tables.read("t").inputFiles()) == 1
+    assert [row.key for row in tables.read("t").collect()] == [1, 2, 3]
+
+
 def test_a_table_name_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot name a folder"):
         Snapshot(spark, str(tmp_path)).replace("../outside", pairs(spark))
