@@ -14,7 +14,7 @@ from starmart.operators.metrics import Metered
 from starmart.operators.ordering import number_rows
 from starmart.operators.ranking import top_per_group
 from starmart.plans.enrichment import has_product, is_purchase, registered
-from starmart.session import concurrently, shuffle_partitions, side_by_side
+from starmart.session import concurrently, side_by_side, tasks_for
 from starmart.storage.scratch import materialize
 
 # A rule holds if the other product is in this share of the baskets, and this many times its usual share.
@@ -23,6 +23,7 @@ MIN_LIFT = 3
 
 _PURCHASE = ["customer_id", "stock_code"]
 _RANKS_PER_BLOCK = 10_000
+_VOTERS_PER_TASK = 20_000
 
 
 def recommend(lines: DataFrame, size: int = 10, held_out_days: int = 90) -> Outcome:
@@ -50,7 +51,7 @@ def recommend(lines: DataFrame, size: int = 10, held_out_days: int = 90) -> Outc
 def _scores(bought: DataFrame, rules: DataFrame, popular: DataFrame) -> DataFrame:
     """Each purchase votes for its rules' suggestions. Popularity adds less than the weakest rule."""
     # Ranges keep a customer's votes together for adding up, yet split a customer that is too large.
-    voters = bought.repartitionByRange(shuffle_partitions(bought.sparkSession), *_PURCHASE)
+    voters = bought.repartitionByRange(tasks_for(bought.sparkSession, bought.count(), _VOTERS_PER_TASK), *_PURCHASE)
     votes = Lookup(rules, ["stock_code"]).join(voters, "inner", keys_like=bought)
     votes = votes.selectExpr("customer_id", "suggestion AS stock_code", "times * confidence AS score")
     fillers = popular.select(*_PURCHASE, (MIN_CONFIDENCE / (F.col("popularity") + 1)).alias("score"))

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import Lookup, lookup
+from starmart.operators.metrics import Metered
+from starmart.session import tasks_for
 from starmart.storage.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -61,7 +63,7 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return materialize(moved.where("a != b").distinct())
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_shard: int = 200_000) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_shard: int = 50_000) -> DataFrame:
     """Each ``node`` with its ``degree`` and its PageRank ``score`` over stored edges with a ``weight``.
 
     The edges are partitioned once and only the scores move between iterations. A hub's edges are
@@ -69,8 +71,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, edges_pe
     """
     arcs = _both_ways(edges)
     nodes = arcs.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    nodes = materialize(nodes)
-    even_share = 1 / max(nodes.count(), 1)
+    nodes, size = Metered(nodes, {"nodes": F.count("*"), "arcs": F.sum("degree")}).materialize()
+    even_share = 1 / max(size["nodes"], 1)
+    partitions = tasks_for(edges.sparkSession, size["arcs"] or 0, edges_per_shard)
 
     def shards(degree: str) -> Column:
         return F.ceil(F.col(degree) / edges_per_shard)
@@ -82,13 +85,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, edges_pe
         F.col("b_degree").alias("degree"),
         (F.col("weight") / F.col("a_strength")).alias("share"),
     )
-    links = links.repartition("a", "shard").persist()
+    links = links.repartition(partitions, "a", "shard").persist()
     try:
         scores = nodes.select("node", "degree", F.lit(even_share).alias("score"))
         every_shard = F.explode(F.sequence(F.lit(0), shards("degree") - 1)).alias("shard")
         next_score = ((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
         for done in range(1, iterations + 1):
-            sent = scores.select(F.col("node").alias("a"), every_shard, "score")
+            sent = scores.select(F.col("node").alias("a"), every_shard, "score").repartition(partitions, "a", "shard")
             # Hashing the scores leaves the edges where they are, neither sorted nor broadcast.
             scores = links.join(sent.hint("shuffle_hash"), ["a", "shard"]).groupBy("node", "degree").agg(next_score)
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:

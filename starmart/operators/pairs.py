@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.lookup import Lookup, lookup
 from starmart.operators.ranking import top_per_group
-from starmart.session import shuffle_partitions
+from starmart.session import tasks_for
 from starmart.storage.scratch import materialize
 
 _MAX_SET_ASIDE = 32
+_ITEMS_PER_TASK = 20_000
 
 
 def frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -36,6 +37,8 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, chun
         min_baskets: How many baskets make a pair frequent.
         chunk_size: The most items of one basket that are ever gathered.
     """
+    # Spark would size the tasks by their input, which is about to multiply.
+    tasks = tasks_for(contents.sparkSession, contents.count(), _ITEMS_PER_TASK)
     contents = lookup(contents, items.select("item"), ["item"], "left_semi")
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     large_baskets = Lookup(materialize(sizes.where(F.col("size") > chunk_size)), ["basket"])
@@ -48,8 +51,8 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, chun
         "struct(coalesce(array_size(aside), 0) AS slack, item) AS entry",
         "array_contains(aside, basket) IS TRUE AS is_aside",
     )
-    in_small = _meetings_in_small_baskets(entries.where("size IS NULL"))
-    in_large = _meetings_in_large_baskets(entries.where("size IS NOT NULL"), chunk_size)
+    in_small = _meetings_in_small_baskets(entries.where("size IS NULL"), tasks)
+    in_large = _meetings_in_large_baskets(entries.where("size IS NOT NULL"), tasks, chunk_size)
     counts = in_small.unionByName(in_large).groupBy("item", "partner", "slack").agg(F.count("*").alias("baskets"))
     candidates = materialize(counts.where(F.col("baskets") + F.col("slack") >= min_baskets))
     return _with_skipped_baskets(candidates, set_aside).where(F.col("baskets") >= min_baskets)
@@ -61,22 +64,19 @@ def _set_aside(large_contents: DataFrame, allowance: int) -> Lookup:
     return Lookup(materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("aside"))), ["item"])
 
 
-def _spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Shuffle to a fixed number of tasks. Spark would size them by their input, which is about to multiply."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
-
-
-def _meetings_in_small_baskets(entries: DataFrame) -> DataFrame:
+def _meetings_in_small_baskets(entries: DataFrame, tasks: int) -> DataFrame:
     """Each entry meets the greater ones of its basket, so a meeting carries the lower slack."""
-    baskets = _spread(entries, "basket").groupBy("basket").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     return (
-        baskets.withColumn("items", F.col("entries.item"))
+        entries.repartition(tasks, "basket")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .withColumn("items", F.col("entries.item"))
         .selectExpr("items", "posexplode(entries) AS (index, entry)")
         .selectExpr("entry.item", "explode(slice(items, index + 2, size(items))) AS partner", "entry.slack")
     )
 
 
-def _meetings_in_large_baskets(entries: DataFrame, chunk_size: int) -> DataFrame:
+def _meetings_in_large_baskets(entries: DataFrame, tasks: int, chunk_size: int) -> DataFrame:
     """The items that did not set a basket aside visit each of its chunks."""
     chunk, chunk_count = ["basket", "chunk"], F.ceil(F.col("size") / chunk_size)
     every_chunk = F.explode(F.sequence(F.lit(0), chunk_count - 1)).alias("chunk")
@@ -84,8 +84,8 @@ def _meetings_in_large_baskets(entries: DataFrame, chunk_size: int) -> DataFrame
     visitors = entries.where("NOT is_aside").select("basket", every_chunk, F.col("entry").alias("visitor"))
     hosts = entries.select("basket", own_chunk, F.col("entry").alias("host"), "is_aside")
     return (
-        _spread(visitors, *chunk)
-        .join(_spread(hosts, *chunk), chunk)
+        visitors.repartition(tasks, *chunk)
+        .join(hosts.repartition(tasks, *chunk), chunk)
         # A host that is a visitor too would meet each other visitor twice.
         .where("is_aside OR visitor < host")
         .selectExpr("least(visitor, host) AS lesser", "greatest(visitor, host) AS greater")
