@@ -1,4 +1,8 @@
-"""Jobs that restore the archived files of a data folder to a landing area and extract them."""
+"""Jobs that restore the archived files of a data folder to a landing area and extract them.
+
+Each writes the decoded rows to ``<output>/landing`` and what it could not read to
+``<output>/refused``, in scratch space if ``output`` is not given. The first refusals are also logged.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -8,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.logs import warn_about
 from starmart.sources import tables
 from starmart.sources.archive import unpack
-from starmart.sources.landing import WORKBOOKS_ELSE_CSV, Extract, extract
-from starmart.storage.scratch import scratch_path
+from starmart.sources.landing import WORKBOOKS_ELSE_CSV, extract
+from starmart.storage.scratch import scratch_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -23,24 +27,26 @@ def restore_landing_area(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
-def _extract(spark: SparkSession, data_dir: str, formats: Sequence[str]) -> Extract:
-    extracted = extract(spark, restore_landing_area(spark, data_dir), formats)
-    warn_about(log, "Refused files", extracted.refused_files())
-    return extracted
+def _ingest(spark: SparkSession, data_dir: str, formats: Sequence[str], output: str | None) -> DataFrame:
+    output = output or scratch_path(spark, "ingest")
+    extracted = extract(spark, restore_landing_area(spark, data_dir), formats, f"{output}/landing")
+    refused = extracted.refused_files()
+    if formats == WORKBOOKS_ELSE_CSV:
+        refused = refused.unionByName(extracted.folders_without_source(), allowMissingColumns=True)
+    warn_about(log, "Not read", write_table(refused, f"{output}/refused"))
+    return extracted.rows
 
 
-def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all CSV files as text. Logs files that are empty or lack columns."""
-    return _extract(spark, data_dir, ["csv"]).rows.select(*_ROW_COLUMNS)
+def ingest_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The records of all CSV files as text. Reports files that are empty or lack columns."""
+    return _ingest(spark, data_dir, ["csv"], output).select(*_ROW_COLUMNS)
 
 
-def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each workbook's first sheet as text. Logs workbooks that are unreadable or lack columns."""
-    return _extract(spark, data_dir, ["xlsx"]).rows.select(*_ROW_COLUMNS)
+def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The rows of each workbook's first sheet as text. Reports workbooks that are unreadable or lack columns."""
+    return _ingest(spark, data_dir, ["xlsx"], output).select(*_ROW_COLUMNS)
 
 
-def ingest_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table: each folder's workbooks, or else its CSV files. Logs folders with neither."""
-    extracted = _extract(spark, data_dir, WORKBOOKS_ELSE_CSV)
-    warn_about(log, "Folders without a source", extracted.folders_without_source())
-    return extracted.rows.select("folder", "source_format", *_ROW_COLUMNS)
+def ingest_with_fallback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The landing table: each folder's workbooks, or else its CSV files. Reports folders with neither."""
+    return _ingest(spark, data_dir, WORKBOOKS_ELSE_CSV, output).select("folder", "source_format", *_ROW_COLUMNS)

@@ -52,7 +52,8 @@ def extract(
     """Read each folder from the first of ``formats`` that it has a file of, never from two.
 
     Only absence causes the fallback: a folder whose workbook is damaged does not use its CSV files.
-    ``root`` may also be a single file. Every file is decoded once, into a table at ``table_path``.
+    ``root`` may also be a single file. Every file is decoded once, into a table at ``table_path``,
+    in which row 0 of a file holds its verdict.
     """
     scan = listing.scan_files(spark, root)
     inventory = _choose_sources(listing.listed_files(scan, root), formats)

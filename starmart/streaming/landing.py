@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from starmart.logs import warn_about
 from starmart.plans.staging import stage
+from starmart.session import small_table
 from starmart.sources.csv_files import decode_csv_files, is_large_file
 from starmart.sources.exports import EMPTY, land
 from starmart.sources.landing import FILE_ORDER
 from starmart.sources.listing import empty_files, readable_files
-from starmart.sources.tables import TEXT_COLUMNS
+from starmart.sources.tables import TEXT_COLUMNS, TEXT_SCHEMA
 from starmart.storage.files import literal_path
-from starmart.storage.snapshot import Snapshot
+from starmart.storage.snapshot import Snapshot, initialised
 from starmart.streaming.runtime import StreamJob, maintain
 
 log = logging.getLogger(__name__)
 
 STAGING_TABLE = "staged_lines"
 REFUSED_TABLE = "refused_files"
+_LANDED_SCHEMA = f"file_id bigint, folder string, file_name string, row_no bigint, {TEXT_SCHEMA}"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A file counts however old its modification time is; by default Spark ignores one after a week.
 _WATCH_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFileAge": "36500d"}
@@ -27,6 +29,8 @@ _WATCH_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFi
 
 def stage_arriving_files(spark: SparkSession, root: str, path: str) -> StreamJob:
     """Append the staged lines of each new CSV file under ``root`` once, and record the refused files."""
+    # Readers find an empty table, rather than none, until the first file arrives.
+    initialised(spark, path, {STAGING_TABLE: lambda: stage(small_table(spark, [], _LANDED_SCHEMA))})
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_WATCH_OPTIONS)
     files, is_large = readable_files(reader.load(literal_path(root)), root), is_large_file(spark)
     arrivals = files.where(~is_large).unionByName(files.where(is_large).drop("content"), allowMissingColumns=True)

@@ -3,11 +3,14 @@
 import csv
 import io
 import random
+import re
 from collections import Counter
+from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.plans.staging import stage
 from starmart.quality import gate
 from starmart.quality.jobs import landing_gate
 from starmart.session import small_table
@@ -95,6 +98,18 @@ def test_a_cell_becomes_text(cell, text):
     assert list(FirstSheet(workbook(f"<row>{cell}</row>", shared=shared)).rows())[1] == (2, {1: text})
 
 
+def test_archived_workbooks_give_the_cells_of_their_first_sheet(spark, medium_dir):
+    """Without a second decoder, the sheets' own XML has to vouch for row counts, and staging for the values."""
+    rows = jobs.ingest_workbooks(spark, medium_dir)
+    files = pq.read_table(f"{medium_dir}/landing_files.parquet").to_pylist()
+    contents = {file["file_id"]: file["file_bytes"] for file in files}
+    for file_id, count in tuples(rows.groupBy("file_id").count()):
+        archive = ZipFile(io.BytesIO(contents[file_id]))
+        sheets = [archive.read(name) for name in archive.namelist() if "worksheets/" in name]
+        assert count + 1 in [len(re.findall(rb"<row[^>]*><c", sheet)) for sheet in sheets]
+    assert stage(rows).dropna(subset=["invoice_no", "cantidad", "precio_unitario"]).count() > 0.97 * rows.count()
+
+
 def test_dates_can_count_from_1904():
     content = workbook('<row><c s="1"><v>1.5</v></c></row>', from_1904=True)
     assert list(FirstSheet(content).rows())[1] == (2, {1: "1904-01-02 12:00:00"})
