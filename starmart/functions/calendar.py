@@ -14,8 +14,6 @@ WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 # The four six-hour bands of the day, from midnight on.
 TIME_BANDS = ("Madrugada", "Mañana", "Tarde", "Noche")
 
-SECONDS_PER_DAY = 24 * 60 * 60
-
 
 def _nth_word(words: str, index: Column) -> Column:
     return F.get(F.split(F.lit(words), " "), index)
