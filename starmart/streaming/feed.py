@@ -13,7 +13,7 @@ from starmart.plans.audit import audit_figures
 from starmart.plans.dimensions import CUSTOMER, PRODUCT
 from starmart.plans.enrichment import enrich, has_product
 from starmart.plans.staging import convert, is_dated, keep_dated, stage
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, scratch_scope
 from starmart.storage.snapshot import Snapshot
 from starmart.streaming.runtime import StreamJob, maintain
 
@@ -65,15 +65,26 @@ def upsert_customers(feed: DataFrame, path: str) -> StreamJob:
     return maintain(arriving, path, upsert, prepare=lambda batch: CUSTOMER.members(batch, position, keep=position))
 
 
+class _MemberKeys:
+    """The keys of a stored product and customer dimension, measured once for any number of lookups."""
+
+    def __init__(self, products: DataFrame, customers: DataFrame):
+        self._products = Lookup(products.select("stock_code", PRODUCT.key), ["stock_code"])
+        self._customers = Lookup(customers.select("customer_id", CUSTOMER.key), ["customer_id"])
+
+    def attach(self, lines: DataFrame) -> DataFrame:
+        """The lines with both keys, stored. A line is ``parked`` if it names an unknown member."""
+        parked = F.col(CUSTOMER.key).isNull() | (has_product() & F.col(PRODUCT.key).isNull())
+        keyed = self._customers.join(self._products.join(lines), keys_like=lines)
+        return materialize(keyed.select(*lines.columns, PRODUCT.key, CUSTOMER.key, parked.alias("parked")))
+
+
 def resolve_keys(feed: DataFrame, products: DataFrame, customers: DataFrame, path: str) -> StreamJob:
     """Give lines the keys of two stored dimensions, and park those whose members are not known yet."""
-    product_keys = Lookup(products.select("stock_code", PRODUCT.key), ["stock_code"])
-    customer_keys = Lookup(customers.select("customer_id", CUSTOMER.key), ["customer_id"])
-    parked = F.col(CUSTOMER.key).isNull() | (has_product() & F.col(PRODUCT.key).isNull())
+    keys = _MemberKeys(products, customers)
 
     def append(snapshot: Snapshot, lines: DataFrame) -> None:
-        keyed = customer_keys.join(product_keys.join(lines), keys_like=lines)
-        keyed = materialize(keyed.select(*lines.columns, PRODUCT.key, CUSTOMER.key, parked.alias("parked")))
+        keyed = keys.attach(lines)
         snapshot.append(RESOLVED_TABLE, keyed.where("NOT parked"))
         snapshot.append(PARKED_TABLE, keyed.where("parked"))
 
@@ -81,6 +92,20 @@ def resolve_keys(feed: DataFrame, products: DataFrame, customers: DataFrame, pat
     return maintain(arriving.select("feed_pos", "invoice_no", "stock_code", "customer_id", "valor_bruto"), path, append)
 
 
+def release_parked(snapshot: Snapshot, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Move the parked lines whose members have arrived since to the resolved ones, and return them.
+
+    Call this between two runs of ``resolve_keys``, once the dimensions have caught up.
+    """
+    with scratch_scope(snapshot.spark):
+        waiting = snapshot.read(PARKED_TABLE).drop(PRODUCT.key, CUSTOMER.key, "parked")
+        keyed = _MemberKeys(products, customers).attach(waiting)
+        released = snapshot.append(RESOLVED_TABLE, keyed.where("NOT parked"))
+        snapshot.replace(PARKED_TABLE, keyed.where("parked"))
+    snapshot.publish()
+    return released
+
+
 def total_invoices(feed: DataFrame, path: str) -> StreamJob:
     """Keep the totals of every delivered version of an invoice, and a table of each invoice's latest."""
     versions = convert(_without_retries(feed)).groupBy("invoice_no", "batch_no")

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.plans.dimensions import CUSTOMER
+from starmart.plans.dimensions import CUSTOMER, PRODUCT
 from starmart.plans.enrichment import enrich
 from starmart.plans.staging import stage
 from starmart.sources.jobs import ingest_csv_files
@@ -84,6 +84,19 @@ def test_a_straggler_does_not_overwrite_a_customer(spark, tmp_path):
     ]
 
 
+def test_a_parked_line_is_released_once_its_product_is_known(spark, tmp_path):
+    known = enriched_table(spark, [line(stockcode="A1"), line(stockcode="B2")])
+    products, customers = PRODUCT.build(known), CUSTOMER.build(known)
+    at_first = products.where("stock_code = 'A1'")
+    stream = Stream(spark, tmp_path, lambda rows, path: feed.resolve_keys(rows, at_first, customers, path))
+    stream.deliver(feed_table(spark, [delivered(at, 1, stockcode=code) for at, code in enumerate(["A1", "B2", "C3"])]))
+
+    assert tuples(feed.release_parked(Snapshot(spark, stream.path), products, customers), "feed_pos") == [(1,)]
+    assert feed.release_parked(Snapshot(spark, stream.path), products, customers).isEmpty()
+    assert stream.table(feed.RESOLVED_TABLE, "stock_code", "producto_key") == [("A1", 1), ("B2", 2)]
+    assert stream.table(feed.PARKED_TABLE, "stock_code") == [("C3",)]
+
+
 def test_a_late_line_joins_two_sessions(spark, tmp_path):
     stream = Stream(spark, tmp_path, on_enriched(sessions.track_sessions))
     stream.deliver(raw_table(spark, [line(invoicedate=f"1/5/2024 {at}") for at in ("8:00", "9:35", "10:00", "11:00")]))
