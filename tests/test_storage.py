@@ -84,6 +84,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
 
 
+def test_a_local_session_without_a_shared_folder_is_given_one_once(spark):
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+    assert files.exists(spark, chosen[1])
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "table")
     write_table(pairs(spark, (1, "a")), path)
