@@ -17,7 +17,8 @@ from starmart.learning.recommendations import recommend
 from starmart.learning.segments import segment_customers
 from starmart.plans.enrichment import read_lines
 from starmart.sources import tables
-from starmart.storage.scratch import scratch_path, write_table
+from starmart.storage.scratch import scratch_path
+from starmart.storage.snapshot import save_result
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, output: str | No
     """Write ten products per customer that it is likely to buy for the first time."""
     folder = output or scratch_path(spark, "model")
     recommendations = _kept("Recommendations", recommend(read_lines(spark, data_dir)), folder)
-    return write_table(recommendations, f"{folder}/recommendations")
+    return save_result(recommendations, f"{folder}/recommendations")
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from starmart.plans.dimensions import CUSTOMER, DATE, PRODUCT, SOURCE_ORDER, TIM
 from starmart.plans.enrichment import enrich, read_lines, read_raw
 from starmart.plans.staging import stage
 from starmart.sources import tables
-from starmart.storage.scratch import write_table
+from starmart.storage.snapshot import save_result
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,6 @@ def fact_sales(spark: SparkSession, data_dir: str, output: str | None = None) ->
     lines = enrich(stage(sort_into_ranges(tables.invoice_lines(spark, data_dir), SOURCE_ORDER)))
     lines = number_sorted(lines.select("invoice_no", *facts.NATURAL_KEYS, *facts.MEASURES), facts.FACT_KEY)
     table = Metered(facts.build_facts(lines, facts.key_tables(lines)), facts.null_key_counts())
-    stored = write_table(table.rows, output)
+    stored = save_result(table.rows, output)
     log.info("Null foreign keys: %s", table.figures())
     return stored

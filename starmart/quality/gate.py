@@ -7,7 +7,7 @@ from starmart.functions.parsing import is_fractional
 from starmart.operators.lookup import lookup
 from starmart.plans.staging import convert, is_dated, stage
 from starmart.sources.landing import Extract
-from starmart.storage.scratch import write_table
+from starmart.storage.snapshot import save_result
 
 OK = "ok"
 # What can stop a folder. Its status is the first of these that applies.
@@ -32,7 +32,7 @@ def blockers(extracted: Extract, day_first: bool = False, table_path: str | None
     files = extracted.refused_files().withColumn("reason", F.lit(BAD_FILE))
     folders = extracted.folders_without_source().withColumn("reason", F.lit(NO_SOURCE))
     found = rows.unionByName(files, allowMissingColumns=True).unionByName(folders, allowMissingColumns=True)
-    return write_table(found.withColumnRenamed("problem", "detail"), table_path)
+    return save_result(found.withColumnRenamed("problem", "detail"), table_path)
 
 
 def folder_verdicts(extracted: Extract, blocking: DataFrame) -> DataFrame:

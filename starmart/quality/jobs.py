@@ -14,7 +14,7 @@ from starmart.session import concurrently
 from starmart.sources import tables
 from starmart.sources.jobs import restore_landing_area
 from starmart.sources.landing import extract
-from starmart.storage.scratch import write_table
+from starmart.storage.snapshot import save_result
 from starmart.warehouse.jobs import load_warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raw value that staging cannot convert. Writes the affected rows to a quarantine table."""
-    return raw_values.rejected_values(write_table(raw_values.quarantine(read_raw(spark, data_dir)), output))
+    return raw_values.rejected_values(save_result(raw_values.quarantine(read_raw(spark, data_dir)), output))
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

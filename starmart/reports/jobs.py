@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.enrichment import read_lines
 from starmart.plans.star import read_star
 from starmart.reports import bridges, customers, estimates, invoices, periods, products, revenue
-from starmart.storage.scratch import write_table
+from starmart.storage.snapshot import save_result
 
 
 def cancellation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the invoice-level fact table, for basket size and ticket value."""
-    return write_table(invoices.totals(read_lines(spark, data_dir)), output)
+    return save_result(invoices.totals(read_lines(spark, data_dir)), output)
 
 
 def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +110,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_month_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the monthly snapshot of every registered customer's activity and lifetime value."""
-    return write_table(customers.month_snapshot(read_lines(spark, data_dir)), output)
+    return save_result(customers.month_snapshot(read_lines(spark, data_dir)), output)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write daily sketches, and estimate from them the customers and invoices of every period."""
-    return estimates.distinct_by_period(write_table(estimates.daily_sketches(read_lines(spark, data_dir)), output))
+    return estimates.distinct_by_period(save_result(estimates.daily_sketches(read_lines(spark, data_dir)), output))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from starmart.logs import warn_about
 from starmart.sources import tables
 from starmart.sources.archive import unpack
 from starmart.sources.landing import WORKBOOKS_ELSE_CSV, extract
-from starmart.storage.scratch import scratch_path, write_table
+from starmart.storage.scratch import scratch_path
+from starmart.storage.snapshot import save_result
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ def _ingest(spark: SparkSession, data_dir: str, formats: Sequence[str], output:
     refused = extracted.refused_files()
     if formats == WORKBOOKS_ELSE_CSV:
         refused = refused.unionByName(extracted.folders_without_source(), allowMissingColumns=True)
-    warn_about(log, "Not read", write_table(refused, f"{output}/refused"))
+    warn_about(log, "Not read", save_result(refused, f"{output}/refused"))
     return extracted.rows
 
 

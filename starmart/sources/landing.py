@@ -12,7 +12,8 @@ from starmart.sources.csv_files import decode_csv_files
 from starmart.sources.exports import EMPTY, land
 from starmart.sources.tables import TEXT_COLUMNS
 from starmart.sources.workbooks import decode_workbooks
-from starmart.storage.scratch import materialize, write_table
+from starmart.storage.scratch import materialize
+from starmart.storage.snapshot import save_result
 
 DECODERS = {"xlsx": decode_workbooks, "csv": decode_csv_files}
 WORKBOOKS_ELSE_CSV = ("xlsx", "csv")
@@ -65,7 +66,7 @@ def extract(
             superseded = inventory.where((F.col("format") == name) & F.col("source_format").isNull())
             sources = sources.join(superseded, "location", "left_anti")
         decoded.append(DECODERS[name](sources))
-    landed = write_table(land(reduce(DataFrame.unionByName, decoded)), table_path)
+    landed = save_result(land(reduce(DataFrame.unionByName, decoded)), table_path)
 
     # Spark lists an empty file but never reads it, so such a source has no verdict.
     verdicts = landed.where("row_no = 0").select("location", "row_no", "problem")

@@ -5,12 +5,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.session import byte_setting
-from starmart.storage.files import TemporaryFolder, literal_path, scanned_bytes
+from starmart.storage.files import TemporaryFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,16 +21,15 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder",
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A local session without one is given a temporary folder. A cluster has to name one, as its
-    executors do not share a disk.
+    A local session without one uses the machine's temporary folder. A cluster has to name one, as
+    its executors do not share a disk.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).path)
-    return spark.sparkContext.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -57,26 +56,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def read_stored(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    """Read Parquet files of a known schema.
-
-    A table below Spark's minimum partition size is read as one partition, as adaptive execution
-    would read a shuffle of that size. The steps that follow then need no shuffles of their own.
-    """
-    table = spark.read.schema(schema).parquet(*map(literal_path, paths))
-    return table.coalesce(1) if is_tiny(table) else table
-
-
-def is_tiny(scan: DataFrame) -> bool:
-    """Whether a table's files together are below Spark's minimum partition size, 1 MB by default."""
-    limit = byte_setting(scan.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
-    return scanned_bytes(scan) < limit
-
-
-def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write a new Parquet table, in scratch space if no path is given, and return it as stored."""
-    path = path or scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return read_stored(rows.sparkSession, rows.schema, [path])
+    """Read Parquet files of a known schema."""
+    return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -85,4 +66,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table serves better than ``checkpoint()`` here: later steps read only the columns
     they need, and the planner knows the table's true size.
     """
-    return write_table(rows)
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return read_stored(rows.sparkSession, rows.schema, [path])

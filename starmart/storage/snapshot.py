@@ -23,8 +23,9 @@ from starmart.operators.lookup import Lookup
 from starmart.operators.ordering import sort_into_ranges
 from starmart.session import concurrently
 from starmart.storage import files
-from starmart.storage.scratch import is_tiny, read_stored, scratch_path
+from starmart.storage.scratch import materialize, read_stored, scratch_path
 
+RESULT_TABLE = "result"
 _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
@@ -113,7 +114,7 @@ class Snapshot:
         stored = self.read(table)
         stored_files = set(map(_relative, files.scanned_files(stored)))
         retired = Lookup((rows if retire is None else retire).select(*on), on)
-        touched = stored_files if is_tiny(stored) else _files_holding(stored, retired)
+        touched = _files_holding(stored, retired)
         survivors = retired.join(self._scan(table, sorted(touched)), "left_anti")
         folder = self._write(table, self._conformed(table, rows).unionByName(survivors))
         self._tables[table]["paths"] = [*sorted(stored_files - touched), folder]
@@ -169,3 +170,21 @@ def initialised(spark: SparkSession, path: str | None, tables: Mapping[str, Call
         concurrently(spark, lambda name: snapshot.replace(name, tables[name]()), missing)
         snapshot.publish()
     return snapshot
+
+
+def save_result(rows: DataFrame, path: str | None) -> DataFrame:
+    """Publish rows as the result at a path, in place of any earlier one, and return them as stored.
+
+    Without a path they go to scratch space.
+    """
+    if path is None:
+        return materialize(rows)
+    snapshot = Snapshot(rows.sparkSession, path)
+    stored = snapshot.replace(RESULT_TABLE, rows)
+    snapshot.publish()
+    return stored
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``save_result`` last published at a path."""
+    return Snapshot(spark, path).read(RESULT_TABLE)

@@ -6,8 +6,8 @@ import pytest
 
 from starmart.session import small_table
 from starmart.storage import files
-from starmart.storage.scratch import materialize, scratch_scope, shared_folder, write_table
-from starmart.storage.snapshot import Snapshot
+from starmart.storage.scratch import materialize, scratch_scope, shared_folder
+from starmart.storage.snapshot import Snapshot, read_result, save_result
 from tests.rows import tuples
 
 
@@ -84,16 +84,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
 
 
-def test_a_local_session_without_a_shared_folder_is_given_one_once(spark):
-    chosen = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    session = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
-    assert shared_folder(session) == shared_folder(session) == chosen[1]
-    assert files.exists(spark, chosen[1])
+def test_a_local_session_without_a_shared_folder_keeps_its_settings(spark):
+    assert files.exists(spark, shared_folder(spark))
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
-def test_an_existing_table_is_never_overwritten(spark, tmp_path):
+def test_a_second_result_takes_the_place_of_the_first_without_overwriting_it(spark, tmp_path):
     path = str(tmp_path / "table")
-    write_table(pairs(spark, (1, "a")), path)
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        write_table(pairs(spark, (2, "b")), path)
+    first = save_result(pairs(spark, (1, "a")), path)
+    assert tuples(save_result(pairs(spark, (2, "b")), path)) == tuples(read_result(spark, path)) == [(2, "b")]
+    assert tuples(first) == [(1, "a")]
