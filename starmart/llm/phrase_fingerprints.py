@@ -5,16 +5,21 @@ likeness of two texts is the Jaccard similarity of their phrase sets, which the
 hashes of each suffice to estimate.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
+from starmart.llm.hashing import SliceHasher
 from starmart.llm.id_ranges import of_next
-from starmart.llm.runtime import as_text, text_function
+from starmart.llm.runtime import as_text, lists_by_row, offsets_of, run_starts, text_function
+from starmart.llm.texts import byte_symbols
 
 SIGNATURE_SIZE = 128
+_HASH_BITS = 31
 
 
 def phrases(text: str) -> set[str]:
@@ -28,23 +33,24 @@ def phrases(text: str) -> set[str]:
     return dictionary
 
 
-def _smallest_hashes(text: str, size: int) -> np.ndarray:
-    hashes = np.sort(np.fromiter(map(xxh32_intdigest, phrases(text)), np.uint32).view(np.int32))
-    return hashes[np.diff(hashes, prepend=hashes[:1] - 1) != 0][:size]
+def _signatures(texts: pa.Array, size: int) -> pa.ListArray:
+    dictionaries = pa.array([list(phrases(text)) for text in texts.to_pylist()], pa.list_(pa.string()))
+    content, offsets = byte_symbols(dictionaries.flatten())
+    hashes = (SliceHasher(content)(offsets[:-1], offsets[1:]) >> (64 - _HASH_BITS)).astype(np.int64)
+    keys = np.sort(pc.list_parent_indices(dictionaries).to_numpy() << _HASH_BITS | hashes)
+    rows, hashes = np.divmod(keys[run_starts(keys)], 1 << _HASH_BITS)
+    is_small = np.arange(len(rows)) - offsets_of(np.bincount(rows))[rows] < size
+    return lists_by_row(rows[is_small], len(texts), hashes[is_small].astype(np.int32))
 
 
 def signature(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
-    """The ``size`` smallest 32-bit hashes of the whole text's phrases, ascending; none if it is null or empty."""
-
-    def signatures(texts: pa.Array) -> pa.Array:
-        return pa.array([_smallest_hashes(text, size) for text in texts.to_pylist()], pa.list_(pa.int32()))
-
-    return text_function(signatures, "array<int>")(as_text(text))
+    """The ``size`` smallest hashes of the whole text's phrases, ascending; none if it is null or empty."""
+    return text_function(partial(_signatures, size=size), "array<int>")(as_text(text))
 
 
 def as_hex(hashes: Column | str) -> Column:
     """A signature as text, with eight hexadecimal digits per hash."""
-    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))
+    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value), 8, "0"))
     return F.lower(F.array_join(digits, ""))
 
 

@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.hashing import BASE
-from starmart.llm.runtime import as_text, lists_by_row, structs, text_function
+from starmart.llm.runtime import as_text, lists_by_row, run_starts, structs, text_function
 from starmart.llm.texts import Symbols, Tokens, code_points, every_character, words_of
 from starmart.llm.training import Adam, draw_sample, sigmoid
 from starmart.storage.scratch import materialize
@@ -50,7 +49,7 @@ def _kind_by_code_point() -> np.ndarray:
 def _repeated_share(tokens: Symbols) -> np.ndarray:
     """The share of each row's tokens that it had before."""
     rows, sizes = tokens.rows(), np.diff(tokens.offsets)
-    _, firsts = np.unique(tokens.values + rows.astype(np.uint64) * BASE, return_index=True)
+    firsts = run_starts(np.sort(rows.astype(np.uint64) << 40 | tokens.values >> 24))
     return (sizes - np.bincount(rows[firsts], minlength=len(sizes))) / np.maximum(sizes, 1)
 
 
