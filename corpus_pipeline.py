@@ -18,6 +18,8 @@ from starmart.llm.token_ids import id_array, tokenizer_file
 from starmart.storage.snapshot import save_result
 
 MIN_LANGUAGE_SCORE = 0.5
+# Fifty words of three letters: short enough to catch any passage of over fifty words of prose.
+MIN_PASSAGE_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +39,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all but the first copy of each passage of 400 bytes or more, and bring ``n_chars`` up to date.
+    """Cut out all but the first copy of each passage of 200 bytes or more, and bring ``n_chars`` up to date.
 
     A document of which nothing is left goes.
     """
     prepare_session(spark)
-    shortened = remove_repeats(docs)
+    shortened = remove_repeats(docs, MIN_PASSAGE_BYTES)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
