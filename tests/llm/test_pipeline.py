@@ -63,7 +63,7 @@ def test_the_near_copy_stage_keeps_one_of_each_group(stages):
 def test_the_passage_stage_cuts_later_copies_only(stages):
     rows = sorted(stages[2], key=lambda row: (row["doc_id"] is not None, row["doc_id"] or 0))
     expected = Counter()
-    for row, spans in zip(rows, plain_spans([row["text"].encode() for row in rows], 400, keep_first=True)):
+    for row, spans in zip(rows, plain_spans([row["text"].encode() for row in rows], 200, keep_first=True)):
         kept = bytearray(row["text"].encode())
         for start, end in reversed(spans):
             kept[start:end] = b"\xff"
