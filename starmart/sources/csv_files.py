@@ -3,16 +3,19 @@
 ``spark.read.csv`` does not fit: it applies one header to all files, and once quoted fields may
 hold line breaks it alters those and reads each file in a single task. The records are cut with
 built-in expressions instead. A small file is cut where it is read, without a shuffle. A large one
-is shared among tasks by ``csv_splits``.
+is shared among tasks by ``csv_splits``. Both ways give the same answer: they pass over a UTF-8
+byte-order mark, and refuse a file that ends inside quotes, as its later records cannot be told apart.
 """
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
 from starmart.session import byte_setting
-from starmart.sources.csv_splits import FIELD, read_records
-from starmart.sources.exports import EMPTY, LACKS_COLUMNS
+from starmart.sources.csv_splits import ENDS_INSIDE_QUOTES, FIELD, read_records
+from starmart.sources.exports import EMPTY, LACKS_COLUMNS, UNCLOSED_QUOTE
 from starmart.sources.tables import EXPORT_HEADER, TEXT_COLUMNS
 from starmart.storage.scratch import materialize
 
@@ -51,28 +54,37 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
 
 
-def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+def _with_layout(files: DataFrame, header: Column, is_broken: Column) -> DataFrame:
     """Add the 1-based ``positions`` of the eight columns in each file, and the file's ``problem``."""
     names = F.transform(_fields(header), lambda name: F.regexp_replace(_unquoted(name), r"(?U)\A\s+|\s+\z", ""))
     wanted = F.lit(list(EXPORT_HEADER))
     lacking = F.array_except(wanted, "names")
-    problem = F.when(F.col("names").isNull(), EMPTY).when(
-        F.size(lacking) > 0, F.concat(F.lit(LACKS_COLUMNS), F.array_join(lacking, ", "))
+    problem = (
+        F.when(is_broken, UNCLOSED_QUOTE)
+        .when(F.col("names").isNull(), EMPTY)
+        .when(F.size(lacking) > 0, F.concat(F.lit(LACKS_COLUMNS), F.array_join(lacking, ", ")))
     )
     positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int"))
     return files.withColumn("names", names).withColumns({"positions": positions, "problem": problem}).drop("names")
 
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    matches = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0)
+    first_byte = F.when(F.startswith("content", F.lit(BOM_UTF8)), len(BOM_UTF8) + 1).otherwise(1)
+    matches = F.regexp_extract_all(F.decode(F.substr("content", first_byte), ENCODING), F.lit(_RECORD), 0)
     cut = files.select("file", F.array_remove(F.array_remove(matches, ""), "\r").alias("records"))
-    records = _with_layout(cut, F.get("records", 0)).select(
+    # A quote that is never closed is the last in its file.
+    last_quoted = F.try_element_at(F.filter("records", lambda record: record.contains('"')), F.lit(-1))
+    records = _with_layout(cut, F.get("records", 0), last_quoted.rlike(ENDS_INSIDE_QUOTES)).select(
         "file", "positions", "problem", F.posexplode_outer("records").alias("row_no", "record")
     )
     return records.withColumn("row_no", F.coalesce("row_no", F.lit(0)).cast("bigint"))
 
 
 def _records_of_split_files(files: DataFrame, paths: list[str]) -> DataFrame:
-    records = read_records(files.sparkSession, paths, ENCODING)
-    layouts = _with_layout(records.where("row_no = 0"), F.col("record")).select("uri", "positions", "problem")
-    return lookup(records, materialize(layouts.join(files.select("uri", "file"), "uri")), ["uri"]).drop("uri")
+    records, broken = read_records(files.sparkSession, paths, ENCODING, _MAX_WHOLE_FILE_BYTES)
+    headers = files.select("uri", "file").join(records.where("row_no = 0"), "uri", "left")
+    headers = headers.join(broken.withColumn("is_broken", F.lit(True)), "uri", "left")
+    layouts = _with_layout(headers, F.col("record"), F.col("is_broken"))
+    layouts = materialize(layouts.select("uri", "file", "positions", "problem"))
+    rows = lookup(records.where("row_no > 0"), layouts, ["uri"])
+    return rows.unionByName(layouts.withColumn("row_no", F.lit(0)), allowMissingColumns=True).drop("uri")

@@ -18,12 +18,16 @@ from starmart.storage.scratch import materialize
 # A field: a quote is special only at its start, and is doubled to stand for itself.
 FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
 
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"'
+ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"'
 _SPLIT = ["uri", "split"]
 
 
-def read_records(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
-    """Each file's ``uri`` with every ``record`` as written and its ``row_no`` from 0. Empty lines do not count."""
+def read_records(spark: SparkSession, paths: list[str], encoding: str, max_length: int) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``uri`` with every ``record`` as written and its ``row_no`` from 0; and the broken files.
+
+    Empty lines do not count. A file is broken, and has no records, if a quote is not closed within
+    ``max_length`` characters. That is found by counting, before the lines of any record are gathered.
+    """
     # Both passes must cut the same splits, even if executors come or go between them.
     with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
         lines = materialize(_numbered_within_splits(_lines(spark, paths, encoding)))
@@ -33,9 +37,14 @@ def read_records(spark: SparkSession, paths: list[str], encoding: str) -> DataFr
     lines = lookup(lines, materialize(splits.select(*_SPLIT, earlier_records.alias("offset"))), _SPLIT)
     lines = lines.withColumn("row_no", F.col("offset") + F.col("record_no") - 1)
 
+    never_ends = (F.min("ends_inside") == 1) | (F.sum(F.length("text") + 1) > max_length)
+    spanning = lines.where("NOT is_whole").groupBy("uri", "row_no").agg(never_ends.alias("never_ends"))
+    broken = materialize(spanning.where("never_ends").select("uri").distinct())
+    lines = lookup(lines, broken, ["uri"], "left_anti")
+
     parts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
     mended = lines.where("NOT is_whole").groupBy("uri", "row_no").agg(F.array_join(parts, "\n").alias("record"))
-    return materialize(mended).union(lines.where("is_whole").select("uri", "row_no", "text"))
+    return materialize(mended).union(lines.where("is_whole").select("uri", "row_no", "text")), broken
 
 
 def _lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
@@ -48,8 +57,8 @@ def _lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
     )
     has_quote = F.col("text").contains('"')
     outcomes = {
-        "if_outside": has_quote & F.col("text").rlike(_ENDS_INSIDE_QUOTES),
-        "if_inside": ~has_quote | F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES),
+        "if_outside": has_quote & F.col("text").rlike(ENDS_INSIDE_QUOTES),
+        "if_inside": ~has_quote | F.concat(F.lit('"'), "text").rlike(ENDS_INSIDE_QUOTES),
     }
     effects = ["IF(if_outside = if_inside, int(if_inside), NULL) AS settles", "int(if_outside > if_inside) AS flips"]
     return lines.withColumns(outcomes).selectExpr(*lines.columns, *effects)
@@ -88,5 +97,5 @@ def _numbered_within_splits(lines: DataFrame) -> DataFrame:
     return (
         _with_quote_state(lines.join(_split_starts(lines), _SPLIT), by_line, F.col("split_starts_inside"))
         .where(~(starts_record & F.col("text").isin("", "\r")))
-        .select(*_SPLIT, "line", "text", record_no.alias("record_no"), is_whole.alias("is_whole"))
+        .select(*_SPLIT, "line", "text", record_no.alias("record_no"), is_whole.alias("is_whole"), "ends_inside")
     )

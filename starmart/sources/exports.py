@@ -11,6 +11,7 @@ from starmart.sources.tables import TEXT_COLUMNS
 
 EMPTY = "empty file"
 UNREADABLE = "unreadable: "
+UNCLOSED_QUOTE = f"{UNREADABLE}a quote is not closed"
 LACKS_COLUMNS = "lacks columns: "
 
 # Cell texts that mean "no value" in an export: the markers that pandas reads as missing by default.

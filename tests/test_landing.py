@@ -70,6 +70,29 @@ def test_a_quote_inside_an_unquoted_field_is_ordinary(request, session, tmp_path
     assert tuples(rows, "row_no", *TEXT_COLUMNS) == parse_with_csv_module(content)
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_damaged_and_marked_files_fare_alike_at_any_size(request, session, tmp_path):
+    # The damage is made up for the test.
+    records, unclosed = [RECORD] * 20, RECORD.replace("MUG", '"MUG')
+    contents = {
+        "blank/a.csv": b"\r\n" * 300,
+        "cut_in_field/a.csv": csv_file(*records, RECORD[:10]),
+        "cut_in_quotes/a.csv": csv_file(*records, '1001,A1,"7"" FRA'),
+        "marked/a.csv": b"\xef\xbb\xbf" + csv_file(*records),
+        "open_header/a.csv": b'"' + csv_file(*records),
+        "unclosed/a.csv": csv_file(*records, unclosed, *records),
+    }
+    extracted = extract(request.getfixturevalue(session), landing_area(tmp_path, contents), ["csv"])
+    assert tuples(gate.folder_verdicts(extracted, gate.blockers(extracted)), "folder", "rows_read", "status") == [
+        ("blank", 0, "bad_file"),
+        ("cut_in_field", 21, "ok"),
+        ("cut_in_quotes", 0, "bad_file"),
+        ("marked", 20, "ok"),
+        ("open_header", 0, "bad_file"),
+        ("unclosed", 0, "bad_file"),
+    ]
+
+
 def test_archived_csv_files_read_as_the_csv_module_reads_them(spark, medium_dir):
     archive = pq.read_table(f"{medium_dir}/landing_files.parquet").sort_by("file_id").to_pylist()
     sources = [file for file in archive if file["file_name"].endswith(".csv")]
@@ -129,7 +152,7 @@ def test_workbook_rows_keep_their_sheet_position(spark, tmp_path):
 
 def test_each_folder_gets_the_first_status_that_applies(spark, tmp_path):
     sheet, no_invoice = text_workbook(RECORD.split(",")), RECORD.replace("1001", "NULL")
-    fractional = RECORD.replace(",100,", ",12.5,")
+    fractional = RECORD.replace(",100,", ",417.0000000001,")
     contents = {
         "both/a.xlsx": sheet,
         "both/b.csv": csv_file(no_invoice),
