@@ -19,7 +19,8 @@ def score_churn(lines: DataFrame, horizon_days: int = 90) -> Outcome:
     """Score the customers as they stood one horizon before the last sale, and check against what followed.
 
     The logistic regression learns from one horizon earlier still, so that even its labels end at
-    the cutoff. If the history is too short for that, the score only reflects recency.
+    the cutoff. If the history is too short for that, the score only reflects recency; the metric
+    ``method`` says which it was.
     """
     days = registered(lines.where(is_sale())).groupBy("customer_id", "fecha")
     days = days.agg(F.sum("valor_bruto").cast("double").alias("amount"))
@@ -38,6 +39,7 @@ def score_churn(lines: DataFrame, horizon_days: int = 90) -> Outcome:
         score = _probability(model.stages[-1])
     scores = customers.select("customer_id", "recency_days", "churned", score.alias("churn_score"))
     scores, metrics = Metered(scores, {"customers": F.count("*"), "churned": F.count_if("churned")}).materialize()
+    metrics["method"] = "recency formula, for want of history" if model is None else "logistic regression"
     if 0 < metrics["churned"] < metrics["customers"]:
         metrics["auc"] = _area_under_roc(scores, "churn_score")
         metrics["recency_auc"] = _area_under_roc(scores, "recency_days")

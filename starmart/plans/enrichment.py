@@ -57,14 +57,9 @@ def enrich(staged: DataFrame, regions: Regions = REGIONS) -> DataFrame:
     ).withColumns({"tipo_cliente": customer_type(customer_id), "region": region_of(F.col("country"), regions)})
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table of a data folder, ready to be converted on all cores."""
-    return tables.across_cores(tables.invoice_lines(spark, data_dir), "line_pos")
-
-
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched lines of a data folder."""
-    return enrich(stage(read_raw(spark, data_dir)))
+    return enrich(stage(tables.invoice_lines(spark, data_dir)))
 
 
 def is_sale() -> Column:

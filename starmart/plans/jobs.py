@@ -9,7 +9,7 @@ from starmart.operators.ordering import number_sorted, sort_into_ranges
 from starmart.plans import facts
 from starmart.plans.audit import audit
 from starmart.plans.dimensions import CUSTOMER, DATE, PRODUCT, SOURCE_ORDER, TIME
-from starmart.plans.enrichment import enrich, read_lines, read_raw
+from starmart.plans.enrichment import enrich, read_lines
 from starmart.plans.staging import stage
 from starmart.sources import tables
 from starmart.storage.snapshot import save_result
@@ -19,21 +19,21 @@ log = logging.getLogger(__name__)
 
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated lines under their working names and types. Logs how many lines have no date."""
-    raw = read_raw(spark, data_dir)
+    raw = tables.invoice_lines(spark, data_dir)
     log.info("Staging: %s", audit(raw).select("rows_read", "rows_dropped").first().asDict())
     return stage(raw)
 
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged lines with their derived columns. Logs the cancellations and filled customer ids."""
-    raw = read_raw(spark, data_dir)
+    raw = tables.invoice_lines(spark, data_dir)
     log.info("Enrichment: %s", audit(raw).select("cancelled_lines", "ids_filled").first().asDict())
     return enrich(stage(raw))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load reads, drops, stages, flags and fills, and the time that it spans."""
-    return audit(read_raw(spark, data_dir))
+    return audit(tables.invoice_lines(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

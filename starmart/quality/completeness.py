@@ -1,5 +1,7 @@
 """Whether the source is complete: invoices and days that are missing, or that came twice."""
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,16 +12,24 @@ from starmart.operators.ordering import running
 from starmart.plans.staging import convert, is_dated
 from starmart.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def invoice_number_gaps(raw: DataFrame) -> DataFrame:
     """The runs of numbers that the warehouse's invoice sequence skips.
 
     ``undated`` of the ``missing`` invoices did arrive, but lost all their lines in staging. The
     others never came, which points to a lost export. Sales and cancellations draw on one sequence,
-    so a prefix of letters is ignored.
+    so a prefix of letters is ignored. Invoices whose number has another shape, or over 18 digits, have
+    no place in the sequence; a warning counts them.
     """
     number = F.regexp_extract("invoice_no", r"\A\s*+[A-Za-z]*+(\d{1,18})\s*+\z", 1).try_cast("bigint")
-    numbers = convert(raw).groupBy(number.alias("number")).agg(F.bool_or(is_dated()).alias("is_loaded")).dropna()
+    numbers = convert(raw).withColumn("number", number)
+    numbers = numbers.groupBy("number", F.when(F.isnull("number"), F.col("invoice_no")).alias("misfit"))
+    numbers = materialize(numbers.agg(F.bool_or(is_dated()).alias("is_loaded")))
+    if misfits := numbers.where("number IS NULL").count():
+        log.warning("%d invoices have a number that is not of the sequence.", misfits)
+    numbers = numbers.drop("misfit").dropna()
     # Counting down, each entry learns the loaded number that closes its gap. A loaded number has a
     # second entry, just before its own, with which it opens the gap above it.
     loaded_number = F.when(F.col("is_loaded"), F.col("number"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.incremental.key_changes import natural_keys_before_and_after
 from starmart.logs import warn_about
-from starmart.plans.enrichment import read_lines, read_raw
+from starmart.plans.enrichment import read_lines
 from starmart.plans.facts import attach_keys, key_tables
 from starmart.plans.star import read_star
 from starmart.quality import checks, completeness, gate, lines, members, raw_values
@@ -30,12 +30,12 @@ def landing_gate(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, cardinality, longest value and skew of the eight raw columns."""
-    return raw_values.column_profile(read_raw(spark, data_dir))
+    return raw_values.column_profile(tables.invoice_lines(spark, data_dir))
 
 
 def rejected_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raw value that staging cannot convert. Writes the affected rows to a quarantine table."""
-    return raw_values.rejected_values(save_result(raw_values.quarantine(read_raw(spark, data_dir)), output))
+    return raw_values.rejected_values(save_result(raw_values.quarantine(tables.invoice_lines(spark, data_dir)), output))
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second half shows the damage that a reader would see if the tables were replaced one by one.
     """
-    feed = tables.invoice_feed(spark, data_dir)
-    old_lines, new_lines = natural_keys_before_and_after(read_raw(spark, data_dir), feed)
+    raw, feed = tables.invoice_lines(spark, data_dir), tables.invoice_feed(spark, data_dir)
+    old_lines, new_lines = natural_keys_before_and_after(raw, feed)
     old, new = concurrently(spark, key_tables, [old_lines, new_lines])
     return checks.key_integrity(attach_keys(new_lines, new), {"new": new, "old": old})

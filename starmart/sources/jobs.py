@@ -24,7 +24,7 @@ _ROW_COLUMNS = ("file_id", "row_no", *tables.TEXT_COLUMNS)
 def restore_landing_area(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archive into scratch space and return the path."""
     root = scratch_path(spark, "landing")
-    unpack(tables.across_cores(tables.landing_files(spark, data_dir), "file_id"), root)
+    unpack(tables.landing_files(spark, data_dir), root)
     return root
 
 

@@ -12,6 +12,7 @@ from starmart.sources.csv_files import decode_csv_files
 from starmart.sources.exports import EMPTY, land
 from starmart.sources.tables import TEXT_COLUMNS
 from starmart.sources.workbooks import decode_workbooks
+from starmart.storage.files import listed_uris
 from starmart.storage.scratch import materialize
 from starmart.storage.snapshot import save_result
 
@@ -57,7 +58,7 @@ def extract(
     in which row 0 of a file holds its verdict.
     """
     scan = listing.scan_files(spark, root)
-    inventory = _choose_sources(listing.listed_files(scan, root), formats)
+    inventory = _choose_sources(listing.described_files(listed_uris(scan), root), formats)
 
     decoded = []
     for name in formats:

@@ -9,7 +9,7 @@ with ``_`` or ``.`` are passed over, which lets an upload hide until it is compl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import default_settings, small_table
+from starmart.session import default_settings
 from starmart.storage import files
 
 # ``location`` is the whole path below the root, and ``format`` the ending of the name.
@@ -31,9 +31,8 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
         return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal_path(root))
 
 
-def listed_files(scan: DataFrame, root: str) -> DataFrame:
-    """A description of every file that a scan has listed."""
-    uris = small_table(scan.sparkSession, zip(files.scanned_files(scan)), "uri string")
+def described_files(uris: DataFrame, root: str) -> DataFrame:
+    """A description of the file at every ``uri``."""
     return _described(uris, root).select(*_FILE_COLUMNS)
 
 
@@ -43,12 +42,6 @@ def readable_files(scan: DataFrame, root: str) -> DataFrame:
     return described.select(F.struct(*_FILE_COLUMNS).alias("file"), "location", "uri", "path", "length", "content")
 
 
-def empty_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files of no bytes, which Spark lists but leaves out of every scan."""
-    scan = scan_files(spark, root)
-    return listed_files(scan, root).join(readable_files(scan, root), "location", "left_anti")
-
-
 def _described(rows: DataFrame, root: str) -> DataFrame:
     root_depth = files.uri_path(rows.sparkSession, root).rstrip("/").count("/")
     # The scheme, the host and the folders of the root. If the root is a file, its name remains.

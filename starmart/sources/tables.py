@@ -2,9 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import byte_setting
-from starmart.storage.files import scanned_bytes
-
 # The header of a sales export, and the text columns that it lands in.
 EXPORT_HEADER = (
     "InvoiceNo",
@@ -28,8 +25,6 @@ CRM_SCHEMA = (
     "account_type string, country string, is_deleted boolean"
 )
 
-_MIN_BYTES_TO_DEAL_OUT = 1_500_000
-
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -58,14 +53,3 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer system's change log; each record is an account's whole state."""
     return _read(spark, data_dir, "crm_records")
-
-
-def across_cores(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Deal out a table that has far fewer splits than there are cores; leave any other as it is.
-
-    Converting text costs several times as much as shuffling it, so idle cores are the greater waste.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    smallest_split = byte_setting(scan.sparkSession, "spark.sql.files.openCostInBytes")
-    is_worth_it = _MIN_BYTES_TO_DEAL_OUT < scanned_bytes(scan) < smallest_split * cores / 2
-    return scan.repartition(cores, unique_column) if is_worth_it else scan

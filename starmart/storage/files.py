@@ -55,9 +55,15 @@ def scanned_files(scan: DataFrame) -> list[str]:
     return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
 
 
-def scanned_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a scan, as the planner knows it."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+def listed_uris(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in a scan's listing, empty ones included.
+
+    The JVM deals out the listing that it already holds, so it enters neither Python nor a query plan.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = spark._jsc.parallelize(jvm.java.util.Arrays.asList(scan._jdf.inputFiles())).rdd()
+    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

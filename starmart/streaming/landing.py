@@ -11,11 +11,11 @@ from starmart.session import small_table
 from starmart.sources.csv_files import decode_csv_files, is_large_file
 from starmart.sources.exports import EMPTY, land
 from starmart.sources.landing import FILE_ORDER
-from starmart.sources.listing import empty_files, readable_files
+from starmart.sources.listing import described_files, readable_files
 from starmart.sources.tables import TEXT_COLUMNS, TEXT_SCHEMA
 from starmart.storage.files import literal_path
 from starmart.storage.snapshot import Snapshot, initialised
-from starmart.streaming.runtime import StreamJob, maintain
+from starmart.streaming.runtime import StreamJob, maintain, newly_listed
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +38,9 @@ def stage_arriving_files(spark: SparkSession, root: str, path: str) -> StreamJob
     def append(snapshot: Snapshot, landed: DataFrame) -> None:
         snapshot.append(STAGING_TABLE, stage(landed.where("row_no > 0").select(*FILE_ORDER, *TEXT_COLUMNS)))
         refused = landed.where(F.col("problem").isNotNull()).select("folder", "file_id", "file_name", "problem")
-        empty = empty_files(spark, root).where("format = 'csv'").withColumn("problem", F.lit(EMPTY))
-        refused = refused.union(empty.select(*refused.columns))
-        if REFUSED_TABLE in snapshot:
-            refused = refused.subtract(snapshot.read(REFUSED_TABLE))
-        warn_about(log, "Refused files", snapshot.append(REFUSED_TABLE, refused))
+        # Spark lists an empty file but never reads it.
+        listed = described_files(newly_listed(snapshot), root)
+        empty = listed.join(landed.where("row_no = 0"), "location", "left_anti").withColumn("problem", F.lit(EMPTY))
+        warn_about(log, "Refused files", snapshot.append(REFUSED_TABLE, refused.union(empty.select(*refused.columns))))
 
     return maintain(arrivals, path, append, prepare=lambda batch: land(decode_csv_files(batch)))

@@ -4,13 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.session import default_settings
 from starmart.sources.listing import listing_settings
+from starmart.storage import files
 from starmart.storage.scratch import read_stored, scratch_path, scratch_scope
 from starmart.storage.snapshot import Snapshot
 
+_CHECKPOINT = "_checkpoint"
 # State without a watermark keeps growing, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,11 +32,7 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, with a trigger such as ``processingTime="1 minute"``."""
-        settings, context = _STATE_SETTINGS | listing_settings(self.spark), self.spark.sparkContext
-        if context.master.startswith("local"):
-            # State partitions are never coalesced, and one machine has no use for the default of 200.
-            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with default_settings(self.spark, settings):
+        with default_settings(self.spark, _STATE_SETTINGS | listing_settings(self.spark)):
             return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> StreamingQuery:
@@ -73,5 +72,20 @@ def maintain(
                 snapshot.notes["last_micro_batch"] = batch_id
                 snapshot.publish()
 
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{path}/_checkpoint")
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{path}/{_CHECKPOINT}")
     return StreamJob(spark, writer.foreachBatch(commit))
+
+
+def newly_listed(snapshot: Snapshot) -> DataFrame:
+    """The ``uri`` of each file that a maintained stream has taken up since this was last asked and published.
+
+    They come from the log that the file source keeps in its checkpoint, so no folder is listed again.
+    """
+    first = number = snapshot.notes.get("source_logs_read", 0)
+    logs, folder = [], f"{snapshot.path}/{_CHECKPOINT}/sources/0"
+    while found := [end for end in ("", ".compact") if files.exists(snapshot.spark, f"{folder}/{number}{end}")]:
+        logs.append(files.literal_path(f"{folder}/{number}{found[0]}"))
+        number += 1
+    snapshot.notes["source_logs_read"] = number
+    entries = snapshot.spark.read.json(logs, "path string, batchId bigint")
+    return entries.where(F.col("batchId") >= first).select(F.col("path").alias("uri"))
