@@ -38,4 +38,4 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
 def is_fractional(number: Column) -> Column:
     """Whether a decimal has a non-zero fraction; null for null."""
-    return number != F.floor(number)
+    return number % 1 != 0

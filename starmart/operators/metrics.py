@@ -1,14 +1,15 @@
 """Figures gathered while a table is written, at no extra pass over it."""
 
-import time
 from collections.abc import Mapping
+from contextlib import suppress
+from threading import Thread
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
 from starmart.storage.scratch import materialize
 
 _PATIENCE_SECONDS = 60
-_POLL_SECONDS = 0.01
 
 
 class Metered:
@@ -26,21 +27,24 @@ class Metered:
 
     def figures(self) -> dict:
         """The aggregates by name. If the action did not report them, they get a pass of their own."""
-        if self._was_observed():
-            return self._observation.get
-        return self._source.agg(*self._aggregates).first().asDict()
+        return self._observed() or self._source.agg(*self._aggregates).first().asDict()
 
     def materialize(self) -> tuple[DataFrame, dict]:
         """Store the rows in scratch space; return them as stored, and the figures."""
         return materialize(self.rows), self.figures()
 
-    def _was_observed(self) -> bool:
+    def _observed(self) -> dict:
         """Spark reports nothing for a plan that it found empty, and an overloaded listener bus drops reports.
 
-        ``Observation.get`` would fail in the first case and wait for ever in the second.
+        ``Observation.get`` fails in the first case and waits for ever in the second, so a thread asks.
         """
-        report = self._observation._jo.future()
-        deadline = time.monotonic() + _PATIENCE_SECONDS
-        while not report.isCompleted() and time.monotonic() < deadline:
-            time.sleep(_POLL_SECONDS)
-        return report.isCompleted() and self._observation._jo.getRow().length() > 0
+        report = {}
+
+        def ask() -> None:
+            with suppress(Py4JJavaError):
+                report.update(self._observation.get)
+
+        asking = Thread(target=ask, daemon=True)
+        asking.start()
+        asking.join(_PATIENCE_SECONDS)
+        return report

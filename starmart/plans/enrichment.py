@@ -38,16 +38,17 @@ def enrich(staged: DataFrame, regions: Regions = REGIONS) -> DataFrame:
     """Add date and time parts, cancellation flag, amount, customer type and region.
 
     A line without an invoice number cannot be told from a cancellation, and a fractional id
-    cannot be assigned to a customer. Either fails the job that uses the value.
+    cannot be assigned to a customer. Either fails every job that takes the line in, whichever columns
+    it uses: the check is a filter, which the optimizer cannot prune away.
     """
     time, customer_id = F.col("invoice_date"), F.col("customer_id")
     no_invoice = _refusal("The line dated %s has a null invoice number.", "invoice_date")
     no_customer = _refusal("The line dated %s has the fractional customer id %s.", "invoice_date", "customer_id")
     flag = F.when(F.col("invoice_no").isNull(), no_invoice).otherwise(is_cancellation().cast("int"))
-    filled_id = F.coalesce(usable_customer_id(), F.lit(UNKNOWN_CUSTOMER))
-    return staged.withColumns(
+    is_usable = F.when(is_fractional(customer_id), no_customer).otherwise(flag) >= 0
+    return staged.where(is_usable).withColumns(
         {
-            "customer_id": F.when(is_fractional(customer_id), no_customer).otherwise(filled_id),
+            "customer_id": F.coalesce(usable_customer_id(), F.lit(UNKNOWN_CUSTOMER)),
             "fecha": time.cast("date"),
             "hora": F.hour(time),
             "minuto": F.minute(time),

@@ -7,28 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.metrics import Metered
 from starmart.operators.ordering import number_sorted, sort_into_ranges
 from starmart.plans import facts
-from starmart.plans.audit import audit
+from starmart.plans.audit import audit, audit_figures
 from starmart.plans.dimensions import CUSTOMER, DATE, PRODUCT, SOURCE_ORDER, TIME
 from starmart.plans.enrichment import enrich, read_lines
-from starmart.plans.staging import stage
+from starmart.plans.staging import convert, keep_dated, stage
 from starmart.sources import tables
 from starmart.storage.snapshot import save_result
 
 log = logging.getLogger(__name__)
 
 
-def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated lines under their working names and types. Logs how many lines have no date."""
-    raw = tables.invoice_lines(spark, data_dir)
-    log.info("Staging: %s", audit(raw).select("rows_read", "rows_dropped").first().asDict())
-    return stage(raw)
+def _converted(spark: SparkSession, data_dir: str, *figures: str) -> Metered:
+    return Metered(convert(tables.invoice_lines(spark, data_dir)), {name: audit_figures()[name] for name in figures})
 
 
-def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged lines with their derived columns. Logs the cancellations and filled customer ids."""
-    raw = tables.invoice_lines(spark, data_dir)
-    log.info("Enrichment: %s", audit(raw).select("cancelled_lines", "ids_filled").first().asDict())
-    return enrich(stage(raw))
+def staged_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the dated lines under their working names and types. Logs how many lines have no date."""
+    typed = _converted(spark, data_dir, "rows_read", "rows_dropped")
+    stored = save_result(keep_dated(typed.rows), output)
+    log.info("Staging: %s", typed.figures())
+    return stored
+
+
+def enriched_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the staged lines with their derived columns. Logs the cancellations and filled customer ids."""
+    typed = _converted(spark, data_dir, "cancelled_lines", "ids_filled")
+    stored = save_result(enrich(keep_dated(typed.rows)), output)
+    log.info("Enrichment: %s", typed.figures())
+    return stored
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,7 @@ CRM = [
         (-3, "9003.0", datetime(2024, 6, 1, 9, 0, 0, 1), None, "Canada", False),
         (-4, " 9003", datetime(2024, 6, 1, 10), "Minorista", "Japan", True),
         (-5, "9003.5", datetime(2024, 7, 1), "Minorista", "Japan", False),
+        (-8, "9002.0000000001", datetime(2020, 1, 1), "Minorista", "Canada", False),
         (-6, "0", datetime(2020, 1, 1), "Minorista", "Japan", False),
         (-7, "9008", None, "Minorista", "Japan", False),
     ]

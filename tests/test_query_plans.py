@@ -36,7 +36,7 @@ def test_staging_parses_a_date_once_and_lets_filters_and_pruning_through(spark,
     plan = plan_of(lines.where("stock_code = 'SHIP'").select("fecha", "hora"))
     assert plan.count("regexp_replace") == 1
     assert "EqualTo(stockcode,SHIP)" in plan
-    assert "ReadSchema: struct<stockcode:string,invoicedate:string>" in plan
+    assert "ReadSchema: struct<invoiceno:string,stockcode:string,invoicedate:string,customerid:string>" in plan
     assert "Exchange" not in plan
 
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from starmart import cli
+from starmart import catalog, cli
 from starmart.definitions import definition
 from starmart.plans.staging import MissingColumnsError
 from starmart.plans.star import read_star
@@ -177,9 +177,17 @@ def test_missing_columns_are_named_before_anything_is_written(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("cells", "message"),
-    [({"invoiceno": None}, "null invoice number"), ({"customerid": "12.5"}, "fractional customer id 12.5")],
+    [
+        ({"invoiceno": None}, "null invoice number"),
+        ({"customerid": "12.5"}, "fractional customer id 12.5"),
+        ({"customerid": "417.0000000001"}, "fractional customer id 417.0000000001"),
+    ],
 )
-def test_an_unusable_line_fails_the_refresh_and_leaves_the_warehouse(spark, built, cells, message):
+def test_an_unusable_line_fails_any_job_and_leaves_the_warehouse(spark, built, tmp_path, cells, message):
+    raw_table(spark, [line(), line(**cells)]).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    for job in ("enriched_lines", "top_products", "dim_date", "cancellation_summary"):
+        with pytest.raises(Exception, match=message):
+            catalog.jobs()[job](spark, str(tmp_path)).count()
     with pytest.raises(Exception, match=message):
         built.warehouse.refresh(raw_table(spark, [line(), line(**cells)]))
     assert tuples(built.warehouse.star().facts) == TABLES["FACT_VENTAS"]
