@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import or_zero, ratio, reported
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import Lookup, lookup
 from starmart.operators.metrics import Metered
 from starmart.operators.ranking import lower_median
 from starmart.plans.enrichment import priced_sales
@@ -60,7 +60,7 @@ def _deviations(invoices: DataFrame) -> DataFrame:
 
     header = ["invoice_no", *_PEERS, "invoice_date", "line_count", "amount"]
     deviations = [deviation(trait).alias(f"{trait}_deviation") for trait in TRAITS]
-    return lookup(invoices, habits, _PEERS).select(*header, *deviations)
+    return lookup(invoices, materialize(habits), _PEERS).select(*header, *deviations)
 
 
 def _invoices(lines: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def _invoices(lines: DataFrame) -> DataFrame:
         return lower_median(priced_sales(lines), ["stock_code"], "precio_unitario", "median_price")
 
     medians, unusual_products = side_by_side(lines.sparkSession, median_prices, one_offs)
-    compared = lookup(lookup(lines, unusual_products, purchase), medians, ["stock_code"])
+    compared = Lookup(medians, ["stock_code"]).join(lookup(lines, unusual_products, purchase), keys_like=lines)
     price_gap = F.abs(F.log(ratio(F.col("precio_unitario"), F.col("median_price"))))
     return compared.groupBy("invoice_no").agg(
         *[F.min_by(name, "line_pos").alias(name) for name in header],
@@ -100,4 +100,4 @@ def _with_hour_rarity(invoices: DataFrame) -> DataFrame:
     hours = invoices.groupBy("customer_id", "hora").agg(F.count("*").alias("in_hour"))
     hours = hours.withColumn("in_all", F.sum("in_hour").over(Window.partitionBy("customer_id")))
     share = (F.col("in_hour") - 1 + _PRIOR_INVOICES * shop_share) / (F.col("in_all") - 1 + _PRIOR_INVOICES)
-    return lookup(invoices, hours, ["customer_id", "hora"]).withColumn("hour", -F.log(share))
+    return lookup(invoices, materialize(hours), ["customer_id", "hora"]).withColumn("hour", -F.log(share))

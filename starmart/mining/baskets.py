@@ -25,10 +25,11 @@ def _basket_count(contents: DataFrame) -> int:
 def pair_affinity(contents: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
     items = frequent_items(contents, min_baskets)
-    pairs = frequent_pairs(contents, items, min_baskets)
+    pairs = stored = materialize(frequent_pairs(contents, items, min_baskets))
     supports = Lookup(items.withColumnRenamed("baskets", "support"), ["item"])
     for side in ("a", "b"):
-        pairs = supports.join(pairs.withColumnRenamed(f"item_{side}", "item"))
+        as_item = {f"item_{side}": "item"}
+        pairs = supports.join(pairs.withColumnsRenamed(as_item), keys_like=stored.withColumnsRenamed(as_item))
         pairs = pairs.withColumnsRenamed({"item": f"code_{side}", "support": f"baskets_{side}"})
     both, with_a, with_b = (F.col(name).cast("double") for name in ("baskets", "baskets_a", "baskets_b"))
     return pairs.select(

@@ -34,7 +34,7 @@ def code_families(lines: DataFrame) -> DataFrame:
     families = components.groupBy("component")
     families = families.agg(F.min("stock_code").alias("family_code"), F.count("*").alias("family_size"))
     codes = usages.select("stock_code").distinct()
-    return codes.join(lookup(components, families, ["component"]), "stock_code", "left").select(
+    return codes.join(lookup(components, materialize(families), ["component"]), "stock_code", "left").select(
         "stock_code",
         F.coalesce("family_code", "stock_code").alias("family_code"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),

@@ -1,5 +1,8 @@
 """Filters that the optimizer would not run at their best on its own."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +27,15 @@ def extent(rows: DataFrame, lowest: Column | str, highest: Column | str) -> tupl
     written = bounds.selectExpr("string(low)", "string(high)").first()
     low, high = (F.lit(text).cast(field.dataType) for text, field in zip(written, bounds.schema))
     return low, high
+
+
+def within_ranges_of(rows: DataFrame, column: str, ranges: int = 32) -> Column:
+    """A condition between constants that every value of a column meets, null included.
+
+    The values are summed up as at most ``ranges`` ranges, so a few strays do not widen the rest.
+    """
+    parts = rows.select(column).repartitionByRange(ranges, column).groupBy(F.spark_partition_id())
+    bounds = parts.agg(F.min(column).cast("string"), F.max(column).cast("string")).collect()
+    value, kind = F.col(column), rows.schema[column].dataType
+    between = [value.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in bounds]
+    return reduce(or_, between, value.isNull())

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import Lookup, lookup
+from starmart.operators.lookup import Lookup
 from starmart.plans.dimensions import DIMENSIONS, SOURCE_ORDER, Dimension
 from starmart.plans.enrichment import read_lines
 from starmart.plans.facts import FACT_COLUMNS, FACT_KEY, FACT_TABLE, NATURAL_KEYS, DimensionTables
@@ -140,9 +140,13 @@ class LineStar(Star):
                 lines = lines.withColumns(dimension.derive())
         if len(tracking) == 1 and set(by) & _UNBOUNDED_COLUMNS <= set(tracking[0].natural_key):
             return self._totals_in_one_pass(lines, by, tracking[0])
+        if tracking:
+            # Members, hot keys and totals all come from one conversion of the source.
+            described = [column for dimension in tracking for column in dimension.columns]
+            lines = stored = materialize(lines.select(*dict.fromkeys([*by, *described, *self._order, "valor_bruto"])))
         for dimension in tracking:
-            members = materialize(self.members(dimension))
-            lines = lookup(lines.drop(*dimension.attributes), members, dimension.natural_key)
+            members = Lookup(materialize(dimension.members(stored, self._order)), dimension.natural_key)
+            lines = members.join(lines.drop(*dimension.attributes), keys_like=stored)
         return _total_lines(lines, by)
 
     def _totals_in_one_pass(self, lines: DataFrame, by: Sequence[str], dimension: Dimension) -> DataFrame:

@@ -60,7 +60,7 @@ def sign_patterns(lines: DataFrame) -> DataFrame:
 
 def price_outliers(lines: DataFrame, factor: int = 5) -> DataFrame:
     """Sales priced more than ``factor`` times above or below their product's exact median price."""
-    sales = priced_sales(lines).select("line_pos", "invoice_no", "stock_code", "precio_unitario")
+    sales = materialize(priced_sales(lines).select("line_pos", "invoice_no", "stock_code", "precio_unitario"))
     medians = lower_median(sales, ["stock_code"], "precio_unitario", "median_price")
     price, median = F.col("precio_unitario"), F.col("median_price")
     return (

@@ -31,7 +31,7 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     columns = ["line_pos", "invoice_no", *key, "invoice_date"]
     cancellations = materialize(lines.where(is_cancellation()).select(*columns))
     purchases = registered(lines.where(is_purchase())).select(*columns)
-    candidates = lookup(purchases, cancellations.select(*key).distinct(), key, "left_semi")
+    candidates = lookup(materialize(purchases), materialize(cancellations.select(*key).distinct()), key, "left_semi")
     matched = asof_join(cancellations, candidates, key, "invoice_date", ["invoice_date", "line_pos"], "sale")
     return matched.select(
         "line_pos",

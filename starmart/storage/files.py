@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PART_FILE = re.compile(r"part-\d+-[0-9a-f-]{36}.*\.parquet")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,6 +51,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each Parquet file that Spark wrote directly into a folder."""
+    file_system, location = _resolve(spark, folder)
+    sizes = {status.getPath().getName(): status.getLen() for status in file_system.listStatus(location)}
+    return {name: size for name, size in sizes.items() if _PART_FILE.fullmatch(name)}
+
+
 def scanned_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()``, fetched from the JVM in one call instead of one call per file."""
     mapper = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()

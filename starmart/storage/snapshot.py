@@ -13,19 +13,21 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence, Set
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.filtering import within_ranges_of
 from starmart.operators.lookup import Lookup
 from starmart.operators.ordering import sort_into_ranges
-from starmart.session import concurrently
+from starmart.session import byte_setting, concurrently
 from starmart.storage import files
 from starmart.storage.scratch import materialize, read_stored, scratch_path
 
 RESULT_TABLE = "result"
+_WRITES_PER_COMPACTION = 32
 _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
@@ -40,7 +42,8 @@ def _relative(file_uri: str) -> str:
 
 
 def _files_holding(stored: DataFrame, keys: Lookup) -> set[str]:
-    located = stored.select(*keys.on, F.col("_metadata.file_path").alias("_file"))
+    near = stored.where(within_ranges_of(keys.table, keys.on[0]))
+    located = near.select(*keys.on, F.col("_metadata.file_path").alias("_file"))
     # If the join has to shuffle, one row per key and file is enough, and then no key is hot.
     holding = keys.join(located if keys.is_small else located.distinct(), "left_semi", keys_like=keys.table)
     return {_relative(row[0]) for row in holding.select("_file").distinct().collect()}
@@ -99,29 +102,55 @@ class Snapshot:
         if table not in self:
             return self.replace(table, rows)
         folder = self._write(table, self._conformed(table, rows))
-        self._tables[table]["paths"].append(folder)
+        self._add_files(table, folder)
         return self._scan(table, [folder])
 
     def merge(self, table: str, rows: DataFrame, on: Sequence[str], retire: DataFrame | None = None) -> None:
         """Take out the stored rows whose ``on`` columns occur in ``retire``, then add ``rows``.
 
         ``retire`` defaults to ``rows``, which makes this an upsert. It is read more than once,
-        so it should be stored. Only files that hold a retired row are rewritten.
+        so it should be stored.
+
+        Only files that hold a retired row are rewritten. The search for them skips files by the range
+        of the first ``on`` column, so new rows are sorted by it and kept apart from the survivors.
         """
         if table not in self:
-            self.replace(table, rows)
+            self.replace(table, sort_into_ranges(rows, on))
             return
-        stored = self.read(table)
-        stored_files = set(map(_relative, files.scanned_files(stored)))
         retired = Lookup((rows if retire is None else retire).select(*on), on)
-        touched = _files_holding(stored, retired)
+        touched = _files_holding(self.read(table), retired)
         survivors = retired.join(self._scan(table, sorted(touched)), "left_anti")
-        folder = self._write(table, self._conformed(table, rows).unionByName(survivors))
-        self._tables[table]["paths"] = [*sorted(stored_files - touched), folder]
-
-    def compact(self, table: str, order: Sequence[str]) -> None:
-        """Rewrite a table that many appends have left in small files, clustered so that ranges can be skipped."""
-        self.replace(table, sort_into_ranges(self.read(table), order))
+        # A join that shuffled has scattered the survivors, which a broadcast join leaves in order.
+        survivors = survivors if retired.is_small else sort_into_ranges(survivors, on)
+        added = sort_into_ranges(self._conformed(table, rows), on)
+        self._add_files(table, self._write(table, added.unionByName(survivors)), in_place_of=touched)
+        self._tables[table]["order"] = list(on)
+
+    def compact(self, table: str, order: Sequence[str] = ()) -> None:
+        """Rewrite a table's small files into few, sorted by ``order`` or by what it was last merged on."""
+        small_size = byte_setting(self.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes") // 8
+        small = {path for path, size in self.data_files(table).items() if size < small_size}
+        if len(small) > 1:
+            rows, order = self._scan(table, sorted(small)), order or self._tables[table].get("order")
+            packed = sort_into_ranges(rows, order) if order else rows.hint("rebalance")
+            self._add_files(table, self._write(table, packed), in_place_of=small)
+        self._tables[table]["writes"] = 0
+
+    def compact_when_due(self) -> None:
+        """Compact the tables that have had many appends and merges since they last were."""
+        for table, entry in self._tables.items():
+            if entry.get("writes", 0) >= _WRITES_PER_COMPACTION:
+                self.compact(table)
+
+    def data_files(self, table: str) -> dict[str, int]:
+        """The size of each of a table's files, by its path below this snapshot's."""
+        paths = set(self._tables[table]["paths"])
+        return {
+            f"{folder}/{name}": size
+            for folder in {"/".join(path.split("/")[:2]) for path in paths}
+            for name, size in files.file_sizes(self.spark, f"{self.path}/{folder}").items()
+            if folder in paths or f"{folder}/{name}" in paths
+        }
 
     def publish(self) -> None:
         """Show all changes made so far to new readers, at once."""
@@ -132,6 +161,14 @@ class Snapshot:
             raise RuntimeError(f"Another writer has published to {self.path} in the meantime.") from error
         self.version += 1
 
+    def _add_files(self, table: str, folder: str, in_place_of: Set[str] = frozenset()) -> None:
+        """Only the folders that lose a file are listed; the others stay in the manifest by name."""
+        entry = self._tables[table]
+        opened = set(entry["paths"]) & {path.rpartition("/")[0] for path in in_place_of}
+        listed = map(_relative, files.scanned_files(self._scan(table, sorted(opened)))) if opened else []
+        entry["paths"] = [*sorted({*entry["paths"], *listed} - opened - in_place_of), folder]
+        entry["writes"] = entry.get("writes", 0) + 1
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so a search finds the last without listing a stream's many thousands."""
 

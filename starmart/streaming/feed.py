@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.money import reported
 from starmart.incremental.members import stored_value, upsert_members
+from starmart.operators.filtering import within_ranges_of
 from starmart.operators.lookup import Lookup, lookup
 from starmart.plans.audit import audit_figures
 from starmart.plans.dimensions import CUSTOMER, PRODUCT
@@ -119,8 +120,9 @@ def total_invoices(feed: DataFrame, path: str) -> StreamJob:
     def upsert(snapshot: Snapshot, changed: DataFrame) -> None:
         snapshot.merge(INVOICE_VERSIONS_TABLE, changed, ["invoice_no", "batch_no"])
         invoices = changed.select("invoice_no")
+        nearby = snapshot.read(INVOICE_VERSIONS_TABLE).where(within_ranges_of(invoices, "invoice_no"))
         totals = (
-            lookup(snapshot.read(INVOICE_VERSIONS_TABLE), invoices, ["invoice_no"], "left_semi")
+            lookup(nearby, invoices, ["invoice_no"], "left_semi")
             .groupBy("invoice_no")
             .agg(F.count("*").alias("deliveries"), latest.alias("latest"))
             .select("invoice_no", "deliveries", "latest.*")

@@ -69,6 +69,7 @@ def maintain(
             snapshot = Snapshot(spark, path)
             if batch_id > snapshot.notes.get("last_micro_batch", -1):
                 apply(snapshot, read_stored(spark, rows.schema, [location]))
+                snapshot.compact_when_due()
                 snapshot.notes["last_micro_batch"] = batch_id
                 snapshot.publish()
 

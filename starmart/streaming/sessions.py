@@ -57,8 +57,8 @@ def _near(stored: DataFrame, spans: DataFrame, margin_seconds: int) -> DataFrame
     )
     start, end = extent(spans, "first_time", "last_time")
     recent = stored.where((F.col("last_time") >= start - margin) & (F.col("first_time") <= end + margin))
-    nearby = lookup(recent, reach, ["customer_id"], "inner").where("last_time >= reach_from AND first_time <= reach_to")
-    return materialize(nearby.select(*stored.columns))
+    nearby = lookup(recent, materialize(reach), ["customer_id"], "inner")
+    return materialize(nearby.where("last_time >= reach_from AND first_time <= reach_to").select(*stored.columns))
 
 
 def _regroup(gap_seconds: int, snapshot: Snapshot, activity: DataFrame) -> None:
@@ -69,4 +69,4 @@ def _regroup(gap_seconds: int, snapshot: Snapshot, activity: DataFrame) -> None:
     span = ["customer_id", "first_time", "last_time"]
     reopened = _near(snapshot.read(SESSIONS_TABLE).select(*span), activity, gap_seconds)
     affected = _near(snapshot.read(ACTIVITY_TABLE), reopened.union(activity.select(*span)), 0)
-    snapshot.merge(SESSIONS_TABLE, _sessions(affected, gap_seconds), ["customer_id", "first_time"], retire=reopened)
+    snapshot.merge(SESSIONS_TABLE, _sessions(affected, gap_seconds), ["first_time", "customer_id"], retire=reopened)

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from starmart.operators.filtering import within_ranges_of
 from starmart.session import small_table
 from starmart.storage import files
 from starmart.storage.scratch import materialize, scratch_scope, shared_folder
@@ -65,6 +66,30 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, tmp_path):
     assert [row.key for row in tables.read("t").collect()] == [1, 2, 3]
 
 
+def test_a_small_batch_reads_and_rewrites_few_of_many_files(spark, tmp_path):
+    tables = Snapshot(spark, str(tmp_path))
+    stored = tables.replace("t", spark.range(0, 4000, 1, 40).selectExpr("int(id) AS key", "'old' AS value"))
+    batch = pairs(spark, (5, "new"), (2050, "new"), (9000, "new"))
+    search = stored.where(within_ranges_of(batch, "key"))
+    assert len(search.collect()) == 2
+    scan = search._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
+
+    tables.merge("t", batch, ["key"])
+    assert len(set(stored.inputFiles()) - set(tables.read("t").inputFiles())) == 2
+    assert tuples(tables.read("t").groupBy("value").count()) == [("new", 3), ("old", 3998)]
+
+
+def test_a_table_is_compacted_once_it_has_had_enough_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.storage.snapshot._WRITES_PER_COMPACTION", 3)
+    tables, file_counts = Snapshot(spark, str(tmp_path)), []
+    for key in range(5):
+        tables.append("t", pairs(spark, (key, "x")))
+        tables.compact_when_due()
+        file_counts.append(len(tables.data_files("t")))
+    assert file_counts == [1, 2, 3, 1, 2] and tables.read("t").count() == 5
+
+
 def test_a_table_name_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot name a folder"):
         Snapshot(spark, str(tmp_path)).replace("../outside", pairs(spark))
