@@ -1,6 +1,7 @@
 """Build, maintain and query a sales warehouse."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -15,6 +16,10 @@ from starmart.warehouse.store import Warehouse
 from starmart.warehouse.validation import validate, validation_results
 
 _SHOWN_ROWS = 50
+_JOB_PATHS = {
+    "output": "keep the job's tables there; without it they are gone when the command ends",
+    "warehouse": "check this warehouse rather than one loaded from the data folder",
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
@@ -77,7 +82,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made job on a folder of source tables."""
-    return _deliver(jobs()[args.job](spark, args.data_dir), args.save_as)
+    paths = {name: path for name, path in vars(args).items() if name in _JOB_PATHS}
+    return _deliver(jobs()[args.job](spark, args.data_dir, **paths), args.save_as)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,8 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         with_result.append(job_parsers.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%")))
         with_result[-1].add_argument("data_dir")
+        for option in _JOB_PATHS.keys() & inspect.signature(job).parameters:
+            with_result[-1].add_argument(f"--{option}", metavar="PATH", help=_JOB_PATHS[option])
     for subparser in with_result:
-        subparser.add_argument("--save-as", metavar="PATH", help="write the whole result there as Parquet")
+        subparser.add_argument("--save-as", metavar="PATH", help="write the whole result to this new Parquet folder")
     return parser
 
 

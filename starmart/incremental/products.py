@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import or_zero
-from starmart.incremental.deliveries import pending_batches, publish_batches
+from starmart.incremental.deliveries import in_batches, pending_batches, publish_batches
 from starmart.incremental.members import plan_changes, stored_value
 from starmart.plans.dimensions import NO_DESCRIPTION, PRODUCT
 from starmart.plans.staging import stage
@@ -27,14 +27,14 @@ def upsert_products(snapshot: Snapshot, feed: DataFrame) -> list[int]:
     """
     pending = pending_batches(snapshot, feed)
     if not pending:
-        return pending
-    versions = PRODUCT.members(stage(feed.where(F.col("batch_no").isin(pending))), ["feed_pos"], per=["batch_no"])
+        return []
+    versions = PRODUCT.members(stage(in_batches(feed, pending)), ["feed_pos"], per=["batch_no"])
     with scratch_scope(snapshot.spark):
         changes = plan_changes(snapshot, PRODUCT, versions, _log_changes)
-        for batch_no in pending:
+        for batch_no, content in pending.items():
             changes.apply(snapshot, batch_no)
-            publish_batches(snapshot, [batch_no])
-    return pending
+            publish_batches(snapshot, {batch_no: content})
+    return list(pending)
 
 
 def _log_changes(versions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import EXACT_TOTAL, or_zero, reported
-from starmart.incremental.deliveries import latest_versions, pending_batches, publish_batches
+from starmart.incremental import deliveries
 from starmart.operators.lookup import lookup
 from starmart.plans.enrichment import enrich
 from starmart.plans.staging import stage
@@ -27,14 +27,18 @@ def _weighted_summary(raw: DataFrame) -> DataFrame:
     return days.agg(F.sum("weight").alias("line_count"), or_zero(F.sum(amount)).alias("amount"))
 
 
-def restate(snapshot: Snapshot, summarised: DataFrame, feed: DataFrame) -> DataFrame:
+def restate(snapshot: Snapshot, initial: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply the feed's pending batches to the stored summary and return the days whose figures moved.
 
-    ``summarised`` holds the raw lines that the summary covers so far. Of those, only the lines of
-    re-sent invoices are converted, to be taken off again.
+    The summary covers the ``initial`` raw lines and the batches applied so far, which the feed must
+    still hold. Of those, only the lines of re-sent invoices are converted, to be taken off again.
     """
-    pending = pending_batches(snapshot, feed)
-    invoices, added = latest_versions(feed.where(F.col("batch_no").isin(pending)))
+    applied, pending = deliveries.applied_batches(snapshot), deliveries.pending_batches(snapshot, feed)
+    earlier = deliveries.in_batches(feed, applied)
+    if applied and earlier.select("batch_no").distinct().count() < len(applied):
+        raise ValueError(f"The feed must still hold all the batches that are in {snapshot.path}: {list(applied)}.")
+    summarised = deliveries.current_lines(initial, earlier) if applied else initial
+    invoices, added = deliveries.latest_versions(deliveries.in_batches(feed, pending))
     withdrawn = lookup(summarised, invoices, ["invoiceno"], "left_semi")
     signed = added.selectExpr(*TEXT_COLUMNS, "1 AS weight").union(withdrawn.selectExpr(*TEXT_COLUMNS, "-1 AS weight"))
 
@@ -47,7 +51,7 @@ def restate(snapshot: Snapshot, summarised: DataFrame, feed: DataFrame) -> DataF
         .withColumn("amount", (F.col("amount_before") + F.col("amount")).cast(EXACT_TOTAL))
     )
     snapshot.merge(SUMMARY_TABLE, days.where("line_count > 0"), _DAY, retire=days)
-    publish_batches(snapshot, pending)
+    deliveries.publish_batches(snapshot, pending)
 
     kind = F.when(F.col("lines_before") == 0, "added").when(F.col("line_count") == 0, "removed").otherwise("restated")
     return days.select(

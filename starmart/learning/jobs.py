@@ -1,10 +1,11 @@
 """Learning jobs over the tables of a data folder.
 
-Each logs its quality figures and saves them, with its model, in the new folder ``output`` or else
-in scratch space.
+Each logs its quality figures and saves them, with its model, in a new folder ``run-N`` of ``output``
+or else in scratch space.
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from starmart.learning.recommendations import recommend
 from starmart.learning.segments import segment_customers
 from starmart.plans.enrichment import read_lines
 from starmart.sources import tables
+from starmart.storage import files
 from starmart.storage.scratch import scratch_path
 from starmart.storage.snapshot import save_result
 
@@ -24,7 +26,9 @@ log = logging.getLogger(__name__)
 
 
 def _kept(title: str, outcome: Outcome, output: str | None) -> DataFrame:
-    folder = output or scratch_path(outcome.rows.sparkSession, "model")
+    spark = outcome.rows.sparkSession
+    runs = (f"{output}/run-{number}" for number in count(1))
+    folder = next(run for run in runs if not files.exists(spark, run)) if output else scratch_path(spark, "model")
     outcome.save(folder)
     log.info("%s, saved in %s: %s", title, folder, outcome.metrics)
     return outcome.rows
@@ -52,9 +56,7 @@ def product_category_prediction(spark: SparkSession, data_dir: str, output: str
 
 def product_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write ten products per customer that it is likely to buy for the first time."""
-    folder = output or scratch_path(spark, "model")
-    recommendations = _kept("Recommendations", recommend(read_lines(spark, data_dir)), folder)
-    return save_result(recommendations, f"{folder}/recommendations")
+    return save_result(_kept("Recommendations", recommend(read_lines(spark, data_dir)), output), output)
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,7 @@
 """Streams over the line feed, which delivers every row at least once."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.money import reported
 from starmart.incremental.members import stored_value, upsert_members
@@ -18,6 +15,7 @@ from starmart.storage.scratch import materialize, scratch_scope
 from starmart.storage.snapshot import Snapshot
 from starmart.streaming.runtime import StreamJob, maintain
 
+ENRICHED_TABLE = "enriched_lines"
 RESOLVED_TABLE = "resolved_lines"
 PARKED_TABLE = "parked_lines"
 INVOICE_VERSIONS_TABLE = "invoice_versions"
@@ -30,16 +28,18 @@ def _without_retries(feed: DataFrame) -> DataFrame:
 
 
 def enrich_once(feed: DataFrame, path: str) -> StreamJob:
-    """Append each delivered row, enriched, to the Parquet table at ``path``. See ``undated_rows``."""
-    typed = convert(_without_retries(feed)).observe("staging", F.count_if(~is_dated()).alias("undated"))
-    writer = enrich(keep_dated(typed)).writeStream.format("parquet")
-    return StreamJob(feed.sparkSession, writer.options(path=path, checkpointLocation=f"{path}/_checkpoint"))
+    """Append each delivered row, enriched, to a table at ``path``. See ``undated_rows``."""
+
+    def append(snapshot: Snapshot, typed: DataFrame) -> None:
+        snapshot.append(ENRICHED_TABLE, enrich(keep_dated(typed)))
+        snapshot.notes["undated_rows"] = undated_rows(snapshot) + typed.where(~is_dated()).count()
+
+    return maintain(convert(_without_retries(feed)), path, append)
 
 
-def undated_rows(runs: Iterable[StreamingQuery]) -> int:
-    """How many rows the recent micro-batches of ``enrich_once`` dropped for lack of a date."""
-    reports = [progress.observedMetrics for run in runs for progress in run.recentProgress]
-    return sum(report["staging"].undated for report in reports if "staging" in report)
+def undated_rows(snapshot: Snapshot) -> int:
+    """How many rows ``enrich_once`` has ever dropped for lack of a date. It is published with the table."""
+    return snapshot.notes.get("undated_rows", 0)
 
 
 def with_feed_position(customers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from starmart.session import open_session
 from tests import awkward
+from tests.sessions import spread_session
 
 
 @pytest.fixture(scope="session")
@@ -27,11 +28,7 @@ def spark():
 @pytest.fixture(scope="session")
 def spread_spark(spark):
     """A session that treats small tables as a cluster treats large ones: no broadcasts, many partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
-    return session
+    return spread_session(spark)
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,7 @@ from starmart.warehouse.store import Warehouse
 from tests.rows import delivered, enriched_table, feed_table, line, raw_table, tuples
 
 
-def test_a_replayed_batch_is_skipped_and_an_overtaken_one_refused(spark):
+def test_a_replayed_batch_is_skipped_and_an_overtaken_or_grown_one_refused(spark):
     initial = deliveries.first_delivery(raw_table(spark, [line(invoiceno="1"), line(invoiceno="2")]))
     landing = initialised(spark, None, {deliveries.LANDING_TABLE: lambda: initial})
     second = feed_table(spark, [delivered(7, 2, invoiceno="2")] * 2)
@@ -25,6 +25,8 @@ def test_a_replayed_batch_is_skipped_and_an_overtaken_one_refused(spark):
     assert deliveries.merge_deliveries(landing, second) == []
     with pytest.raises(ValueError, match="Batch 1 would undo batch 2"):
         deliveries.merge_deliveries(landing, feed_table(spark, [delivered(6, 1, invoiceno="2")]))
+    with pytest.raises(ValueError, match="Batch 2 is already in .* with other rows"):
+        deliveries.merge_deliveries(landing, second.union(feed_table(spark, [delivered(8, 2, invoiceno="3")])))
     assert landing.version == version
     assert tuples(landing.read(deliveries.LANDING_TABLE), "invoiceno", "source_pos") == [("1", 1), ("2", 7)]
 
@@ -86,6 +88,13 @@ def test_a_restated_summary_equals_one_computed_afresh(spark):
     changes = summary.restate(stored, raw, feed)
     assert tuples(changes, "fecha", "change_kind") == [(date(2024, 1, 1), "removed"), (date(2024, 1, 9), "added")]
     assert summary.restate(stored, raw, feed).isEmpty()
+
+    moved_again = feed_table(spark, [delivered(3, 2, invoiceno="1", invoicedate="1/3/2024")])
+    with pytest.raises(ValueError, match="must still hold"):
+        summary.restate(stored, raw, moved_again)
+    feed = feed.union(moved_again)
+    changes = summary.restate(stored, raw, feed)
+    assert tuples(changes, "fecha", "change_kind") == [(date(2024, 1, 3), "restated"), (date(2024, 1, 9), "removed")]
     assert tuples(stored.read(summary.SUMMARY_TABLE)) == tuples(
         summary.daily_summary(deliveries.current_lines(raw, feed))
     )

@@ -1,6 +1,6 @@
 """Streams under the arrival orders and failures that could mislead them."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 from starmart.plans.dimensions import CUSTOMER, PRODUCT
 from starmart.plans.enrichment import enrich
 from starmart.plans.staging import stage
+from starmart.session import small_table
 from starmart.sources.jobs import ingest_csv_files
+from starmart.sources.tables import CATALOG_SCHEMA
 from starmart.storage.snapshot import Snapshot, initialised
-from starmart.streaming import cancellations, feed, landing, sessions
+from starmart.streaming import cancellations, feed, landing, revenue, sessions
 from starmart.streaming.jobs import stream_csv_landing
 from starmart.streaming.runtime import maintain
 from tests.export_files import RECORD, csv_file, landing_area
@@ -57,9 +59,31 @@ def test_a_failed_micro_batch_is_applied_exactly_once(spark, tmp_path, monkeypat
 def test_a_retry_after_a_restart_adds_nothing(spark, tmp_path):
     stream = Stream(spark, tmp_path, feed.enrich_once)
     rows = [delivered(1, 1), delivered(2, 1, invoicedate=None)]
-    runs = [stream.deliver(feed_table(spark, rows)), stream.deliver(feed_table(spark, [*rows, delivered(3, 1)]))]
-    assert tuples(spark.read.parquet(stream.path), "feed_pos") == [(1,), (3,)]
-    assert feed.undated_rows(runs) == 1
+    stream.deliver(feed_table(spark, rows))
+    stream.deliver(feed_table(spark, [*rows, delivered(3, 1), delivered(4, 1, invoicedate="soon")]))
+    assert stream.table(feed.ENRICHED_TABLE, "feed_pos") == [(1,), (3,)]
+    assert feed.undated_rows(Snapshot(spark, stream.path)) == 2
+
+
+def test_a_delivery_is_audited_across_a_restart(spark, tmp_path):
+    stream = Stream(spark, tmp_path, feed.audit_deliveries)
+    rows = [delivered(1, 1, invoiceno="C1"), delivered(2, 1, invoicedate=None)]
+    stream.deliver(feed_table(spark, rows))
+    stream.deliver(feed_table(spark, [*rows, delivered(3, 1, invoicedate="1/4/2024 11:59")]))
+    times = datetime(2024, 1, 4, 11, 59), datetime(2024, 1, 5, 10)
+    assert stream.table(feed.AUDIT_TABLE) == [(1, 5, 2, 1, 2, 1, 1, *times)]
+
+
+def test_a_late_sale_takes_the_lead_in_its_own_windows_only(spark, tmp_path):
+    catalog = small_table(spark, [("B2", "TRAY", None)], CATALOG_SCHEMA)
+    stream = Stream(spark, tmp_path, on_enriched(lambda lines, path: revenue.leaderboard(lines, catalog, path, 2, 1)))
+    stream.deliver(raw_table(spark, [line()]))
+    stream.deliver(raw_table(spark, [line(stockcode="B2", quantity="2", invoicedate="1/4/2024")]))
+    assert stream.table(revenue.LEADERBOARD_TABLE) == [
+        (date(2024, 1, 3), 1, "B2", "TRAY", 1, 5.0),
+        (date(2024, 1, 4), 1, "B2", "TRAY", 1, 5.0),
+        (date(2024, 1, 5), 1, "A1", None, 1, 2.5),
+    ]
 
 
 def test_an_older_batch_that_arrives_later_does_not_replace_an_invoice(spark, tmp_path):

@@ -193,7 +193,7 @@ def test_an_unusable_line_fails_any_job_and_leaves_the_warehouse(spark, built, t
     assert tuples(built.warehouse.star().facts) == TABLES["FACT_VENTAS"]
 
 
-def test_a_stopped_refresh_is_invisible_and_resumes_with_its_finished_tables(spark, tmp_path):
+def test_a_stopped_refresh_is_invisible_and_resumes_with_finished_tables_of_the_same_input(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.refresh(raw_table(spark, [line(stockcode="OLD")]))
     later = raw_table(spark, [line(stockcode="NEW", invoicedate="13/1/2024")]).withColumnRenamed("country", " Country ")
@@ -203,7 +203,10 @@ def test_a_stopped_refresh_is_invisible_and_resumes_with_its_finished_tables(spa
 
     warehouse.refresh(later, load_id="later", day_first=True)
     assert tuples(warehouse.star().flat(), "stock_code", "fecha") == [("NEW", date(2024, 1, 13))]
-    assert len(list(tmp_path.glob("DIM_PRODUCTO/later.*"))) == 1
+    assert len(list(tmp_path.glob("DIM_PRODUCTO/later-*"))) == 1
+
+    warehouse.refresh(raw_table(spark, [line(stockcode="OTHER")] * 2), load_id="later", day_first=True)
+    assert tuples(warehouse.star().flat(), "venta_key", "stock_code") == [(1, "OTHER"), (2, "OTHER")]
 
 
 def test_a_check_that_fails_while_running_stops_no_other(awkward_warehouse):
@@ -262,9 +265,22 @@ def test_an_export_reads_back_unchanged_and_a_month_can_be_replaced(spark, built
         names = {record["stock_code"]: record["descripcion"] for record in csv.DictReader(file)}
     assert names["Q1"] == ' "QUOTED", BACK\\SLASH\r\nNEXT\rLINE\n '
 
+    export_months(built.warehouse.star(), path)
+    assert tuples(read_export(spark, path)) == tuples(built.warehouse.star().flat())
+
 
 def test_the_command_line_answers_sql_and_runs_jobs(spark, built, small_dir, tmp_path, capsys):
     assert cli.main(["sql", built.warehouse.path, "SELECT max(descripcion) FROM DIM_PRODUCTO"]) == 0
     assert "TRAY" in capsys.readouterr().out
     assert cli.main(["run", "table_counts", small_dir, "--save-as", str(tmp_path / "counts")]) == 0
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 5
+
+
+@pytest.mark.parametrize("job", ["invoice_totals", "ingest_csv_files", "stream_load_audit", "daily_revenue_forecast"])
+def test_a_job_runs_twice_to_one_output(spark, small_dir, tmp_path, job):
+    results = [str(tmp_path / name) for name in ("first", "second")]
+    for result in results:
+        assert cli.main(["run", job, small_dir, "--output", str(tmp_path / "output"), "--save-as", result]) == 0
+    first, second = (tuples(spark.read.parquet(result)) for result in results)
+    assert first and [row[:3] for row in first] == [row[:3] for row in second]
+    assert any((tmp_path / "output").iterdir())
