@@ -9,6 +9,7 @@ from starmart.functions.calendar import seconds_apart
 from starmart.functions.money import reported
 from starmart.operators.lookup import lookup
 from starmart.operators.ordering import running
+from starmart.plans.enrichment import UNKNOWN_CUSTOMER
 from starmart.plans.staging import convert, is_dated
 from starmart.storage.scratch import materialize
 
@@ -54,6 +55,7 @@ def repeated_invoices(lines: DataFrame) -> DataFrame:
     After minutes that is an order submitted twice; after weeks, a standing order. Two invoices are
     alike if they have the same lines in any order. They are compared by two sums of 64-bit line
     hashes, so that no invoice has to be gathered, and each copy is linked to the earliest only.
+    Invoices without a registered customer are left out, as nothing says that one buyer placed both.
     """
     content = F.to_json(F.struct("customer_id", "indicador_cancelacion", "stock_code", "cantidad", "precio_unitario"))
     hash_sums = {f"hash_{seed}": F.sum(F.xxhash64(F.lit(seed), "content").cast("decimal(28,0)")) for seed in (1, 2)}
@@ -62,10 +64,12 @@ def repeated_invoices(lines: DataFrame) -> DataFrame:
         .groupBy("invoice_no")
         .agg(
             F.min("invoice_date").alias("time"),
+            F.min(F.nullif("customer_id", F.lit(UNKNOWN_CUSTOMER))).alias("customer_id"),
             F.count("*").alias("line_count"),
             reported(F.sum("valor_bruto")).alias("amount"),
             *[total.alias(name) for name, total in hash_sums.items()],
         )
+        .where("customer_id IS NOT NULL")
     )
     earliest = F.min(F.struct("time", "invoice_no")).alias("earliest")
     groups = invoices.groupBy(*hash_sums).agg(earliest, F.count("*").alias("size")).where("size > 1")
@@ -73,6 +77,7 @@ def repeated_invoices(lines: DataFrame) -> DataFrame:
     return copies.select(
         "invoice_no",
         F.col("earliest.invoice_no").alias("repeats"),
+        "customer_id",
         seconds_apart(F.col("earliest.time"), F.col("time")).alias("seconds_after"),
         "line_count",
         "amount",

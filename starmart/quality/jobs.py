@@ -8,7 +8,7 @@ from starmart.incremental.key_changes import natural_keys_before_and_after
 from starmart.logs import warn_about
 from starmart.plans.enrichment import read_lines
 from starmart.plans.facts import attach_keys, key_tables
-from starmart.plans.star import read_star
+from starmart.plans.star import StoredStar, read_star
 from starmart.quality import checks, completeness, gate, lines, members, raw_values
 from starmart.session import concurrently
 from starmart.sources import tables
@@ -16,6 +16,7 @@ from starmart.sources.jobs import restore_landing_area
 from starmart.sources.landing import extract
 from starmart.storage.snapshot import save_result
 from starmart.warehouse.jobs import load_warehouse
+from starmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -93,14 +94,18 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.table_counts(read_star(spark, data_dir))
 
 
-def null_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of facts without a date, time, product or customer."""
-    return checks.null_foreign_keys(read_star(spark, data_dir))
+def _stored_star(spark: SparkSession, data_dir: str, warehouse: str | None) -> StoredStar:
+    return (Warehouse(spark, warehouse) if warehouse else load_warehouse(spark, data_dir)).star()
 
 
-def amount_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten facts, with their amount beside quantity times price."""
-    return checks.amount_consistency(read_star(spark, data_dir))
+def null_foreign_keys(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The number of stored facts without a date, time, product or customer, in a given or a new warehouse."""
+    return checks.null_foreign_keys(_stored_star(spark, data_dir, warehouse))
+
+
+def amount_consistency(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The first ten stored facts of a given or a new warehouse, their amount beside quantity times price."""
+    return checks.amount_consistency(_stored_star(spark, data_dir, warehouse))
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans.star import StoredStar
-from starmart.quality import checks, completeness
+from starmart.plans.dimensions import PRODUCT
+from starmart.plans.facts import FACT_TABLE, attach_keys
+from starmart.quality import checks, completeness, jobs
 from starmart.warehouse.store import Warehouse
 from tests.rows import enriched_table, line, raw_table, tuples
 
@@ -14,24 +15,47 @@ LINES = [line(), line(quantity=None), line(quantity="2"), line(invoicedate="2/1/
 
 
 @pytest.fixture(scope="module")
-def damaged_star(spark, tmp_path_factory) -> StoredStar:
-    """The star of ``LINES`` after its last fact was lost and two amounts were altered."""
+def damaged(spark, tmp_path_factory) -> Warehouse:
+    """The warehouse of ``LINES`` after its last fact and a customer key were lost, and two amounts altered."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("damaged")))
-    warehouse.refresh(raw_table(spark, LINES))
-    star = warehouse.star()
-    facts = star.facts.where("venta_key < 4").withColumn("valor_bruto", F.expr("IF(venta_key = 1, valor_bruto, 7)"))
-    return StoredStar(facts, star.dimensions)
+    tables = warehouse.candidate(raw_table(spark, LINES))
+    damage = {"valor_bruto": "IF(venta_key = 1, valor_bruto, 7)", "cliente_key": "IF(venta_key = 1, NULL, cliente_key)"}
+    facts = tables.read(FACT_TABLE).where("venta_key < 4")
+    tables.replace(FACT_TABLE, facts.withColumns({name: F.expr(value) for name, value in damage.items()}))
+    tables.publish()
+    return warehouse
 
 
-def test_reconciliation_shows_lost_and_altered_facts(spark, damaged_star):
-    assert tuples(checks.reconcile_amounts(enriched_table(spark, LINES), damaged_star)) == [
+def test_reconciliation_shows_lost_and_altered_facts(spark, damaged):
+    assert tuples(checks.reconcile_amounts(enriched_table(spark, LINES), damaged.star())) == [
         (2024, 1, 3, 3, 7.5, 16.5, 0, 2),
         (2024, 2, 1, 0, 2.5, None, 0, 0),
     ]
 
 
-def test_the_spot_check_shows_an_altered_amount(damaged_star):
-    assert [row.diferencia for row in checks.amount_consistency(damaged_star).collect()] == [0, None, 2]
+def test_the_standard_checks_show_an_altered_amount_and_a_lost_key(spark, small_dir, damaged):
+    assert [row.diferencia for row in jobs.amount_consistency(spark, small_dir, damaged.path).collect()] == [0, None, 2]
+    assert tuples(jobs.null_foreign_keys(spark, small_dir, damaged.path)) == [(0, 0, 0, 1)]
+
+
+def test_keys_of_another_load_show_as_wrong_members_and_orphans(spark):
+    old, new = (enriched_table(spark, [line(stockcode=code) for code in codes]) for codes in ("AC", [*"ABBC", None]))
+    old_products, new_products = ({PRODUCT: PRODUCT.build(lines)} for lines in (old, new))
+    outcomes = checks.key_integrity(attach_keys(new, new_products), {"new": new_products, "old": old_products})
+    assert tuples(outcomes) == [("new", "producto_key", 1, 0, 0, 4), ("old", "producto_key", 1, 1, 2, 1)]
+
+
+def test_gaps_tell_undated_invoices_from_lost_ones_and_misfits_are_counted(spark, caplog):
+    numbers = [line(invoiceno=number) for number in ("1", "C2", "6", "8", "A-9", "9" * 19)]
+    gaps = completeness.invoice_number_gaps(raw_table(spark, [*numbers, line(invoiceno="4", invoicedate=None)]))
+    assert tuples(gaps) == [(3, 5, 3, 1), (7, 7, 1, 0)]
+    assert "2 invoices have a number that is not of the sequence" in caplog.text
+
+
+def test_anonymous_buyers_do_not_repeat_each_other(spark):
+    buyers = [None, "guest", "7", "7", "8"]
+    lines = [line(invoiceno=str(day), invoicedate=f"1/{day}/2024", customerid=who) for day, who in enumerate(buyers, 1)]
+    assert tuples(completeness.repeated_invoices(enriched_table(spark, lines))) == [("4", "3", 7, 86_400, 1, 2.5)]
 
 
 def test_lost_partial_and_repeated_deliveries_stand_out(spark):
