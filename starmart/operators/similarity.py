@@ -6,11 +6,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import Lookup, lookup
+from starmart.operators.lookup import lookup
 from starmart.storage.scratch import materialize
 
 # A set is short if it can lose at most this many words and stay similar to itself.
 _MAX_DROPPED = 2
+# Beyond this many words a set has too many pairs of rare words, and meets others on single ones.
+_MAX_PAIRED_SIZE = 64
 
 # A subset stays as it is for good, or drops a word after the last one it dropped. Each is reached once.
 _NEXT_SUBSETS = """inline(concat(
@@ -32,7 +34,7 @@ def best_matches(queries: DataFrame, entries: DataFrame, threshold: Fraction) ->
     shortest_long = ceil((_MAX_DROPPED + 1) / (1 - threshold))
     is_short, can_match_long = size < shortest_long, size >= ceil(shortest_long * threshold)
     candidates = _by_shared_subset(queries.where(is_short), entries.where(is_short), threshold).unionByName(
-        _by_rare_word(queries.where(can_match_long), entries.where(can_match_long), threshold)
+        _by_rare_words(queries.where(can_match_long), entries.where(can_match_long), threshold)
     )
     shared, either = F.col("shared"), size + F.col("entry_size") - F.col("shared")
     best = F.min(F.struct((-shared / either).alias("distance"), "label"))
@@ -63,33 +65,49 @@ def _with_subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return subsets.drop("dropped")
 
 
-def _by_rare_word(queries: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Long sets are compared only if they share one of their rarest words, as similar sets must."""
-    sets = queries.unionByName(entries, allowMissingColumns=True)
-    sets = materialize(sets.withColumn("id", F.sha2(F.to_json(F.struct("words", "label")), 256)))
-    rarest = _rarest_words(sets, threshold)
-    of_entries = rarest.where("label IS NOT NULL").selectExpr("word", "id AS entry_id", "size AS entry_size")
-    pairs = materialize(
-        rarest.where("label IS NULL")
-        .join(of_entries, "word")
-        .where(_reaches(F.least("size", "entry_size"), F.greatest("size", "entry_size"), threshold))
-        .select("id", "entry_id", "entry_size")
-        .distinct()
-    )
-    contents = Lookup(sets, ["id"])
-    with_query = contents.join(pairs, "inner").selectExpr("entry_id AS id", "entry_size", "words AS query_words")
-    return contents.join(with_query, "inner").selectExpr(
-        "query_words AS words", "label", "entry_size", "size(array_intersect(query_words, words)) AS shared"
+def _by_rare_words(queries: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Long sets are compared where their signatures meet, and only the similar ones leave the join."""
+    return _meetings(queries, entries, threshold).selectExpr(
+        "words", "label", "size(entry_words) AS entry_size", "size(array_intersect(words, entry_words)) AS shared"
     )
 
 
-def _rarest_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Of each set's words, rarest first, one more than it could lose and stay similar to itself."""
-    occurrences = sets.select("id", "label", F.explode("words").alias("word"))
+def _meetings(queries: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Sets that share a signature early enough to be similar, were that the rarest that they share."""
+    signed = materialize(_signatures(queries.unionByName(entries, allowMissingColumns=True), threshold))
+    of_entries = signed.where("label IS NOT NULL").toDF("entry_words", "label", "signature", "entry_room")
+    met = lookup(signed.where("label IS NULL").drop("label"), of_entries, ["signature"], "inner")
+    at_most = F.least("room", "entry_room")
+    return met.where(_reaches(at_most, F.size("words") + F.size("entry_words") - at_most, threshold))
+
+
+def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair of words that could be the rarest two that a set shares with a similar one.
+
+    ``room`` is the most words that it could then share. Single words stand in for pairs in the sets
+    that could match one with too many pairs, or on only one word.
+    """
+    size, needed = F.size("words"), F.col("needed")
+
+    def place_numbers(first: Column, shared_so_far: int) -> Column:
+        return F.filter(F.sequence(F.lit(0), size - needed + shared_so_far), lambda place: place >= first)
+
+    def signature(*places: Column) -> Column:
+        words = F.array(*[F.get("ranked", place) for place in places])
+        return F.struct(F.xxhash64(words).alias("signature"), (len(places) + size - places[-1] - 1).alias("room"))
+
+    def pairs_from(first: Column) -> Column:
+        return F.transform(place_numbers(first + 1, 1), lambda second: signature(first, second))
+
+    firsts = place_numbers(F.lit(0), 0)
+    uses_singles = (needed == 1) | _reaches(size, F.lit(_MAX_PAIRED_SIZE + 1), threshold)
+    singles = F.when(uses_singles, F.transform(firsts, lambda first: signature(first)))
+    pairs = F.when(size <= _MAX_PAIRED_SIZE, F.flatten(F.transform(firsts, pairs_from)))
+    occurrences = sets.withColumn("word", F.explode("words"))
     return (
-        lookup(occurrences, occurrences.groupBy("word").count(), ["word"], "inner")
-        .groupBy("id", "label")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("ranked"))
-        .selectExpr("id", "label", "size(ranked) AS size", "posexplode(ranked.word) AS (rarer, word)")
-        .where(_reaches(F.col("size") - F.col("rarer"), F.col("size"), threshold))
+        lookup(occurrences, materialize(occurrences.groupBy("word").count()), ["word"], "inner")
+        .groupBy("words", "label")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("ranked"))
+        .withColumn("needed", F.ceil(size * threshold.numerator / threshold.denominator).cast("int"))
+        .select("words", "label", F.inline(F.flatten(F.array_compact(F.array(singles, pairs)))))
     )

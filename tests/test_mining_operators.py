@@ -9,7 +9,7 @@ import pytest
 
 from starmart.operators import graphs, itemsets
 from starmart.operators.pairs import frequent_items, frequent_pairs
-from starmart.operators.similarity import best_matches
+from starmart.operators.similarity import _meetings, best_matches
 from starmart.session import small_table
 from tests.rows import tuples
 
@@ -81,3 +81,13 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark, threshold):
         threshold,
     )
     assert {tuple(row.words): (row.label, row.similarity) for row in found.collect()} == expected
+
+
+def test_sets_from_a_small_vocabulary_rarely_meet_and_very_long_ones_still_do(spread_spark):
+    draw, words = random.Random(3), [f"w{number}" for number in range(300)]
+    sets = [sorted(draw.sample(words, 12)) for _ in range(2000)]
+    queries = small_table(spread_spark, zip([*sets[:1000], sorted(words[:60])]), "words array<string>")
+    entries = [*zip(sets[1000:], map(str, range(1000))), (sorted(words[:70]), "long")]
+    met = _meetings(queries, small_table(spread_spark, entries, "words array<string>, label string"), Fraction(3, 4))
+    labels = [row.label for row in met.select("label").collect()]
+    assert "long" in labels and len(labels) < 5000

@@ -237,6 +237,15 @@ def test_the_archive_builds_the_star_of_the_folders_that_pass(spark, medium_dir)
     assert_same_table(jobs.warehouse_build_from_files(spark, medium_dir), database.sql(definition("stored_sales")))
 
 
+def test_the_default_report_never_shuffles_facts_by_their_bare_keys(awkward_warehouse, awkward_dir, capsys):
+    report = awkward_warehouse.sql(jobs.QUARTERLY_SALES_SQL.replace("LIMIT 1000", "LIMIT 3"))
+    report.explain()
+    outer_joins = [step for step in capsys.readouterr().out.splitlines() if "SortMergeJoin" in step and "Outer" in step]
+    assert len(outer_joins) == 2 and all("-venta_key" in step for step in outer_joins)
+    database = connect(awkward_dir)
+    assert_same_table(report, database.sql(definition("warehouse_sql_report")))
+
+
 def test_the_star_is_the_same_with_shuffled_joins(awkward_warehouse, awkward_dir):
     database = connect(awkward_dir)
     assert_same_table(
