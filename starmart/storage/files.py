@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _PART_FILE = re.compile(r"part-\d+-[0-9a-f-]{36}.*\.parquet")
+_written_folders: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -70,7 +71,8 @@ def listed_uris(scan: DataFrame) -> DataFrame:
     The JVM deals out the listing that it already holds, so it enters neither Python nor a query plan.
     """
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    uris = spark._jsc.parallelize(jvm.java.util.Arrays.asList(scan._jdf.inputFiles())).rdd()
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing)).rdd()
     table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(table.toDF(), spark).toDF("uri")
 
@@ -104,6 +106,29 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def write_new_folder(rows: DataFrame, parent: str, prefix: str = "") -> str:
+    """Write rows as Parquet into a folder with a fresh name, and return that name."""
+    name = f"{prefix}{uuid.uuid4().hex}"
+    _written_folders.add(f"{parent}/{name}")
+    rows.write.parquet(f"{parent}/{name}")
+    return name
+
+
+def was_written_here(path: str) -> bool:
+    """Whether ``write_new_folder`` made this file in this process."""
+    folder, _, name = path.rpartition("/")
+    return folder in _written_folders and bool(_PART_FILE.fullmatch(name))
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a file that ``was_written_here``, and first its folder's mark of being complete."""
+    if not was_written_here(path):
+        raise PermissionError(f"{path} was not written by this process.")
+    for doomed in (f"{path.rpartition('/')[0]}/_SUCCESS", path):
+        file_system, location = _resolve(spark, doomed)
+        file_system.delete(location, False)
+
+
 class TemporaryFolder:
     """A folder that this object creates under a fresh name, and is the only one it can remove.
 

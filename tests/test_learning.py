@@ -50,7 +50,7 @@ def test_segments_are_tighter_than_any_single_score(spark, medium_dir, database,
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     assert np.mean(((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segments) >= 0.95
     assert spread_around_means(points, segments) < min(spread_around_means(points, scored[:, at]) for at in (4, 5, 6))
-    assert len(PipelineModel.load(str(tmp_path / "model")).stages[-1].clusterCenters()) == 5
+    assert len(PipelineModel.load(str(tmp_path / "run-1/model")).stages[-1].clusterCenters()) == 5
 
 
 def test_churn_scores_rank_about_as_well_as_recency_and_ignore_the_future(spark, medium_dir, database, tmp_path):
@@ -66,7 +66,8 @@ def test_churn_scores_rank_about_as_well_as_recency_and_ignore_the_future(spark,
 
     _, recency, churned, scores = map(np.array, zip(*found))
     assert area_under_roc(scores, churned) >= area_under_roc(recency, churned) - 0.05
-    assert json.loads((tmp_path / "metrics.json").read_text())["auc"] == pytest.approx(area_under_roc(scores, churned))
+    metrics = json.loads((tmp_path / "run-1/metrics.json").read_text())
+    assert metrics["auc"] == pytest.approx(area_under_roc(scores, churned))
 
     other_future = read_lines(spark, medium_dir).where(~F.datediff("fecha", F.lit(cutoff)).between(1, 89))
     assert [row[3] for row in tuples(score_churn(other_future).rows)] == pytest.approx(list(scores), abs=1e-6)
@@ -95,7 +96,7 @@ def test_recommendations_are_new_products_and_beat_popularity(spark, medium_dir,
         baseline_hits += len(later[customer] & set(unbought[:10]))
     assert not lists
     assert hits > 1.5 * baseline_hits
-    assert json.loads((tmp_path / "metrics.json").read_text()) == {"hits": hits, "baseline_hits": baseline_hits}
+    assert json.loads((tmp_path / "run-1/metrics.json").read_text()) == {"hits": hits, "baseline_hits": baseline_hits}
 
 
 def test_the_forecast_learns_weekdays_and_seasons_but_not_from_held_out_days(spark):
@@ -112,7 +113,7 @@ def test_the_forecast_learns_weekdays_and_seasons_but_not_from_held_out_days(spa
 
 def test_the_forecast_beats_the_regional_mean(spark, medium_dir, tmp_path):
     forecasts = tuples(jobs.daily_revenue_forecast(spark, medium_dir, str(tmp_path)), "actual", "forecast")
-    metrics = json.loads((tmp_path / "metrics.json").read_text())
+    metrics = json.loads((tmp_path / "run-1/metrics.json").read_text())
     assert sum(abs(actual - forecast) for actual, forecast in forecasts) == pytest.approx(metrics["forecast_error"])
     assert metrics["forecast_error"] < metrics["baseline_error"]
 

@@ -110,8 +110,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_local_session_without_a_shared_folder_keeps_its_settings(spark):
-    assert files.exists(spark, shared_folder(spark))
-    assert spark.sparkContext.getCheckpointDir() is None
+    unchangeable = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert files.exists(spark, shared_folder(SimpleNamespace(conf={}, sparkContext=unchangeable)))
 
 
 def test_a_second_result_takes_the_place_of_the_first_without_overwriting_it(spark, tmp_path):
