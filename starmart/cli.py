@@ -8,8 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import jobs
+from starmart.functions.date_spellings import SPELLINGS
 from starmart.incremental.star_load import load_deliveries, require_no_orphans
+from starmart.plans.staging import respell_dates
+from starmart.plans.star import TABLE_KEYS
 from starmart.session import open_session
+from starmart.storage.retention import unused_files
+from starmart.warehouse.approval import PUBLISHED, refresh_if_approved
 from starmart.warehouse.build import build_warehouse
 from starmart.warehouse.export import export_months
 from starmart.warehouse.store import Warehouse
@@ -44,14 +49,18 @@ def _show_validation(warehouse: Warehouse, summary: DataFrame) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build and validate a warehouse from a landing area, or from one workbook or CSV file."""
-    build = build_warehouse(spark, args.source, args.warehouse, args.day_first)
+    build = build_warehouse(spark, args.source, args.warehouse, args.day_first, args.spellings)
     return _show_validation(build.warehouse, build.validation)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild and validate a warehouse from a Parquet table of raw lines."""
-    raw = spark.read.parquet(args.lines)
-    Warehouse(spark, args.warehouse).refresh(raw, day_first=args.day_first, load_id=args.load_id)
+    raw = respell_dates(spark.read.parquet(args.lines), args.spellings, args.day_first)
+    warehouse, options = Warehouse(spark, args.warehouse), {"day_first": args.day_first, "load_id": args.load_id}
+    if not args.audited:
+        warehouse.refresh(raw, **options)
+    elif refresh_if_approved(warehouse, raw, **options) != PUBLISHED:
+        return 1
     return _validate(spark, args)
 
 
@@ -80,6 +89,14 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the size and path of each data file that the newest loads of a warehouse do not use."""
+    latest = Warehouse(spark, args.warehouse).snapshot()
+    for path, size in unused_files(latest, list(TABLE_KEYS), args.keep).items():
+        print(f"{size}\t{latest.path}/{path}")
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made job on a folder of source tables."""
     paths = {name: path for name, path in vars(args).items() if name in _JOB_PATHS}
@@ -101,9 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     build, refresh = add("build", _build, "source", "warehouse"), add("refresh", _refresh, "lines", "warehouse")
     for subparser in (build, refresh):
         subparser.add_argument("--day-first", action="store_true", help="slashed dates are day/month/year")
+        subparser.add_argument("--spellings", nargs="+", choices=SPELLINGS, default=(), help="further date spellings")
+    refresh.add_argument("--audited", action="store_true", help="hold back a load that is broken or has lost rows")
     refresh.add_argument("--load-id", help="name of this input; repeat it to resume a stopped refresh")
     add("load", _load, "feed", "warehouse")
     add("validate", _validate, "warehouse")
+    add("unused", _unused, "warehouse").add_argument("--keep", type=int, default=2, help="how many loads to keep")
     add("export", _export, "warehouse", "folder")
 
     with_result = [add("sql", _sql, "warehouse", "text")]

@@ -52,6 +52,11 @@ def account_changes(crm_records: DataFrame) -> DataFrame:
     return registered(changes).select("customer_id", *_CHANGE_ORDER, *_ACCOUNT_STATE)
 
 
+def current_accounts(crm_records: DataFrame) -> DataFrame:
+    """Each account as its latest record leaves it."""
+    return last_per_key(account_changes(crm_records), ["customer_id"], _CHANGE_ORDER, _ACCOUNT_STATE)
+
+
 def with_account_columns(customers: DataFrame) -> DataFrame:
     """A customer dimension made ready for ``merge_accounts``.
 
@@ -67,7 +72,7 @@ def merge_accounts(snapshot: Snapshot, crm_records: DataFrame, regions: Regions
 
     A live account that never bought becomes a member. Merging the same log again writes no rows.
     """
-    accounts = last_per_key(account_changes(crm_records), ["customer_id"], _CHANGE_ORDER, _ACCOUNT_STATE)
+    accounts = current_accounts(crm_records)
     is_live = F.col("is_live")
     country = F.coalesce(F.when(is_live, F.col("country")), stored_value("sales_country"))
 

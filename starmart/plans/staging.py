@@ -1,8 +1,11 @@
 """Staging: give raw text its working names and types, and drop lines that have no date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.date_spellings import first_reading
 from starmart.functions.parsing import parse_decimal, parse_timestamp
 from starmart.operators.filtering import filter_on_computed
 
@@ -40,6 +43,15 @@ def converted(source_column: str, day_first: bool = False) -> Column:
     return parse_decimal(F.col(source_column), NUMBER_TYPES[source_column])
 
 
+def respell_dates(raw: DataFrame, spellings: Sequence[str], day_first: bool = False) -> DataFrame:
+    """Rewrite the dates that staging would refuse, if one of the further ``spellings`` fits them."""
+    if not spellings:
+        return raw
+    text = F.col("invoicedate")
+    reread = F.when(converted("invoicedate", day_first).isNull(), first_reading(text, spellings)["time"].cast("string"))
+    return require_source_columns(raw).withColumn("invoicedate", F.coalesce(reread, text))
+
+
 def convert(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Rename and type the source columns of every row. Other columns pass through."""
     conversions = {name: converted(name, day_first) for name in ("invoicedate", *NUMBER_TYPES)}

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.enrichment import read_lines
 from starmart.plans.star import read_star
-from starmart.reports import bridges, customers, estimates, invoices, periods, products, revenue
-from starmart.storage.snapshot import save_result
+from starmart.reports import bridges, customers, estimates, invoices, periods, products, returns, revenue
+from starmart.storage.scratch import scratch_path
+from starmart.storage.snapshot import Snapshot, save_result
 
 
 def cancellation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,16 @@ def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.match_cancellations(read_lines(spark, data_dir))
 
 
+def returns_allocation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Net sales by sale date. Writes each return's ``allocations`` to purchases, oldest first, and its ``rests``."""
+    movements = returns.movements_of(read_lines(spark, data_dir))
+    snapshot, found = Snapshot(spark, output or scratch_path(spark, "returns")), returns.allocate(movements)
+    stored = returns.Allocation(*[snapshot.replace(table, rows) for table, rows in zip(found._fields, found)])
+    returns.require_balance(movements, stored)
+    snapshot.publish()
+    return returns.net_sales(movements, stored)
+
+
 def invoice_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of whole invoices: 5% of the sales and 25% of the cancellations."""
     return invoices.audit_sample(read_lines(spark, data_dir))

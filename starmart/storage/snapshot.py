@@ -6,12 +6,11 @@ readers follow the highest one, so a load that stops half-way is invisible::
     <path>/_versions/0000000002.json
     <path>/<table>/<write id>/part-*.parquet
 
-Nothing is deleted. Earlier versions stay readable until their files are expired from outside.
+Earlier versions stay readable until ``retention`` frees them, or their files are expired from outside.
 """
 
 import json
 import re
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence, Set
 
@@ -60,6 +59,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        if version and self.is_freed(version):
+            raise FileNotFoundError(f"The files of version {version} at {self.path} have been freed.")
         self.version = self._latest_version() if version is None else version
         manifest = json.loads(files.read_text(spark, self._manifest_path(self.version))) if self.version else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
@@ -161,6 +162,14 @@ class Snapshot:
             raise RuntimeError(f"Another writer has published to {self.path} in the meantime.") from error
         self.version += 1
 
+    def mark_freed(self) -> None:
+        """Make opening this version fail from now on, as its files are about to go."""
+        files.create_text(self.spark, f"{self._manifest_path(self.version)}.freed", "")
+
+    def is_freed(self, version: int) -> bool:
+        """Whether a version at this path can no longer be opened."""
+        return files.exists(self.spark, f"{self._manifest_path(version)}.freed")
+
     def _add_files(self, table: str, folder: str, in_place_of: Set[str] = frozenset()) -> None:
         """Only the folders that lose a file are listed; the others stay in the manifest by name."""
         entry = self._tables[table]
@@ -194,9 +203,8 @@ class Snapshot:
         return read_stored(self.spark, self._schema(table), [f"{self.path}/{path}" for path in paths])
 
     def _write(self, table: str, rows: DataFrame, prefix: str = "") -> str:
-        folder = f"{_checked_name(table)}/{prefix}{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
+        name = files.write_new_folder(rows, f"{self.path}/{_checked_name(table)}", prefix)
+        return f"{table}/{name}"
 
 
 def initialised(spark: SparkSession, path: str | None, tables: Mapping[str, Callable[[], DataFrame]]) -> Snapshot:

@@ -93,17 +93,16 @@ def resolve_keys(feed: DataFrame, products: DataFrame, customers: DataFrame, pat
     return maintain(arriving.select("feed_pos", "invoice_no", "stock_code", "customer_id", "valor_bruto"), path, append)
 
 
-def release_parked(snapshot: Snapshot, products: DataFrame, customers: DataFrame) -> DataFrame:
+def move_resolvable(snapshot: Snapshot, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Move the parked lines whose members have arrived since to the resolved ones, and return them.
 
-    Call this between two runs of ``resolve_keys``, once the dimensions have caught up.
+    Call this between two runs of ``resolve_keys``, once the dimensions have caught up, and then publish.
     """
     with scratch_scope(snapshot.spark):
         waiting = snapshot.read(PARKED_TABLE).drop(PRODUCT.key, CUSTOMER.key, "parked")
         keyed = _MemberKeys(products, customers).attach(waiting)
         released = snapshot.append(RESOLVED_TABLE, keyed.where("NOT parked"))
         snapshot.replace(PARKED_TABLE, keyed.where("parked"))
-    snapshot.publish()
     return released
 
 

@@ -1,11 +1,13 @@
 """The whole way from delivered files to a validated warehouse."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.logs import warn_about
+from starmart.plans.staging import respell_dates
 from starmart.quality import gate
 from starmart.sources.landing import FILE_ORDER, extract
 from starmart.storage.scratch import scratch_scope
@@ -37,14 +39,18 @@ class Build:
     validation: DataFrame
 
 
-def build_warehouse(spark: SparkSession, source_path: str, warehouse_path: str, day_first: bool = False) -> Build:
+def build_warehouse(
+    spark: SparkSession, source_path: str, warehouse_path: str, day_first: bool = False, spellings: Sequence[str] = ()
+) -> Build:
     """Extract a landing area, load the folders that pass the gate, and validate what was stored.
 
+    ``spellings`` names further ways in which dates may be written; see ``functions.date_spellings``.
     If no folder passes, nothing is written and the warehouse stays as it was.
     """
     warehouse = Warehouse(spark, warehouse_path)
     with scratch_scope(spark):
         extracted = extract(spark, source_path)
+        extracted = replace(extracted, rows=respell_dates(extracted.rows, spellings, day_first))
         blocking = gate.blockers(extracted, day_first)
         warn_about(log, "Blocked from loading", blocking)
         if gate.admitted(extracted.files, blocking).isEmpty():

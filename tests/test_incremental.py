@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from starmart.incremental import customers, deliveries, summary
+from starmart.incremental import customers, deliveries, products, summary
 from starmart.incremental.star_load import load_deliveries, require_no_orphans
 from starmart.plans.dimensions import CUSTOMER, PRODUCT
 from starmart.plans.facts import FACT_TABLE
@@ -57,6 +57,15 @@ def test_a_star_load_survives_a_stop_and_never_reuses_a_key(spark, tmp_path):
         require_no_orphans(warehouse)
 
 
+def test_a_product_keeps_its_key_and_logs_its_renames(spark):
+    initial = products.with_change_log(PRODUCT.build(enriched_table(spark, [line(stockcode="M")])))
+    stored = initialised(spark, None, {PRODUCT.table: lambda: initial})
+    names = [(1, "M", "MUG"), (1, "A", "JUG"), (2, "M", "CUP"), (3, "M", None), (3, "A", "JUG")]
+    rows = [delivered(at, batch, stockcode=code, description=name) for at, (batch, code, name) in enumerate(names)]
+    assert products.upsert_products(stored, feed_table(spark, rows)) == [1, 2, 3]
+    assert tuples(stored.read(PRODUCT.table)) == [(1, "M", "SIN DESCRIPCIÓN", None, 2, 3), (2, "A", "JUG", 1, 0, None)]
+
+
 def test_a_closed_account_gives_the_customer_its_own_country_back(spark):
     initial = customers.with_account_columns(
         CUSTOMER.build(enriched_table(spark, [line(customerid="5", country="Spain")]))

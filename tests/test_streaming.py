@@ -115,8 +115,10 @@ def test_a_parked_line_is_released_once_its_product_is_known(spark, tmp_path):
     stream = Stream(spark, tmp_path, lambda rows, path: feed.resolve_keys(rows, at_first, customers, path))
     stream.deliver(feed_table(spark, [delivered(at, 1, stockcode=code) for at, code in enumerate(["A1", "B2", "C3"])]))
 
-    assert tuples(feed.release_parked(Snapshot(spark, stream.path), products, customers), "feed_pos") == [(1,)]
-    assert feed.release_parked(Snapshot(spark, stream.path), products, customers).isEmpty()
+    for expected in ([(1,)], []):
+        tables = Snapshot(spark, stream.path)
+        assert tuples(feed.move_resolvable(tables, products, customers), "feed_pos") == expected
+        tables.publish()
     assert stream.table(feed.RESOLVED_TABLE, "stock_code", "producto_key") == [("A1", 1), ("B2", 2)]
     assert stream.table(feed.PARKED_TABLE, "stock_code") == [("C3",)]
 
