@@ -42,22 +42,22 @@ from starmart.session import shuffle_partitions
 from starmart.storage.scratch import materialize
 
 MIN_LENGTH = 400
-BUCKET_WINDOWS = 1 << 18
+BUCKET_BYTES = 1 << 19
 
 _SPANS = "array<struct<start: int, end: int>>"
 _SORTED = f"document {KEY_TYPE}, spans {_SPANS}, open array<struct<digest: binary, start: int>>"
 # Small groups are sorted together, as many as stay in the processor's cache.
-_WINDOWS_PER_SORT = 1 << 14
+_BYTES_PER_SORT = 1 << 16
 
 
 def repeated_spans(
-    documents: DataFrame, min_length: int = MIN_LENGTH, keep_first: bool = True, bucket_windows: int = BUCKET_WINDOWS
+    documents: DataFrame, min_length: int = MIN_LENGTH, keep_first: bool = True, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """A stored table of each ``document`` that has bytes to remove, and their maximal ``spans`` in order.
 
     Those are the bytes of every window that also starts earlier in the corpus or, unless
-    ``keep_first``, anywhere else; overlapping copies count. ``bucket_windows`` is about the most
-    suffixes that a task sorts at once, and has no effect on the result.
+    ``keep_first``, anywhere else; overlapping copies count. ``bucket_bytes`` is about the most
+    text that a task sorts at once, and has no effect on the result.
 
     A null text is empty. Rows without an id come first, different texts with one id are ordered by
     their hash, and rows that repeat both id and text are one document. Other columns are ignored.
@@ -66,7 +66,7 @@ def repeated_spans(
         raise ValueError("The minimum length must be positive.")
     texts = documents.select("doc_id", "text").where(F.octet_length("text") >= min_length)
     whole_texts, segments = _outline(texts, min_length, keep_first)
-    buckets = _contested_bytes(texts, segments, min_length, bucket_windows)
+    buckets = _contested_bytes(texts, segments, min_length, bucket_bytes)
     in_buckets = materialize(buckets.mapInArrow(partial(_sort_buckets, min_length, keep_first), _SORTED))
     spans = whole_texts.union(in_buckets.select("document", F.inline("spans")))
     return materialize(_merged(spans.union(_across_buckets(in_buckets, min_length, keep_first))))
@@ -114,11 +114,12 @@ def _copies(rows: DataFrame, position: Column, keep_first: bool) -> DataFrame:
     return repeated.where(position != F.col("first")) if keep_first else repeated
 
 
-def _contested_bytes(texts: DataFrame, segments: DataFrame, min_length: int, bucket_windows: int) -> DataFrame:
+def _contested_bytes(texts: DataFrame, segments: DataFrame, min_length: int, bucket_bytes: int) -> DataFrame:
     """The segments whose anchor occurs more than once, with their ``content``, sorted into buckets."""
+    size = F.col("windows") + min_length - 1
     shared = (
         segments.groupBy("anchor")
-        .agg(F.sum("occurrences").alias("occurrences"), F.ceil(F.sum("windows") / bucket_windows).alias("buckets"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.ceil(F.sum(size) / bucket_bytes).alias("buckets"))
         .where("occurrences > 1")
     )
     salt = F.pmod(F.xxhash64("document", "start"), "buckets")
@@ -129,7 +130,7 @@ def _contested_bytes(texts: DataFrame, segments: DataFrame, min_length: int, buc
     wanted = materialize(contested.groupBy("document").agg(F.collect_list(segment).alias("wanted")))
 
     owners = sieve(texts, wanted).suspects.select("document", "wanted", as_bytes("row.text").alias("content"))
-    content = F.substring("content", F.col("start") + 1, F.col("windows") + min_length - 1)
+    content = F.substring("content", F.col("start") + 1, size)
     cut = owners.dropDuplicates(["document"]).select("document", F.inline("wanted"), "content")
     tasks = shuffle_partitions(texts.sparkSession)
     return cut.withColumn("content", content).repartition(tasks, "bucket").sortWithinPartitions("bucket")
@@ -137,9 +138,8 @@ def _contested_bytes(texts: DataFrame, segments: DataFrame, min_length: int, buc
 
 def _sort_buckets(min_length: int, keep_first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "bucket"):
-        heads = run_starts(batch["bucket"].to_numpy())
-        bounds = np.append(heads, len(batch))
-        for part in stretches(np.add.reduceat(batch["windows"].to_numpy(), heads), _WINDOWS_PER_SORT):
+        bounds = np.append(run_starts(batch["bucket"].to_numpy()), len(batch))
+        for part in stretches(np.diff(byte_symbols(batch["content"]).offsets[bounds]), _BYTES_PER_SORT):
             yield _sort_segments(batch[bounds[part.start] : bounds[part.stop]], min_length, keep_first)
 
 

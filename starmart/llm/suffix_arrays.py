@@ -1,43 +1,58 @@
 """The suffix, longest-common-prefix and longest-previous-factor arrays of one task's share of a corpus."""
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-_RANK = np.dtype(">u8")
-_BYTES_PER_PASS = 56
+_WORD_BYTES = 8
 
 
 def sort_suffixes(content: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` by their first ``depth`` bytes, which must all exist.
 
     Returns the order, as places in ``starts``, and the length up to ``depth`` that each suffix in that
-    order shares with the one before. Each pass sorts only the suffixes that are still tied, by their
-    rank so far and their next few bytes, so memory does not grow with the depth.
+    order shares with the one before. This is prefix doubling (Manber and Myers, 1993), except that a
+    key holds as many ranks as fit into 64 bits, so that 400 bytes take about four sorts.
     """
-    order, common = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-    tied = np.arange(len(starts))
-    for done in range(0, depth, _BYTES_PER_PASS):
-        if len(tied) < 2:
-            break
-        width = min(_BYTES_PER_PASS, depth - done)
-        keys = np.zeros((len(tied), _RANK.itemsize + _BYTES_PER_PASS), np.uint8)
-        keys.view(_RANK)[:, 0] = np.cumsum(common[tied] < done)
-        next_bytes = sliding_window_view(content, width)[starts[order[tied]] + done]
-        keys[:, _RANK.itemsize : _RANK.itemsize + width] = next_bytes
-        by_key = np.argsort(keys.view(f"S{keys.shape[1]}").ravel(), kind="stable")
-        order[tied], keys = order[tied[by_key]], keys[by_key]
-
-        shared = np.minimum(_common_with_next(keys) - _RANK.itemsize, width)
-        common[tied[1:][shared >= 0]] = done + shared[shared >= 0]
-        is_tie = shared == width
-        tied = tied[np.append(is_tie, False) | np.append(False, is_tie)]
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    padded = np.pad(content, (0, depth + _WORD_BYTES))
+    length = min(_WORD_BYTES, depth)
+    keys = np.ndarray(len(content), ">u8", padded, strides=1) >> 8 * (_WORD_BYTES - length)
+    ranks_by_length = {1: padded}
+    while length < depth:
+        ranks = ranks_by_length[length] = _dense_ranks(keys, len(padded))
+        bits = int(ranks.max()).bit_length()
+        longer = min(length * (64 // bits), depth)
+        keys = np.zeros(len(content), np.uint64)
+        for offset in [*range(0, longer - length, length), longer - length]:
+            keys <<= bits
+            keys |= ranks[offset : offset + len(content)]
+        length = longer
+
+    order = np.argsort(keys[starts])
+    ordered = starts[order]
+    common = np.full(len(starts), depth)
+    unequal = np.flatnonzero(np.diff(keys[ordered]) != 0)
+    common[0], common[unequal + 1] = 0, _common_lengths(ordered[unequal], ordered[unequal + 1], ranks_by_length)
     return order, common
 
 
-def _common_with_next(rows: np.ndarray) -> np.ndarray:
-    differs = rows[1:] != rows[:-1]
-    first = differs.argmax(axis=1)
-    return np.where(differs[np.arange(len(first)), first], first, rows.shape[1])
+def _dense_ranks(keys: np.ndarray, size: int) -> np.ndarray:
+    """Each key's rank from 1 among the distinct keys, followed by zeros."""
+    order = np.argsort(keys)
+    ordered, ranks = keys[order], np.zeros(size, np.uint32)
+    ranks[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]), dtype=np.uint32)
+    return ranks
+
+
+def _common_lengths(left: np.ndarray, right: np.ndarray, ranks_by_length: dict[int, np.ndarray]) -> np.ndarray:
+    """The common prefix of pairs of suffixes that differ, found by skipping equal ranks, longest first."""
+    common = np.zeros(len(left), np.int64)
+    for length, ranks in reversed(ranks_by_length.items()):
+        equal = np.flatnonzero(ranks[left + common] == ranks[right + common])
+        while len(equal):
+            common[equal] += length
+            equal = equal[ranks[left[equal] + common[equal]] == ranks[right[equal] + common[equal]]]
+    return common
 
 
 def longest_previous_factors(positions: np.ndarray, common: np.ndarray, shortest: int = 1) -> np.ndarray:

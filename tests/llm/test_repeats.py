@@ -18,7 +18,8 @@ from starmart.llm.repeats import remove_repeats, repeated_spans
 from starmart.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from tests.llm.corpora import counted, documents_of, prose, texts_in
 
-repetitive_bytes = st.lists(st.sampled_from([b"a", b"\x00", b"\xff", b"ab" * 40]), min_size=1, max_size=12).map(b"".join)
+fragments = st.sampled_from([b"a", b"\x00", b"\xff", b"ab" * 40])
+repetitive_bytes = st.lists(fragments, min_size=1, max_size=12).map(b"".join)
 
 
 def plain_spans(texts: list[bytes], length: int, keep_first: bool) -> list[list[tuple[int, int]]]:
@@ -73,7 +74,7 @@ def test_a_passage_in_many_documents_is_exact_when_its_groups_are_split(cluster_
     texts += [texts[0], "ab" * 5000, "a" * 41, "a" * 39, passage[:20], passage[20:], prose(30, 2)]
     rows = list(enumerate(texts))
     generator.shuffle(rows)
-    found = repeated_spans(documents_of(cluster_spark, rows), 40, keep_first, bucket_windows=100).collect()
+    found = repeated_spans(documents_of(cluster_spark, rows), 40, keep_first, bucket_bytes=300).collect()
     expected = plain_spans([text.encode() for text in texts], 40, keep_first)
     assert {row.document.doc_id: row.spans for row in found} == {row: cut for row, cut in enumerate(expected) if cut}
 
