@@ -24,7 +24,7 @@ class BloomFilter:
     It never misses a key. Given more keys than fit, it only lets more strangers through.
     """
 
-    def __init__(self, table: DataFrame, key_hash: Column, words_per_key: float, max_size_log2: int):
+    def __init__(self, table: DataFrame, key_hash: Column, words_per_key: float, max_size_log2: int = 22):
         self._size = 1 << min(int(table.count() * words_per_key).bit_length(), max_size_log2)
         by_word = table.groupBy(key_hash.bitwiseAND(self._size - 1).alias("word_no"))
         self._words = materialize(by_word.agg(F.bit_or(_bits(key_hash)).alias("word")))

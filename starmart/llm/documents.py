@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from starmart.llm.bloom import BloomFilter
 
 KEY_TYPE = "struct<doc_id: bigint, variant: bigint>"
-# Four million words of 16 bytes each are the most that is broadcast.
-_MAX_FILTER_SIZE_LOG2 = 22
 
 
 def document_key() -> Column:
@@ -37,7 +35,7 @@ def sieve(documents: DataFrame, findings: DataFrame) -> Sieved:
     Keeping each row in a struct means that none of its column names can clash with a finding's.
     """
     key_hash = F.xxhash64("document")
-    known = BloomFilter(findings, key_hash, words_per_key=0.25, max_size_log2=_MAX_FILTER_SIZE_LOG2)
+    known = BloomFilter(findings, key_hash, words_per_key=0.25)
     rows = known.mark(documents.select(F.struct("*").alias("row"), document_key()), key_hash, "is_suspect")
     suspects = rows.where("is_suspect").drop("is_suspect").join(findings, "document", "left")
     return Sieved(rows.where("NOT is_suspect").drop("is_suspect"), suspects)

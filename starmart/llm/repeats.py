@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from starmart.llm import anchors
+from starmart.llm.bloom import BloomFilter
 from starmart.llm.documents import KEY_TYPE, document_key, sieve
 from starmart.llm.runtime import (
     as_bytes,
@@ -37,7 +38,7 @@ from starmart.llm.runtime import (
 )
 from starmart.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from starmart.llm.texts import byte_symbols
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import Lookup, lookup
 from starmart.session import shuffle_partitions
 from starmart.storage.scratch import materialize
 
@@ -126,7 +127,10 @@ def _contested_bytes(texts: DataFrame, segments: DataFrame, min_length: int, buc
     segment = F.struct(
         F.xxhash64("anchor", salt).alias("bucket"), (F.col("buckets") > 1).alias("is_split"), "start", "windows"
     )
-    contested = lookup(segments, materialize(shared.drop("occurrences")), ["anchor"], "inner")
+    shared = materialize(shared.drop("occurrences"))
+    known = BloomFilter(shared, F.xxhash64("anchor"), words_per_key=0.25)
+    likely = known.mark(segments, F.xxhash64("anchor"), "is_likely").where("is_likely")
+    contested = Lookup(shared, ["anchor"]).join(likely, "inner", keys_like=segments)
     wanted = materialize(contested.groupBy("document").agg(F.collect_list(segment).alias("wanted")))
 
     owners = sieve(texts, wanted).suspects.select("document", "wanted", as_bytes("row.text").alias("content"))
