@@ -72,4 +72,5 @@ def write_shards(documents: DataFrame, shards: int, path: str) -> None:
     for shard in reversed(range(1, max(first_ids, default=0) + 1)):
         bounds.append(first_ids[shard] if shard in first_ids else bounds[-1])
     sharded = documents.withColumn("shard", bounds_reached(F.col("doc_id"), bounds[::-1]))
-    sharded.repartitionByRange("doc_id").sortWithinPartitions("shard", "doc_id").write.parquet(path, partitionBy="shard")
+    in_order = sharded.repartitionByRange("doc_id").sortWithinPartitions("shard", "doc_id")
+    in_order.write.parquet(path, partitionBy="shard")

@@ -46,7 +46,7 @@ def test_overlaps_with_substitutions_equal_brute_force(cluster_spark):
     generator = random.Random(0)
     items = [(number, prose(length, number)) for number, length in enumerate([6, 7, 12, 13, 16, 20, 40, 60, 700])]
     items += [items[5], (None, prose(30, 99)), (50, "no " * 20), (51, None)]
-    documents = [(900, "no " * 40), (901, " ".join(items[6][1].split()[:9])), (902, " ".join(items[6][1].split()[9:18]))]
+    documents = [(900, "no " * 40), (901, " ".join(words(40, 6)[:9])), (902, " ".join(words(40, 6)[9:18]))]
     for doc_id in range(150):
         quoted, rate = generator.choice(items[:11])[1].split(), generator.choice([0, 0.1, 0.2, 0.3])
         edited = [word.upper() + "," if generator.random() > rate else "other" for word in quoted]
