@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.session import shuffle_partitions
 
+RING_ORDER = ("range", "is_copy", "doc_id", "variant")
 # Ranges are dealt to tasks by hash, which evens out only if there are several for each task.
 _RANGES_PER_TASK = 8
 
@@ -44,9 +45,10 @@ def as_ring(documents: DataFrame) -> DataFrame:
     opens_range = F.col("doc_id") == F.get(_array_of(bounds), F.col("range"))
     is_copy = F.explode(F.when(opens_range, F.lit([False, True])).otherwise(F.lit([False])))
     own_or_previous = F.pmod(F.col("range") - F.col("is_copy").cast("int"), F.lit(max(len(bounds), 1)))
-    return numbered.withColumn("is_copy", is_copy).withColumn("range", own_or_previous)
+    ring = numbered.withColumn("is_copy", is_copy).withColumn("range", own_or_previous)
+    return ring.repartition(ranges // _RANGES_PER_TASK, "range")
 
 
 def of_next(column: str) -> Column:
-    """A column's value in the next row of a ring. All uses on one ring share a single shuffle."""
-    return F.lead(column).over(Window.partitionBy("range").orderBy("is_copy", "doc_id", "variant"))
+    """A column's value in the next row of a ring. The ring is already partitioned for it."""
+    return F.lead(column).over(Window.partitionBy(RING_ORDER[0]).orderBy(*RING_ORDER[1:]))

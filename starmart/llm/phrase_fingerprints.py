@@ -5,6 +5,7 @@ likeness of two texts is the Jaccard similarity of their phrase sets, which the
 hashes of each suffice to estimate.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.hashing import SliceHasher
-from starmart.llm.id_ranges import of_next
-from starmart.llm.runtime import as_text, lists_by_row, offsets_of, run_starts, text_function
+from starmart.llm.id_ranges import RING_ORDER
+from starmart.llm.runtime import SLICE_BYTES, as_text, lists_by_row, offsets_of, run_starts, stretches, text_function
 from starmart.llm.texts import byte_symbols
 
 SIGNATURE_SIZE = 128
@@ -68,14 +69,31 @@ def compare_revisions(ring: DataFrame) -> DataFrame:
     ``near_edited``. As a yardstick, ``near_next`` is the text's likeness to the next document's, or
     1 if there is no other. A null text is empty, and every row is returned, repeated ones too.
     """
-    signed = ring.withColumns({"text": signature("text"), "edited_text": signature("edited_text")})
-    compared = signed.withColumn("near_next", F.coalesce(of_next("text"), "text")).where("NOT is_copy")
     results = {
-        "fingerprint": as_hex("text"),
-        "edited_fingerprint": as_hex("edited_text"),
-        "near_edited": likeness("text", "edited_text"),
-        "near_next": likeness("text", "near_next"),
+        "fingerprint": as_hex("own"),
+        "edited_fingerprint": as_hex("edited"),
+        "near_edited": likeness("own", "edited"),
+        "near_next": likeness("own", "next"),
     }
-    used_up = {"text", "edited_text", "range", "variant", "is_copy", *results}
-    kept = [compared[f"`{name}`"] for name in ring.columns if name.lower() not in used_up]
-    return compared.select(*kept, *[result.alias(name) for name, result in results.items()])
+    used_up = {"text", "edited_text", *RING_ORDER, *results} - {"doc_id"}
+    row = F.struct(*[ring[f"`{name}`"] for name in ring.columns if name.lower() not in used_up]).alias("row")
+    texts = [as_text(name).alias(name) for name in ("text", "edited_text")]
+    ordered = ring.sortWithinPartitions(*RING_ORDER).select(row, "is_copy", *texts)
+    signatures = [F.lit(None).cast("array<int>").alias(name) for name in ("own", "edited", "next")]
+    signed = ordered.mapInArrow(_sign_in_order, ordered.select("row", "is_copy", *signatures).schema)
+    return signed.where("NOT is_copy").select("row.*", *[result.alias(name) for name, result in results.items()])
+
+
+def _sign_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sign both texts of each row, and hold the row back until the next one's signature is known."""
+    held = None
+    for batch in batches:
+        for part in stretches(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+            signed = batch[part].select(["row", "is_copy"])
+            for name, texts in (("own", batch["text"]), ("edited", batch["edited_text"])):
+                signed = signed.append_column(name, _signatures(texts[part], SIGNATURE_SIZE))
+            signed = pa.concat_batches([held, signed]) if held else signed
+            yield signed[:-1].append_column("next", signed["own"][1:])
+            held = signed[-1:]
+    if held:
+        yield held.append_column("next", held["own"])
