@@ -12,7 +12,7 @@ from starmart.llm.decontamination import contamination_report
 from starmart.llm.language import fit_languages
 from starmart.llm.quality import fit_quality
 from starmart.llm.repeats import mark_repeats
-from starmart.llm.runtime import as_bytes, prepare_session
+from starmart.llm.runtime import as_bytes, as_text, prepare_session
 from starmart.llm.sharding import assign_shards, stored_size
 from starmart.llm.simhash import near_duplicate_groups
 from starmart.llm.token_files import read_token_files, write_token_files
@@ -115,7 +115,7 @@ def token_file_round_trip(
     """Write the corpus as token files, and return each document's place, length and checksum as read back."""
     documents, path = read_table(spark, data_dir, "documents"), output or scratch_path(spark, "tokens")
     tokenizer = WordTokenizer(spark, tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
-    write_token_files(documents, tokenizer.encode("text", END_OF_DOCUMENT), path)
+    write_token_files(documents, as_text("text"), path, tokenizer.batch_encoder(END_OF_DOCUMENT))
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", token_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -15,7 +15,7 @@ those are published last, so the file of a task that was lost or run twice is ne
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import chain
 
@@ -48,13 +48,18 @@ class DamagedFile(ValueError):
 
 
 def write_token_files(
-    documents: DataFrame, ids: Column, path: str, block_tokens: int = 1 << 19, table_tokens: int = 1 << 23
+    documents: DataFrame,
+    content: Column,
+    path: str,
+    to_ids: Callable[[pa.Array], pa.Array] = lambda ids: ids,
+    block_tokens: int = 1 << 19,
+    table_tokens: int = 1 << 22,
 ) -> None:
-    """Write the packed ``ids`` of every row by ascending ``doc_id``, in place of the folder's earlier corpus.
+    """Write the token ids of every row by ascending ``doc_id``, in place of the folder's earlier corpus.
 
-    ``ids`` is evaluated after the rows are sorted, so a tokenizer given here runs once. A block has
-    about ``block_tokens`` ids, or one longer document, and a table serves about ``table_tokens``,
-    which is also what a task holds in memory.
+    ``content`` is the packed ids, or what ``to_ids`` turns into them. A tokenizer given that way runs
+    once, after the sort and in the writing process. A block has about ``block_tokens`` ids, or one
+    longer document, and a table serves about ``table_tokens``, which is also what a task holds in memory.
 
     Null ids are written as an empty document. Rows without a ``doc_id`` come first, and rows with
     the same one are all written, side by side. An empty table gives a folder without data files.
@@ -62,8 +67,8 @@ def write_token_files(
     spark = documents.sparkSession
     create_folder(spark, f"{path}/data")
     ordered = documents.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id")
-    rows = ordered.select(F.col("doc_id").cast("long"), ids.alias("ids"))
-    write = partial(_write_file, arrow_uri(spark, f"{path}/data"), block_tokens, table_tokens)
+    rows = ordered.select(F.col("doc_id").cast("long"), content.alias("content"))
+    write = partial(_write_file, arrow_uri(spark, f"{path}/data"), to_ids, block_tokens, table_tokens)
     blocks = materialize(rows.mapInArrow(write, from_arrow_schema(_CHECKPOINT)))
 
     # One row per task, so both the window and the broadcast are as small as the partition count.
@@ -105,9 +110,10 @@ def _sections(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.Rec
 
 
 def _write_file(
-    folder_uri: str, block_tokens: int, table_tokens: int, batches: Iterator[pa.RecordBatch]
+    folder_uri: str, to_ids: Callable, block_tokens: int, table_tokens: int, contents: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one partition under a name of this attempt's own, and yield its checkpoints."""
+    batches = (pa.record_batch({"doc_id": batch["doc_id"], "ids": to_ids(batch["content"])}) for batch in contents)
     first_batch = next(batches, None)
     if first_batch is None:
         return

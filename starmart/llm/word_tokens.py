@@ -1,6 +1,6 @@
 """Token ids from a ``tokenizers`` file whose tokens never span or include white space."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.runtime import BATCH_BYTES, as_text, offsets_of, text_function
@@ -76,8 +75,11 @@ class WordTokenizer:
             raise ValueError(f"The tokens of {path} depend on white space.")
         self._encoder = spark.sparkContext.broadcast(WordEncoder(definition))
 
+    def batch_encoder(self, end_id: int | None = None) -> Callable[[pa.Array], pa.Array]:
+        """A function for tasks: the packed ids of each text in a batch, followed by ``end_id`` if given."""
+        encoder, ending = self._encoder, np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
+        return lambda texts: pc.binary_join_element_wise(encoder.value.encode(texts), ending, b"")
+
     def encode(self, text: Column | str, end_id: int | None = None) -> Column:
-        """The packed ids of the whole text, followed by ``end_id`` if given. A null text is empty."""
-        encoder = self._encoder
-        ids = text_function(lambda texts: encoder.value.encode(texts), "binary", BATCH_BYTES)(as_text(text))
-        return ids if end_id is None else F.concat(ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
+        """The same as a column, for the whole text. A null text is empty."""
+        return text_function(self.batch_encoder(end_id), "binary", BATCH_BYTES)(as_text(text))
