@@ -105,7 +105,7 @@ class Codec:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._merge)
+        return PieceCache()
 
     def _merge(self, pre_tokens: Sequence[str]) -> Symbols:
         pieces = [_to_piece(pre_token.encode()) for pre_token in pre_tokens]
@@ -119,7 +119,7 @@ class Codec:
         """The packed ids of each text."""
         pre_tokens = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
         lists = [pa.array([found], pa.list_(pa.string())) for found in pre_tokens]
-        return self._cache.encode(pa.concat_arrays(lists))
+        return self._cache.encode(pa.concat_arrays(lists), self._merge)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each row of packed ids stands for."""

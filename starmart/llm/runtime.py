@@ -17,7 +17,7 @@ from starmart.storage.scratch import shared_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 # Arrays of eight bytes per character stay in the processor's cache at this size.
 SLICE_BYTES = 128 << 10
 
@@ -78,11 +78,19 @@ def text_function(
     def on_slices(*columns: pa.Array) -> pa.Array:
         sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy() + bytes_per_row
         parts = stretches(sizes, slice_bytes)
-        return pa.concat_arrays([compute(*[column[part] for column in columns]) for part in parts])
+        results = pa.concat_arrays([compute(*[column[part] for column in columns]) for part in parts])
+        release_memory()
+        return results
 
     return F.arrow_udf(on_slices, returns)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would else keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by a numeric ``key`` anew, so that no key spans two of them."""
     held = None

@@ -63,22 +63,22 @@ def _binary(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class PieceCache:
-    """Encodes texts that are cut into pieces, calling ``encode_pieces`` only for pieces it does not know.
+    """Encodes texts that are cut into pieces, asking a tokenizer only for the pieces that it does not know.
 
     Once it knows more than ``capacity`` bytes of pieces and ids, it keeps the most used that fill half.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Symbols], capacity: int = 32 << 20):
-        self._encode_pieces, self._capacity = encode_pieces, capacity
+    def __init__(self, capacity: int = 12 << 20):
+        self._capacity = capacity
         self._pieces, self._ids, self._uses = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0)
 
-    def encode(self, texts: pa.ListArray) -> pa.Array:
+    def encode(self, texts: pa.ListArray, encode_pieces: Callable[[list[str]], Symbols]) -> pa.Array:
         """The packed ids of each list of pieces."""
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, texts.flatten().cast(pa.string())]).dictionary_encode()
         self._pieces, numbers = numbered.dictionary, numbered.indices[known:]
         if len(self._pieces) > known:
-            self._ids = pa.concat_arrays([self._ids, pack(self._encode_pieces(self._pieces[known:].to_pylist()))])
+            self._ids = pa.concat_arrays([self._ids, pack(encode_pieces(self._pieces[known:].to_pylist()))])
         uses = np.bincount(numbers, minlength=len(self._pieces)).astype(np.float32)
         uses[:known] += self._uses
         self._uses = uses

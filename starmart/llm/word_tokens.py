@@ -17,6 +17,8 @@ from starmart.llm.token_ids import ID_TYPE, PieceCache
 
 _DIVIDER = "\x01"
 _WORDS_PER_CALL = 500
+# An unknown word costs this tokenizer about as much as a hundred known ones.
+_CACHE_BYTES = 24 << 20
 _PROBE = "One  word, two\nwords\tand 3 more. "
 
 
@@ -35,7 +37,7 @@ class WordEncoder:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_words)
+        return PieceCache(_CACHE_BYTES)
 
     def ids(self, text: str) -> list[int]:
         """The library's own answer for one text."""
@@ -43,7 +45,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        return self._cache.encode(pc.ascii_split_whitespace(texts))
+        return self._cache.encode(pc.ascii_split_whitespace(texts), self._encode_words)
 
     def _encode_words(self, words: Sequence[str]) -> Symbols:
         calls = range(0, len(words), _WORDS_PER_CALL)

@@ -24,7 +24,7 @@ from starmart.llm.token_files import read_checkpoints, read_token_files, write_t
 from starmart.llm.token_ids import PieceCache, tokenizer_file
 from starmart.llm.word_tokens import WordEncoder, WordTokenizer
 from starmart.session import small_table
-from tests.llm.corpora import counted, texts_in
+from tests.llm.corpora import counted, documents_of, texts_in
 
 tricky_texts = st.lists(st.text() | st.text(" \n\t\x01\x1c\x85\xa0'stAéΣ1."), min_size=1, max_size=4)
 
@@ -93,6 +93,12 @@ def test_word_by_word_ids_equal_those_of_whole_texts(texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == wanted
 
 
+def test_the_word_tokenizer_as_a_column(corpus_spark):
+    tokenizer = WordTokenizer(corpus_spark, tokenizer_file(jobs.WORD_VOCABULARY))
+    ids = counted(documents_of(corpus_spark, [(1, None), (2, "A cat")]).select(tokenizer.encode("text")))
+    assert set(ids) == {(b"",), (packed(word_level()[1].encode("A cat").ids),)}
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused(corpus_spark):
     with pytest.raises(ValueError, match="white space"):
         WordTokenizer(corpus_spark, tokenizer_file("byte_bpe_50k.json"))
@@ -105,10 +111,11 @@ def test_a_full_cache_forgets_rare_pieces_and_stays_right():
         asked.update(pieces)
         return code_points(pa.array(pieces))
 
-    pieces = PieceCache(spell, capacity=400)
+    pieces = PieceCache(capacity=400)
     for number in [*range(50), 0]:
         lists = [["the", f"rare{number}", "the"], []]
-        assert pieces.encode(pa.array(lists)).to_pylist() == ["".join(row).encode("utf-32-le") for row in lists]
+        encoded = pieces.encode(pa.array(lists), spell)
+        assert encoded.to_pylist() == ["".join(row).encode("utf-32-le") for row in lists]
     assert (asked["the"], asked["rare0"]) == (1, 2)
 
 
