@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.llm.hashing import SliceHasher
 from starmart.llm.runtime import BATCH_BYTES, offsets_of, text_function
 from starmart.llm.texts import Symbols, byte_symbols
 
@@ -65,31 +66,55 @@ def _binary(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
 class PieceCache:
     """Encodes texts that are cut into pieces, asking a tokenizer only for the pieces that it does not know.
 
+    Pieces are found in a sorted index of their hashes and then compared, so a collision is only a miss.
     Once it knows more than ``capacity`` bytes of pieces and ids, it keeps the most used that fill half.
     """
 
     def __init__(self, capacity: int = 12 << 20):
         self._capacity = capacity
-        self._pieces, self._ids, self._uses = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0)
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.float32)
+        self._hashes, self._places_by_hash = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def encode(self, texts: pa.ListArray, encode_pieces: Callable[[list[str]], Symbols]) -> pa.Array:
         """The packed ids of each list of pieces."""
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, texts.flatten().cast(pa.string())]).dictionary_encode()
-        self._pieces, numbers = numbered.dictionary, numbered.indices[known:]
-        if len(self._pieces) > known:
-            self._ids = pa.concat_arrays([self._ids, pack(encode_pieces(self._pieces[known:].to_pylist()))])
-        uses = np.bincount(numbers, minlength=len(self._pieces)).astype(np.float32)
-        uses[:known] += self._uses
-        self._uses = uses
-
-        encoded = concatenate_groups(self._ids.take(numbers), offsets_of(pc.list_value_length(texts).to_numpy()))
+        numbered = texts.flatten().cast(pa.string()).dictionary_encode()
+        places = self._find_or_add(numbered.dictionary, encode_pieces)
+        self._uses[places] += np.bincount(numbered.indices, minlength=len(places))
+
+        ids = self._ids.take(places).take(numbered.indices)
         if self._pieces.nbytes + self._ids.nbytes > self._capacity:
             self._forget_rare_pieces()
-        return encoded
+        return concatenate_groups(ids, offsets_of(pc.list_value_length(texts).to_numpy()))
+
+    def _find_or_add(self, pieces: pa.Array, encode_pieces: Callable[[list[str]], Symbols]) -> np.ndarray:
+        """The place in the cache of each of some distinct pieces."""
+        content, offsets = byte_symbols(pieces.cast(pa.binary()))
+        hashes = SliceHasher(content)(offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+
+        places, is_new = np.zeros(len(pieces), np.int32), slots == len(self._hashes)
+        likely = order[~is_new]
+        places[likely] = self._places_by_hash[slots[~is_new]]
+        is_new[~is_new] = np.asarray(pc.not_equal(self._pieces.take(places[likely]), pieces.take(likely)))
+
+        new = order[is_new]
+        if len(new):
+            places[new], unknown = len(self._pieces) + np.arange(len(new)), pieces.take(new)
+            self._ids = pa.concat_arrays([self._ids, pack(encode_pieces(unknown.to_pylist()))])
+            self._pieces = pa.concat_arrays([self._pieces, unknown])
+            self._uses = np.pad(self._uses, (0, len(new)))
+            self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+            self._places_by_hash = np.insert(self._places_by_hash, slots[is_new], places[new])
+        return places
 
     def _forget_rare_pieces(self) -> None:
         by_use = np.argsort(-self._uses)
         sizes = pc.binary_length(self._pieces).to_numpy() + pc.binary_length(self._ids).to_numpy() + 8
-        kept = by_use[np.cumsum(sizes[by_use]) <= self._capacity // 2]
-        self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept] / 2
+        stays = np.zeros(len(by_use), bool)
+        stays[by_use] = np.cumsum(sizes[by_use]) <= self._capacity // 2
+        self._pieces, self._ids, self._uses = self._pieces.filter(stays), self._ids.filter(stays), self._uses[stays] / 2
+
+        new_places, in_index = np.cumsum(stays, dtype=np.int32) - 1, stays[self._places_by_hash]
+        self._hashes, self._places_by_hash = self._hashes[in_index], new_places[self._places_by_hash[in_index]]

@@ -18,7 +18,7 @@ from starmart.llm.token_ids import ID_TYPE, PieceCache
 _DIVIDER = "\x01"
 _WORDS_PER_CALL = 500
 # An unknown word costs this tokenizer about as much as a hundred known ones.
-_CACHE_BYTES = 24 << 20
+_CACHE_BYTES = 48 << 20
 _PROBE = "One  word, two\nwords\tand 3 more. "
 
 

@@ -119,6 +119,17 @@ def test_a_full_cache_forgets_rare_pieces_and_stays_right():
     assert (asked["the"], asked["rare0"]) == (1, 2)
 
 
+def test_a_cache_tells_apart_pieces_with_one_hash(monkeypatch):
+    def by_length(starts, ends):
+        return (ends - starts).astype(np.uint64)
+
+    monkeypatch.setattr("starmart.llm.token_ids.SliceHasher", lambda content: by_length)
+    pieces = PieceCache(capacity=120)
+    for lists in ([[]], [["one", "two", ""]], [["two", "six"], ["one"]], [["x" * 200, "ten"]], [["six", "", "one"]]):
+        encoded = pieces.encode(pa.array(lists, pa.list_(pa.string())), lambda new: code_points(pa.array(new)))
+        assert encoded.to_pylist() == ["".join(row).encode("utf-32-le") for row in lists]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 70_000), max_size=30), st.integers(1, 300))
 def test_any_message_survives_the_entropy_code(ids, times):
