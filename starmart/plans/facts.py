@@ -27,11 +27,17 @@ LINE_COLUMNS = (
 DimensionTables = Mapping[Dimension, DataFrame]
 
 
+def lines_per_member(lines: DataFrame) -> DataFrame:
+    """The ``count`` of lines of every member of every dimension; the other dimensions' keys are null."""
+    return lines.groupingSets([dimension.natural_key for dimension in DIMENSIONS], *NATURAL_KEYS).count()
+
+
 def key_tables(lines: DataFrame) -> DimensionTables:
-    """The surrogate and natural keys of all four dimensions, stored. ``lines`` is read four times."""
+    """The surrogate and natural keys of all four dimensions, stored. ``lines`` is read once."""
+    members = materialize(lines_per_member(lines).drop("count"))
 
     def key_table(dimension: Dimension) -> DataFrame:
-        keyed = dimension.number(dimension.named_lines(lines).select(*dimension.natural_key).distinct())
+        keyed = dimension.number(members.where(dimension.is_named()).select(*dimension.natural_key))
         return materialize(keyed) if dimension.is_bounded else keyed
 
     return dict(zip(DIMENSIONS, concurrently(lines.sparkSession, key_table, DIMENSIONS)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators.lookup import Lookup
 from starmart.plans.dimensions import DIMENSIONS, SOURCE_ORDER, Dimension
 from starmart.plans.enrichment import read_lines
-from starmart.plans.facts import FACT_COLUMNS, FACT_KEY, FACT_TABLE, NATURAL_KEYS, DimensionTables
+from starmart.plans.facts import FACT_COLUMNS, FACT_KEY, FACT_TABLE, DimensionTables, lines_per_member
 from starmart.storage.scratch import materialize
 
 TABLE_KEYS = {**{dimension.table: dimension.key for dimension in DIMENSIONS}, FACT_TABLE: FACT_KEY}
@@ -126,7 +126,7 @@ class LineStar(Star):
 
     def sizes(self) -> DataFrame:
         """One pass finds the members of all dimensions, each in a grouping set of its own."""
-        members = self._lines.groupingSets([dimension.natural_key for dimension in DIMENSIONS], *NATURAL_KEYS).count()
+        members = lines_per_member(self._lines)
         sizes = [F.count(dimension.natural_key[0]).alias(dimension.table) for dimension in DIMENSIONS]
         fact_size = F.coalesce(F.sum(F.when(F.col("fecha").isNotNull(), F.col("count"))), F.lit(0))
         return members.agg(*sizes, fact_size.alias(FACT_TABLE)).unpivot([], list(TABLE_KEYS), "tabla", "total")
