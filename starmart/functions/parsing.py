@@ -37,5 +37,8 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
 
 def is_fractional(number: Column) -> Column:
-    """Whether a decimal has a non-zero fraction; null for null."""
-    return number % 1 != 0
+    """Whether a decimal of up to 28 whole digits and ten places has a non-zero fraction; false for null.
+
+    A wider whole type would cost the comparison its last place, and a remainder needs a long division per row.
+    """
+    return ~number.eqNullSafe(number.try_cast("decimal(28,0)"))

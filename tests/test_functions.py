@@ -64,6 +64,12 @@ def test_numbers_round_half_away_from_zero_or_become_null(spark):
     assert evaluate(spark, "string", cases, lambda value: parsing.parse_decimal(value, "decimal(12,3)")) == cases
 
 
+def test_a_fraction_is_seen_in_every_place_and_at_every_size(spark):
+    whole, fractional = ["0", "-417", "9" * 28], ["12.5", "-0.4", "417.0000000001", "9" * 28 + ".5"]
+    cases = {Decimal(number): number in fractional for number in whole + fractional} | {None: False}
+    assert evaluate(spark, "decimal(38,10)", cases, parsing.is_fractional) == cases
+
+
 def test_a_mean_just_below_half_a_penny_is_rounded_down(spark):
     cases = {Decimal("4999999999.9999999"): 0.0, Decimal("5000000000"): 0.01, None: None}
     assert evaluate(spark, "decimal(37,7)", cases, lambda total: money.reported_mean(total, F.lit(10**12))) == cases
