@@ -18,6 +18,17 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], colu
     return rows.groupBy(*key).agg(last.alias("_last")).select(*key, "_last.*")
 
 
+def last_state_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``last_per_key`` for ``columns`` that seldom change within a key.
+
+    Spark sorts its input to aggregate a struct, but hashes it to aggregate a number. So where one
+    column gives the order, each distinct state first gets its last position, and only states are sorted.
+    """
+    if len(order) == 1:
+        rows = rows.groupBy(*key, *columns).agg(F.max(order[0]).alias(order[0]))
+    return last_per_key(rows, key, order, columns)
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, size: int, rank: str = "rank_no") -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_attributes, time_band
 from starmart.operators.ordering import Order, number_rows
-from starmart.operators.ranking import last_per_key
+from starmart.operators.ranking import last_per_key, last_state_per_key
 from starmart.plans.enrichment import customer_type
 
 # The description of a product whose last line has none.
@@ -65,8 +65,10 @@ class Dimension:
         columns to take from the last line.
         """
         named, grain = self.named_lines(lines), [*self.natural_key, *per]
-        if self.tracked or keep:
+        if keep:
             members = last_per_key(named, grain, order, [*self.tracked, *keep])
+        elif self.tracked:
+            members = last_state_per_key(named, grain, order, self.tracked)
         else:
             members = named.select(*grain).distinct()
         return members.withColumns(self.derive()).select(*self.columns, *per, *keep)

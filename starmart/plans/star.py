@@ -28,8 +28,8 @@ def _total_lines(lines: DataFrame, by: Sequence[str], *more) -> DataFrame:
     return lines.groupBy(*by).agg(F.count("*").alias("line_count"), F.sum("valor_bruto").alias("amount"), *more)
 
 
-def _add_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    return totals.groupBy(*by).agg(F.sum("line_count").alias("line_count"), F.sum("amount").alias("amount"))
+def _add_up(totals: DataFrame, by: Sequence[str], *more) -> DataFrame:
+    return totals.groupBy(*by).agg(F.sum("line_count").alias("line_count"), F.sum("amount").alias("amount"), *more)
 
 
 class Star(ABC):
@@ -153,7 +153,10 @@ class LineStar(Star):
         """Find each member's last line while totalling. The calendar bounds a member's window."""
         tracked = [name for name in by if name in dimension.tracked]
         grain = list(dict.fromkeys([*dimension.natural_key, *(name for name in by if name not in tracked)]))
-        totals = _total_lines(lines, grain, F.max(F.struct(*self._order, *tracked)).alias("_last"))
+        # With text among the keys and only numbers aggregated, the lines are hashed instead of sorted.
+        position = F.struct(*self._order) if len(self._order) > 1 else self._order[0]
+        by_state = _total_lines(lines, [*grain, *tracked], F.max(position).alias("_position"))
+        totals = _add_up(by_state, grain, F.max(F.struct("_position", *tracked)).alias("_last"))
         last = F.when(dimension.is_named(), F.max("_last").over(Window.partitionBy(*dimension.natural_key)))
         totals = totals.withColumn("_last", last).withColumns({name: F.col("_last")[name] for name in tracked})
         return _add_up(totals, by)

@@ -11,7 +11,7 @@ from starmart.operators.asof import asof_join
 from starmart.operators.lookup import Lookup, fits_broadcast
 from starmart.operators.metrics import Metered
 from starmart.operators.ordering import number_rows, running
-from starmart.operators.ranking import last_per_key, lower_median
+from starmart.operators.ranking import last_per_key, last_state_per_key, lower_median
 from starmart.session import small_table
 from tests.rows import tuples
 
@@ -80,6 +80,15 @@ def test_last_per_key_keeps_a_null_of_the_last_row(spark):
     assert tuples(last_per_key(table, ["key"], ["position"], ["name"])) == [("a", None), ("b", "only")]
 
 
+@pytest.mark.parametrize("order", [["position"], ["batch", "position"]])
+def test_the_last_state_is_found_although_states_recur(spread_spark, order):
+    draw = random.Random(5)
+    rows = [(draw.choice(HOT_KEYS), at // 50, at, draw.choice([None, "old", "new"])) for at in range(300)]
+    expected = {key: name for key, _, _, name in rows}
+    table = small_table(spread_spark, draw.sample(rows, len(rows)), "key string, batch int, position int, name string")
+    assert dict(last_state_per_key(table, ["key"], order, ["name"]).collect()) == expected
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spread_spark, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 700)

@@ -40,6 +40,13 @@ def test_staging_parses_a_date_once_and_lets_filters_and_pruning_through(spark,
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("job", ["top_products", "revenue_by_region"])
+def test_lines_are_hashed_and_only_their_totals_sorted(spark, small_dir, plan_of, job):
+    plan = plan_of(jobs()[job](spark, small_dir))
+    from_the_scan_up = re.findall(r"^\(\d+\) (\w*Aggregate|Sort)$", plan, re.MULTILINE)
+    assert from_the_scan_up[0] == "HashAggregate"
+
+
 def test_rankings_are_cut_before_they_are_shuffled(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(jobs()["top_products"](spark, small_dir))
     assert re.search(r"row_number\(\), 10, Partial", plan_of(jobs()["top_products_by_region_month"](spark, small_dir)))
