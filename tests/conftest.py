@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.session import open_session
 from tests import awkward
@@ -53,3 +54,17 @@ def medium_dir() -> str:
 def awkward_dir(small_dir, tmp_path_factory) -> str:
     """The small data folder with the rows of ``tests.awkward`` added."""
     return awkward.write_data_dir(small_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    plans = []
+    for name in ("parquet", "csv"):
+
+        def record(writer, *args, write=getattr(DataFrameWriter, name), **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, name, record)
+    return plans
