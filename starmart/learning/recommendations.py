@@ -11,7 +11,7 @@ from starmart.learning.outcome import Outcome
 from starmart.mining.baskets import contents_of, pair_affinity
 from starmart.operators.lookup import Lookup, lookup
 from starmart.operators.metrics import Metered
-from starmart.operators.ordering import number_rows
+from starmart.operators.ordering import narrowest_integer, number_rows
 from starmart.operators.ranking import top_per_group
 from starmart.plans.enrichment import has_product, is_purchase, registered
 from starmart.session import concurrently, side_by_side, tasks_for
@@ -24,6 +24,7 @@ MIN_LIFT = 3
 _PURCHASE = ["customer_id", "stock_code"]
 _RANKS_PER_BLOCK = 10_000
 _VOTERS_PER_TASK = 20_000
+_VOTE_BYTES = 48
 
 
 def recommend(lines: DataFrame, size: int = 10, held_out_days: int = 90) -> Outcome:
@@ -40,7 +41,8 @@ def recommend(lines: DataFrame, size: int = 10, held_out_days: int = 90) -> Outc
     bought = materialize(training.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
 
     rules, popular = side_by_side(spark, lambda: _rules(training), lambda: _most_popular_unbought(bought, size))
-    best = top_per_group(_scores(bought, rules, popular), ["customer_id"], [F.desc("score"), "stock_code"], size)
+    scores = _leading_scores(bought, rules, popular, size)
+    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "stock_code"], size)
     best = materialize(best.select("customer_id", "rank_no", "stock_code", "score"))
 
     later = purchases.where(is_held_out).select(*_PURCHASE).distinct()
@@ -48,24 +50,71 @@ def recommend(lines: DataFrame, size: int = 10, held_out_days: int = 90) -> Outc
     return Outcome(best, dict(zip(("hits", "baseline_hits"), hits)))
 
 
-def _scores(bought: DataFrame, rules: DataFrame, popular: DataFrame) -> DataFrame:
-    """Each purchase votes for its rules' suggestions. Popularity adds less than the weakest rule."""
-    # Ranges keep a customer's votes together for adding up, yet split a customer that is too large.
-    voters = bought.repartitionByRange(tasks_for(bought.sparkSession, bought.count(), _VOTERS_PER_TASK), *_PURCHASE)
-    votes = Lookup(rules, ["stock_code"]).join(voters, "inner", keys_like=bought)
-    votes = votes.selectExpr("customer_id", "suggestion AS stock_code", "times * confidence AS score")
-    fillers = popular.select(*_PURCHASE, (MIN_CONFIDENCE / (F.col("popularity") + 1)).alias("score"))
-    totals = votes.union(fillers).groupBy(*_PURCHASE).agg(F.sum("score").alias("score"))
-    return totals.join(bought, _PURCHASE, "left_anti")
+def _leading_scores(bought: DataFrame, rules: DataFrame, popular: DataFrame, size: int) -> DataFrame:
+    """The scores of unbought products, among them each customer's ``size`` highest.
+
+    Each purchase votes for its rules' suggestions. Popularity adds less than the weakest rule. Votes far
+    outnumber purchases, so they travel as arrays of product numbers, and are added up and ranked on arrival.
+    """
+    products = number_rows(bought.groupBy("stock_code").agg(F.count("*").alias("buyers")), ["stock_code"], "product")
+    products = products.withColumn("product", F.col("product").cast(narrowest_integer(products.count())))
+    numbers = Lookup(products.drop("buyers"), ["stock_code"])
+    work = {"voters": F.sum("buyers"), "votes": F.expr("sum(buyers * size(products))")}
+    ballots, work = Metered(_ballots(products, numbers, rules), work).materialize()
+    votes = lookup(bought, ballots, ["stock_code"], "inner").selectExpr(
+        "customer_id", "double(times) AS weight", "support", "products", "shared"
+    )
+    fillers = numbers.join(popular, "inner").select(
+        "customer_id", MIN_CONFIDENCE / (F.col("popularity") + 1), F.lit(1), F.array("product"), F.array(F.lit(1))
+    )
+    tasks = tasks_for(bought.sparkSession, work["voters"] or 0, _VOTERS_PER_TASK, (work["votes"] or 0) * _VOTE_BYTES)
+    totals = (
+        _in_shards(votes.union(fillers), bought)
+        .repartition(tasks, "customer_id", "shard")
+        .selectExpr("*", "inline_outer(arrays_zip(products, shared)) AS (product, baskets)")
+        .groupBy("customer_id", "shard", "product")
+        .agg(F.expr("sum(weight * (baskets / support)) AS score"), F.bool_or(F.isnull("baskets")).alias("is_bought"))
+        .where("NOT is_bought")
+    )
+    leading = materialize(top_per_group(totals, ["customer_id", "shard"], [F.desc("score"), "product"], size))
+    return lookup(leading, numbers.table, ["product"], "inner").select(*_PURCHASE, "score")
+
+
+def _ballots(products: DataFrame, numbers: Lookup, rules: DataFrame) -> DataFrame:
+    """Per product, the ``products`` that it suggests and the baskets ``shared`` with each.
+
+    The product itself is listed too, without baskets, which rules it out for those who bought it.
+    """
+    suggested = rules.selectExpr("stock_code AS source", "suggestion AS stock_code", "baskets", "support")
+    lists = numbers.join(suggested, "inner").groupBy(F.col("source").alias("stock_code"), "support")
+    lists = lists.agg(F.sort_array(F.collect_list(F.struct("baskets", "product"))).alias("rules"))
+    return products.join(lists, "stock_code", "left").selectExpr(
+        "stock_code",
+        "buyers",
+        "support",
+        "array_append(coalesce(rules.product, array()), product) AS products",
+        "coalesce(rules.baskets, array()) AS shared",
+    )
+
+
+def _in_shards(votes: DataFrame, bought: DataFrame) -> DataFrame:
+    """Add a ``shard``. The votes of a customer that is too large for one task are dealt out by product."""
+    sizes = bought.groupBy("customer_id").agg(F.ceil(F.count("*") / _VOTERS_PER_TASK).alias("shards"))
+    dealt = """inline_outer(IF(shards IS NULL,
+        array(struct(0L AS shard, products, shared)),
+        zip_with(products, shared, (product, baskets) ->
+            struct(product % shards AS shard, array(product) AS products, array(baskets) AS shared))))"""
+    large = Lookup(materialize(sizes.where("shards > 1")), ["customer_id"])
+    return large.join(votes, keys_like=bought).selectExpr("customer_id", "weight", "support", dealt)
 
 
 def _rules(purchases: DataFrame) -> DataFrame:
-    """Rows of ``stock_code``, ``suggestion`` and the ``confidence`` that one leads to the other."""
+    """Rows of ``stock_code`` and ``suggestion``. Their confidence is the shared ``baskets`` over the ``support``."""
     both_ways = """inline(array(
-        struct(code_a AS stock_code, code_b AS suggestion, confidence_ab AS confidence),
-        struct(code_b AS stock_code, code_a AS suggestion, confidence_ba AS confidence)))"""
+        struct(code_a AS stock_code, code_b AS suggestion, baskets, baskets_a AS support),
+        struct(code_b AS stock_code, code_a AS suggestion, baskets, baskets_b AS support)))"""
     pairs = pair_affinity(contents_of(purchases)).where(F.col("lift") >= MIN_LIFT)
-    return materialize(pairs.selectExpr(both_ways).where(F.col("confidence") >= MIN_CONFIDENCE))
+    return materialize(pairs.selectExpr(both_ways).where(F.col("baskets") / F.col("support") >= MIN_CONFIDENCE))
 
 
 def _most_popular_unbought(bought: DataFrame, size: int) -> DataFrame:

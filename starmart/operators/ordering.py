@@ -46,6 +46,11 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return number_sorted(sort_into_ranges(rows, order), name, after)
 
 
+def narrowest_integer(highest: int) -> str:
+    """The type for row numbers up to ``highest``. In an array, an ``int`` takes half the room."""
+    return "int" if highest < 2**31 else "bigint"
+
+
 def running(
     rows: DataFrame, group: Sequence[str], order: Order, aggregates: Mapping[str, tuple[Aggregate, Column]]
 ) -> DataFrame:

@@ -8,18 +8,26 @@ squared, and is tamed by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
 aside* its largest baskets, fewer than a frequent pair needs, and two items do not meet in a basket
 that both set aside. A frequent pair is still certain to meet somewhere else, and the skipped
 baskets are added to its count afterwards. A basket that dwarfs the others yields no pairs at all.
+
+Pairs far outnumber the rows that they come from, and most are rare, so they are not shuffled as rows.
+Items are ranked, and each is sent the ranks of its partners in a basket as one array. Its pairs are
+then counted, and the rare ones dropped, inside one task; an item in very many baskets has several.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import Lookup, lookup
+from starmart.operators.metrics import Metered
+from starmart.operators.ordering import narrowest_integer, number_rows
 from starmart.operators.ranking import top_per_group
 from starmart.session import tasks_for
 from starmart.storage.scratch import materialize
 
 _MAX_SET_ASIDE = 32
 _ITEMS_PER_TASK = 20_000
+_BASKETS_PER_SHARD = 20_000
+_ROW_BYTES = 48
 
 
 def frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -37,25 +45,29 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, chun
         min_baskets: How many baskets make a pair frequent.
         chunk_size: The most items of one basket that are ever gathered.
     """
+    spark = contents.sparkSession
+    frequent = lookup(contents, items.select("item"), ["item"], "left_semi")
+    work = {"entries": F.sum("size"), "meetings": F.expr(f"sum(size * least(size, {chunk_size}) DIV 2)")}
+    sizes, work = Metered(frequent.groupBy("basket").agg(F.count("*").alias("size")), work).materialize()
+    entry_count, meeting_count = work["entries"] or 0, work["meetings"] or 0
+    large_baskets = Lookup(sizes.where(F.col("size") > chunk_size), ["basket"])
+    set_aside = _set_aside(large_baskets.join(frequent, "inner"), min(min_baskets - 1, _MAX_SET_ASIDE))
+    ranked = _ranked(items, set_aside)
+
+    described = lookup(contents, ranked.selectExpr("item", "struct(rank, slack, shards) AS entry"), ["item"], "inner")
+    entries = large_baskets.join(described, keys_like=contents)
+    large_entries = set_aside.join(entries.where("size IS NOT NULL"), keys_like=contents)
+    large_entries = large_entries.withColumn("is_aside", F.expr("array_contains(aside, basket) IS TRUE"))
     # Spark would size the tasks by their input, which is about to multiply.
-    tasks = tasks_for(contents.sparkSession, contents.count(), _ITEMS_PER_TASK)
-    contents = lookup(contents, items.select("item"), ["item"], "left_semi")
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = Lookup(materialize(sizes.where(F.col("size") > chunk_size)), ["basket"])
-    set_aside = _set_aside(large_baskets.join(contents, "inner"), min(min_baskets - 1, _MAX_SET_ASIDE))
-
-    # An item's slack is the number of baskets by which the counts of its pairs can fall short.
-    entries = large_baskets.join(set_aside.join(contents), keys_like=contents).selectExpr(
-        "basket",
-        "size",
-        "struct(coalesce(array_size(aside), 0) AS slack, item) AS entry",
-        "array_contains(aside, basket) IS TRUE AS is_aside",
-    )
+    tasks = tasks_for(spark, entry_count, _ITEMS_PER_TASK, entry_count * _ROW_BYTES)
     in_small = _meetings_in_small_baskets(entries.where("size IS NULL"), tasks)
-    in_large = _meetings_in_large_baskets(entries.where("size IS NOT NULL"), tasks, chunk_size)
-    counts = in_small.unionByName(in_large).groupBy("item", "partner", "slack").agg(F.count("*").alias("baskets"))
-    candidates = materialize(counts.where(F.col("baskets") + F.col("slack") >= min_baskets))
-    return _with_skipped_baskets(candidates, set_aside).where(F.col("baskets") >= min_baskets)
+    in_large = _meetings_in_large_baskets(large_entries, tasks, chunk_size)
+    tasks = tasks_for(spark, entry_count, _ITEMS_PER_TASK, meeting_count * _ROW_BYTES)
+    candidates = materialize(_candidates(in_small.unionByName(in_large), tasks, min_baskets))
+    pairs = materialize(_with_skipped_baskets(candidates, ranked).where(F.col("baskets") >= min_baskets))
+    return _of_both(pairs, ranked.select("rank", "item")).selectExpr(
+        "least(item, other_item) AS item_a", "greatest(item, other_item) AS item_b", "baskets"
+    )
 
 
 def _set_aside(large_contents: DataFrame, allowance: int) -> Lookup:
@@ -64,15 +76,28 @@ def _set_aside(large_contents: DataFrame, allowance: int) -> Lookup:
     return Lookup(materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("aside"))), ["item"])
 
 
+def _ranked(items: DataFrame, set_aside: Lookup) -> DataFrame:
+    """Give each item a ``rank``. A pair is counted by its lower-ranked item: that of less slack, or the rarer.
+
+    An item's ``slack`` is the number of baskets by which the counts of its pairs can fall short.
+    """
+    described = set_aside.join(items).selectExpr(
+        "*", "coalesce(array_size(aside), 0) AS slack", f"int(ceil(baskets / {_BASKETS_PER_SHARD})) AS shards"
+    )
+    ranked = number_rows(described, ["slack", "baskets", "item"], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast(narrowest_integer(items.count())))
+
+
 def _meetings_in_small_baskets(entries: DataFrame, tasks: int) -> DataFrame:
     """Each entry meets the greater ones of its basket, so a meeting carries the lower slack."""
     return (
         entries.repartition(tasks, "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .withColumn("items", F.col("entries.item"))
-        .selectExpr("items", "posexplode(entries) AS (index, entry)")
-        .selectExpr("entry.item", "explode(slice(items, index + 2, size(items))) AS partner", "entry.slack")
+        .withColumn("ranks", F.col("entries.rank"))
+        .selectExpr("basket", "ranks", "posexplode(entries) AS (index, entry)")
+        .where("index + 1 < size(ranks)")
+        .selectExpr("basket", "entry.*", "slice(ranks, index + 2, size(ranks)) AS partners")
     )
 
 
@@ -88,16 +113,39 @@ def _meetings_in_large_baskets(entries: DataFrame, tasks: int, chunk_size: int)
         .join(hosts.repartition(tasks, *chunk), chunk)
         # A host that is a visitor too would meet each other visitor twice.
         .where("is_aside OR visitor < host")
-        .selectExpr("least(visitor, host) AS lesser", "greatest(visitor, host) AS greater")
-        .selectExpr("lesser.item", "greater.item AS partner", "lesser.slack")
+        .selectExpr("basket", "least(visitor, host) AS lesser", "greatest(visitor, host) AS greater")
+        .selectExpr("basket", "lesser.*", "array(greater.rank) AS partners")
     )
 
 
-def _with_skipped_baskets(candidates: DataFrame, set_aside: Lookup) -> DataFrame:
+def _candidates(meetings: DataFrame, tasks: int, min_baskets: int) -> DataFrame:
+    """The pairs of ``rank`` and ``partner`` that meet in enough ``baskets`` for their slack to make them frequent."""
+    may_be_frequent = F.col("baskets") + F.col("slack") >= min_baskets
+    return (
+        meetings.withColumn("shard", F.pmod(F.hash("basket"), "shards"))
+        .drop("basket")
+        .repartition(tasks, "rank", "shard")
+        .withColumn("partner", F.explode_outer("partners"))
+        .groupBy("rank", "shard", "shards", "slack", "partner")
+        .agg(F.count("*").alias("baskets"))
+        .where(may_be_frequent | (F.col("shards") > 1))
+        .groupBy("rank", "slack", "partner")
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(may_be_frequent)
+        .drop("slack")
+    )
+
+
+def _of_both(pairs: DataFrame, by_rank: DataFrame) -> DataFrame:
+    """Add the one further column of ``by_rank`` for both items of stored pairs, once as ``other_*``."""
+    table, swap = Lookup(by_rank, ["rank"]), {"rank": F.col("partner"), "partner": F.col("rank")}
+    name = by_rank.columns[-1]
+    swapped = table.join(pairs).withColumnRenamed(name, f"other_{name}").withColumns(swap)
+    return table.join(swapped, keys_like=pairs.withColumns(swap))
+
+
+def _with_skipped_baskets(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
     """Add to each pair's count the baskets that both its items set aside."""
-    swapped = set_aside.join(candidates).selectExpr("partner AS item", "item AS other", "aside AS others", "baskets")
-    return set_aside.join(swapped).selectExpr(
-        "least(item, other) AS item_a",
-        "greatest(item, other) AS item_b",
-        "baskets + coalesce(array_size(array_intersect(aside, others)), 0) AS baskets",
+    return _of_both(candidates, ranked.where("slack > 0").select("rank", "aside")).selectExpr(
+        "rank", "partner", "baskets + coalesce(array_size(array_intersect(aside, other_aside)), 0) AS baskets"
     )

@@ -1,9 +1,13 @@
 """Jobs move no more data than they need to, with the same results. All rows are made up for the tests."""
 
+import random
 import re
+from collections import Counter
+from itertools import permutations
 
 import pytest
 
+from starmart.learning import recommendations
 from starmart.session import small_table, tasks_for
 from starmart.sources.tables import CATALOG_SCHEMA
 from starmart.streaming import jobs as streams
@@ -36,3 +40,27 @@ def test_every_retry_is_told_from_its_first_arrival(spark, retried):
     positions = [-65, -1, 0, 63, 64, 2**40]
     rows = small_table(spark, [(position,) for position in positions + retried], "position bigint")
     assert [[row[0] for row in tuples(part)] for part in _split_retries(rows, "position")] == [positions, retried]
+
+
+@pytest.mark.parametrize("voters_per_task", [3, 1000])
+def test_votes_add_up_the_same_for_customers_of_any_size(spread_spark, monkeypatch, voters_per_task):
+    monkeypatch.setattr(recommendations, "_VOTERS_PER_TASK", voters_per_task)
+    draw, codes = random.Random(1), "ABCDEFGHIJKL"
+    bought = {(customer, code): draw.randint(1, 3) for customer in range(1, 9) for code in draw.sample(codes, customer)}
+    bought |= {(9, code): 1 for code in codes}
+    rules = [(a, b, draw.randint(1, 16), 16) for a, b in draw.sample(list(permutations(codes[1:], 2)), 40)]
+    scores = Counter({(customer, "A"): recommendations.MIN_CONFIDENCE / 2 for customer in range(1, 10)})
+    for (customer, code), times in bought.items():
+        scores.update({(customer, b): times * shared / support for a, b, shared, support in rules if a == code})
+    ranked = sorted((key[0], -score, key[1]) for key, score in scores.items() if key not in bought)
+
+    purchase = "customer_id bigint, stock_code string"
+    leading = recommendations._leading_scores(
+        small_table(spread_spark, [(*key, bought[key]) for key in bought], f"{purchase}, times bigint"),
+        small_table(spread_spark, rules, "stock_code string, suggestion string, baskets bigint, support bigint"),
+        small_table(spread_spark, [(customer, "A", 1) for customer in range(1, 10)], f"{purchase}, popularity bigint"),
+        size=5,
+    )
+    found = sorted((customer, -score, code) for customer, code, score in leading.collect())
+    for customer in range(1, 10):
+        assert [row for row in found if row[0] == customer][:5] == [row for row in ranked if row[0] == customer][:5]
