@@ -7,12 +7,15 @@ from itertools import permutations
 
 import pytest
 
+from starmart.incremental.star_load import load_deliveries
 from starmart.learning import recommendations
+from starmart.operators.presorted import number_presorted
 from starmart.session import small_table, tasks_for
 from starmart.sources.tables import CATALOG_SCHEMA
 from starmart.streaming import jobs as streams
 from starmart.streaming.replay import _split_retries
-from tests.rows import line, raw_table, tuples
+from starmart.warehouse.store import Warehouse
+from tests.rows import delivered, feed_table, line, raw_table, tuples
 from tests.sessions import spread_session
 
 
@@ -64,3 +67,29 @@ def test_votes_add_up_the_same_for_customers_of_any_size(spread_spark, monkeypat
     found = sorted((customer, -score, code) for customer, code, score in leading.collect())
     for customer in range(1, 10):
         assert [row for row in found if row[0] == customer][:5] == [row for row in ranked if row[0] == customer][:5]
+
+
+LAYOUTS = {
+    "files in any order": [(None, at) for start in (1000, 3000, 0, 2000) for at in range(start, start + 99) if at % 7],
+    "sparse": [(1, at**3) for at in range(-200, 200)],
+    "partly mixed": [(None, at) for at in range(99)] + [(1, 3), (1, 9), (1, 5), (1, 9)] + [(2, at) for at in range(99)],
+    "shuffled": [(at % 3, at * 7919 % 401) for at in range(400)],
+    "extremes": [(1, 0), (1, -(2**63)), (1, None), (1, 2**63 - 1), (None, 4), (None, None)],
+    "empty": [],
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_row_numbers_do_not_depend_on_the_layout(spark, monkeypatch, layout):
+    monkeypatch.setattr("starmart.operators.presorted._STRETCH_BITS", 7)
+    rows = small_table(spark, LAYOUTS[layout], "batch int, position bigint").coalesce(2)
+    numbered = tuples(number_presorted(rows, ["batch", "position"], "number", after=10), "number", "batch", "position")
+    assert numbered == [(number, *row) for number, row in enumerate(tuples(rows), 11)]
+
+
+def test_a_backlog_rewrites_the_facts_that_stay_only_once(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh(raw_table(spark, [line(invoiceno=str(number)) for number in range(100)]).coalesce(1))
+    load_deliveries(warehouse, feed_table(spark, [delivered(at, at, invoiceno=str(at)) for at in (1, 2, 3)]))
+    assert tuples(warehouse.star().facts, "venta_key") == [(key,) for key in (1, *range(5, 104))]
+    assert spark.read.parquet(f"{tmp_path}/FACT_VENTAS/*").where("invoice_no = '50'").count() == 2
