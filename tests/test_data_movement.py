@@ -93,3 +93,7 @@ def test_a_backlog_rewrites_the_facts_that_stay_only_once(spark, tmp_path):
     load_deliveries(warehouse, feed_table(spark, [delivered(at, at, invoiceno=str(at)) for at in (1, 2, 3)]))
     assert tuples(warehouse.star().facts, "venta_key") == [(key,) for key in (1, *range(5, 104))]
     assert spark.read.parquet(f"{tmp_path}/FACT_VENTAS/*").where("invoice_no = '50'").count() == 2
+
+
+def test_alerts_are_backfilled_without_shuffling_whole_lines(spark, tmp_path, written_plans):
+    assert tuples(replayed(spark, tmp_path, streams.stream_quick_cancellations, written_plans), "line_pos") == [(2,)]
