@@ -97,3 +97,11 @@ def test_a_backlog_rewrites_the_facts_that_stay_only_once(spark, tmp_path):
 
 def test_alerts_are_backfilled_without_shuffling_whole_lines(spark, tmp_path, written_plans):
     assert tuples(replayed(spark, tmp_path, streams.stream_quick_cancellations, written_plans), "line_pos") == [(2,)]
+
+
+def test_a_refresh_does_not_sort_lines_that_lie_in_ordered_files(spark, tmp_path, written_plans):
+    positions = [*range(1000, 1020), *range(3000, 3020), *range(20), *range(2000, 2020)]
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh(raw_table(spark, [line(line_pos=at, invoiceno=str(at)) for at in positions]).coalesce(2))
+    assert tuples(warehouse.star().facts, "venta_key", "invoice_no") == list(enumerate(map(str, sorted(positions)), 1))
+    assert set(re.findall(r"rangepartitioning\((\w+)", "".join(written_plans))) == {"stock_code", "customer_id"}
