@@ -14,6 +14,7 @@ from starmart.session import small_table, tasks_for
 from starmart.sources.tables import CATALOG_SCHEMA
 from starmart.streaming import jobs as streams
 from starmart.streaming.replay import _split_retries
+from starmart.warehouse.export import export_months, read_export
 from starmart.warehouse.store import Warehouse
 from tests.rows import delivered, feed_table, line, raw_table, tuples
 from tests.sessions import spread_session
@@ -105,3 +106,11 @@ def test_a_refresh_does_not_sort_lines_that_lie_in_ordered_files(spark, tmp_path
     warehouse.refresh(raw_table(spark, [line(line_pos=at, invoiceno=str(at)) for at in positions]).coalesce(2))
     assert tuples(warehouse.star().facts, "venta_key", "invoice_no") == list(enumerate(map(str, sorted(positions)), 1))
     assert set(re.findall(r"rangepartitioning\((\w+)", "".join(written_plans))) == {"stock_code", "customer_id"}
+
+
+def test_an_export_shuffles_facts_before_they_get_their_descriptions(spark, tmp_path, written_plans):
+    warehouse, path = Warehouse(spark, str(tmp_path)), f"{tmp_path}/exports"
+    warehouse.refresh(raw_table(spark, [line(), line(invoicedate="2/5/2024")]))
+    export_months(warehouse.star(), path)
+    assert written_plans[-1].index("BroadcastHashJoin [producto_key") < written_plans[-1].index("REBALANCE")
+    assert tuples(read_export(spark, path), "mes", "descripcion") == [(1, "MUG"), (2, "MUG")]
