@@ -7,6 +7,7 @@ from itertools import permutations
 
 import pytest
 
+from starmart.incremental.deliveries import DELIVERY_ORDER, current_lines
 from starmart.incremental.star_load import load_deliveries
 from starmart.learning import recommendations
 from starmart.operators.presorted import number_presorted
@@ -114,3 +115,13 @@ def test_an_export_shuffles_facts_before_they_get_their_descriptions(spark, tmp_
     export_months(warehouse.star(), path)
     assert written_plans[-1].index("BroadcastHashJoin [producto_key") < written_plans[-1].index("REBALANCE")
     assert tuples(read_export(spark, path), "mes", "descripcion") == [(1, "MUG"), (2, "MUG")]
+
+
+def test_only_the_delivered_lines_are_sorted_in_behind_the_initial_ones(spark):
+    raw = raw_table(spark, [line(invoiceno=str(number)) for number in range(50)]).coalesce(1)
+    feed = feed_table(spark, [delivered(at, 1 + at % 2, invoiceno=f"new {at}") for at in range(80)])
+    numbered = number_presorted(current_lines(raw, feed), DELIVERY_ORDER, "number")
+    positions = [*range(1, 51), *range(0, 80, 2), *range(1, 80, 2)]
+    assert tuples(numbered, "number", "source_pos") == list(enumerate(positions, 1))
+    folders = {path.rpartition("/")[0] for path in numbered.inputFiles()}
+    assert sorted(spark.read.parquet(folder).count() for folder in folders)[-2:] == [80, 130]
