@@ -1,5 +1,7 @@
 """Algorithms on undirected graphs, given as rows of ``a`` and ``b``."""
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,36 +68,37 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_shard: int = 50_000) -> DataFrame:
     """Each ``node`` with its ``degree`` and its PageRank ``score`` over stored edges with a ``weight``.
 
-    The edges are partitioned once and only the scores move between iterations. A hub's edges are
-    dealt out to several shards, each of which gets a copy of its score.
+    The edges are partitioned once and only the scores move between iterations. The shards form a
+    square, in which an edge's start picks the row and its end the column. A node so exchanges scores
+    with one row and one column instead of with every shard, and a hub's edges are dealt out along them.
     """
     arcs = _both_ways(edges)
     nodes = arcs.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     nodes, size = Metered(nodes, {"nodes": F.count("*"), "arcs": F.sum("degree")}).materialize()
     even_share = 1 / max(size["nodes"], 1)
-    partitions = tasks_for(edges.sparkSession, size["arcs"] or 0, edges_per_shard)
-
-    def shards(degree: str) -> Column:
-        return F.ceil(F.col(degree) / edges_per_shard)
-
-    links = _at_both_ends(arcs, nodes).select(
-        "a",
-        F.pmod(F.xxhash64("b"), shards("a_degree")).alias("shard"),
-        F.col("b").alias("node"),
-        F.col("b_degree").alias("degree"),
-        (F.col("weight") / F.col("a_strength")).alias("share"),
-    )
-    links = links.repartition(partitions, "a", "shard").persist()
+    side = isqrt(tasks_for(edges.sparkSession, size["arcs"] or 0, edges_per_shard) - 1) + 1
+
+    def lane(end: str) -> Column:
+        return F.pmod(F.hash(end), F.lit(side))
+
+    links = arcs.select("a", (lane("a") * side + lane("b")).alias("shard"), F.col("b").alias("node"), "weight")
+    links = links.repartitionById(side * side, "shard").persist()
     try:
-        scores = nodes.select("node", "degree", F.lit(even_share).alias("score"))
-        every_shard = F.explode(F.sequence(F.lit(0), shards("degree") - 1)).alias("shard")
-        next_score = ((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
+        # The planner knows how a cached table is partitioned only once it is filled.
+        links.count()
+        scores = nodes.withColumn("score", F.lit(even_share))
+        own_row = F.explode(F.sequence(lane("a") * side, lane("a") * side + side - 1)).alias("shard")
+        share = (F.col("score") / F.col("strength")).alias("share")
+        next_score = ((1 - damping) * even_share + damping * F.sum(F.col("share") * F.col("weight"))).alias("score")
         for done in range(1, iterations + 1):
-            sent = scores.select(F.col("node").alias("a"), every_shard, "score").repartition(partitions, "a", "shard")
+            sent = scores.withColumnRenamed("node", "a").select("a", own_row, share)
             # Hashing the scores leaves the edges where they are, neither sorted nor broadcast.
-            scores = links.join(sent.hint("shuffle_hash"), ["a", "shard"]).groupBy("node", "degree").agg(next_score)
+            received = links.join(sent.repartitionById(side * side, "shard").hint("shuffle_hash"), ["shard", "a"])
+            scores = received.groupBy("node").agg(
+                F.count("*").alias("degree"), F.sum("weight").alias("strength"), next_score
+            )
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
-        return scores
+        return scores.drop("strength")
     finally:
         links.unpersist()

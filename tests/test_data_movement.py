@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 
 import pytest
 
 from starmart.incremental.deliveries import DELIVERY_ORDER, current_lines
 from starmart.incremental.star_load import load_deliveries
 from starmart.learning import recommendations
+from starmart.operators.graphs import page_rank
 from starmart.operators.presorted import number_presorted
 from starmart.session import small_table, tasks_for
 from starmart.sources.tables import CATALOG_SCHEMA
@@ -125,3 +126,10 @@ def test_only_the_delivered_lines_are_sorted_in_behind_the_initial_ones(spark):
     assert tuples(numbered, "number", "source_pos") == list(enumerate(positions, 1))
     folders = {path.rpartition("/")[0] for path in numbered.inputFiles()}
     assert sorted(spark.read.parquet(folder).count() for folder in folders)[-2:] == [80, 130]
+
+
+def test_page_rank_sends_scores_to_a_square_of_shards_and_leaves_the_edges_there(spread_spark, written_plans):
+    edges = small_table(spread_spark, [(a, b, 1) for a, b in combinations(range(20), 2)], "a int, b int, weight int")
+    ranks = page_rank(edges, iterations=1, edges_per_shard=10)
+    assert tuples(ranks) == [(node, 19, pytest.approx(1 / 20)) for node in range(20)]
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", written_plans[-1])) == {"node"}
