@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.logs import warn_about
 from starmart.plans.staging import stage
-from starmart.session import small_table
+from starmart.session import default_settings, small_table
 from starmart.sources.csv_files import decode_csv_files, is_large_file
 from starmart.sources.exports import EMPTY, land
 from starmart.sources.landing import FILE_ORDER
-from starmart.sources.listing import described_files, readable_files
+from starmart.sources.listing import described_files, listing_settings, readable_files
 from starmart.sources.tables import TEXT_COLUMNS, TEXT_SCHEMA
 from starmart.storage.files import literal_path
 from starmart.storage.snapshot import Snapshot, initialised
@@ -32,7 +32,8 @@ def stage_arriving_files(spark: SparkSession, root: str, path: str) -> StreamJob
     # Readers find an empty table, rather than none, until the first file arrives.
     initialised(spark, path, {STAGING_TABLE: lambda: stage(small_table(spark, [], _LANDED_SCHEMA))})
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_WATCH_OPTIONS)
-    files, is_large = readable_files(reader.load(literal_path(root)), root), is_large_file(spark)
+    with default_settings(spark, listing_settings(spark)):
+        files, is_large = readable_files(reader.load(literal_path(root)), root), is_large_file(spark)
     arrivals = files.where(~is_large).unionByName(files.where(is_large).drop("content"), allowMissingColumns=True)
 
     def append(snapshot: Snapshot, landed: DataFrame) -> None:

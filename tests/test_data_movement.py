@@ -14,10 +14,13 @@ from starmart.operators.graphs import page_rank
 from starmart.operators.presorted import number_presorted
 from starmart.session import small_table, tasks_for
 from starmart.sources.tables import CATALOG_SCHEMA
+from starmart.storage.snapshot import Snapshot
 from starmart.streaming import jobs as streams
+from starmart.streaming.landing import STAGING_TABLE, stage_arriving_files
 from starmart.streaming.replay import _split_retries
 from starmart.warehouse.export import export_months, read_export
 from starmart.warehouse.store import Warehouse
+from tests.export_files import RECORD, csv_file, landing_area
 from tests.rows import delivered, feed_table, line, raw_table, tuples
 from tests.sessions import spread_session
 
@@ -133,3 +136,15 @@ def test_page_rank_sends_scores_to_a_square_of_shards_and_leaves_the_edges_there
     ranks = page_rank(edges, iterations=1, edges_per_shard=10)
     assert tuples(ranks) == [(node, 19, pytest.approx(1 / 20)) for node in range(20)]
     assert set(re.findall(r"Exchange hashpartitioning\((\w+)", written_plans[-1])) == {"node"}
+
+
+def test_watched_folders_are_not_listed_in_a_task_each(spark, tmp_path):
+    context, folders = spark.sparkContext, spark.sparkContext.defaultParallelism + 40
+    root = landing_area(tmp_path / "landing", {f"{number}/a.csv": csv_file(RECORD) for number in range(folders)})
+    tracker, path = context.statusTracker(), str(tmp_path / "tables")
+    earlier = set(tracker.getJobIdsForGroup())
+    query = stage_arriving_files(spark, root, path).catch_up()
+    jobs = {*tracker.getJobIdsForGroup(), *tracker.getJobIdsForGroup(str(query.runId))} - earlier
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < folders
+    assert Snapshot(spark, path).read(STAGING_TABLE).count() == folders
