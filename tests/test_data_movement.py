@@ -148,3 +148,8 @@ def test_watched_folders_are_not_listed_in_a_task_each(spark, tmp_path):
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
     assert max(stage.numTasks for stage in stages if stage) < folders
     assert Snapshot(spark, path).read(STAGING_TABLE).count() == folders
+
+
+def test_sessions_are_backfilled_without_shuffling_whole_lines(spark, tmp_path, written_plans):
+    sessions = replayed(spark, tmp_path, streams.stream_customer_sessions, written_plans)
+    assert tuples(sessions, "line_count", "invoices", "amount") == [(1, 1, 2.5), (2, 2, 0)]
