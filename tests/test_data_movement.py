@@ -153,3 +153,8 @@ def test_watched_folders_are_not_listed_in_a_task_each(spark, tmp_path):
 def test_sessions_are_backfilled_without_shuffling_whole_lines(spark, tmp_path, written_plans):
     sessions = replayed(spark, tmp_path, streams.stream_customer_sessions, written_plans)
     assert tuples(sessions, "line_count", "invoices", "amount") == [(1, 1, 2.5), (2, 2, 0)]
+
+
+def test_hours_are_backfilled_without_shuffling_whole_lines(spark, tmp_path, written_plans):
+    hours = replayed(spark, tmp_path, streams.stream_hourly_revenue, written_plans)
+    assert tuples(hours, "line_count", "cancelled_lines", "amount") == [(1, 0, 2.5), (2, 1, 0)]
