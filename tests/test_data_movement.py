@@ -11,6 +11,7 @@ from starmart.incremental.deliveries import DELIVERY_ORDER, current_lines
 from starmart.incremental.star_load import load_deliveries
 from starmart.learning import recommendations
 from starmart.operators.graphs import page_rank
+from starmart.operators.pairs import frequent_items, frequent_pairs
 from starmart.operators.presorted import number_presorted
 from starmart.session import small_table, tasks_for
 from starmart.sources.tables import CATALOG_SCHEMA
@@ -158,3 +159,14 @@ def test_sessions_are_backfilled_without_shuffling_whole_lines(spark, tmp_path,
 def test_hours_are_backfilled_without_shuffling_whole_lines(spark, tmp_path, written_plans):
     hours = replayed(spark, tmp_path, streams.stream_hourly_revenue, written_plans)
     assert tuples(hours, "line_count", "cancelled_lines", "amount") == [(1, 0, 2.5), (2, 1, 0)]
+
+
+def test_the_pairs_of_a_common_item_are_counted_in_shards_and_added_up(spread_spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.pairs._BASKETS_PER_SHARD", 8)
+    draw = random.Random(2)
+    baskets = [["z", *draw.sample("abcdefghijklmnop", draw.randint(1, 6))] for _ in range(40)]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    contents = small_table(spread_spark, rows, "basket int, item string")
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    found = frequent_pairs(contents, frequent_items(contents, 3), 3, chunk_size=5)
+    assert tuples(found) == sorted((*pair, count) for pair, count in counts.items() if count >= 3)
