@@ -20,6 +20,7 @@ from starmart.streaming import jobs as streams
 from starmart.streaming.landing import STAGING_TABLE, stage_arriving_files
 from starmart.streaming.replay import _split_retries
 from starmart.warehouse.export import export_months, read_export
+from starmart.warehouse.jobs import QUARTERLY_SALES_SQL
 from starmart.warehouse.store import Warehouse
 from tests.export_files import RECORD, csv_file, landing_area
 from tests.rows import delivered, feed_table, line, raw_table, tuples
@@ -170,3 +171,12 @@ def test_the_pairs_of_a_common_item_are_counted_in_shards_and_added_up(spread_sp
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     found = frequent_pairs(contents, frequent_items(contents, 3), 3, chunk_size=5)
     assert tuples(found) == sorted((*pair, count) for pair, count in counts.items() if count >= 3)
+
+
+def test_the_quarterly_report_joins_a_product_once_per_group(spread_spark, tmp_path):
+    warehouse = Warehouse(spread_spark, str(tmp_path))
+    warehouse.refresh(raw_table(spread_spark, [line(), line(), line(invoiceno="2"), line(stockcode="B2")]))
+    report = warehouse.sql(QUARTERLY_SALES_SQL)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(producto_key.*\n.*Aggregate \[anio", plan)
+    assert tuples(report, "line_count", "invoices", "products", "amount") == [(4, 2, 2, 10)]
