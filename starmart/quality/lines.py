@@ -3,17 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.fingerprints import row_hash
 from starmart.functions.money import ratio, reported
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import Lookup, hot_key_hashes, lookup
 from starmart.operators.ranking import lower_median
 from starmart.plans.enrichment import priced_sales
 from starmart.plans.staging import STAGED_NAMES
+from starmart.session import tasks_for
 from starmart.storage.scratch import materialize
 
+_HASHES_PER_TASK = 100_000
+_HASH_BYTES = 48
+
 
 def duplicates(lines: DataFrame) -> DataFrame:
-    """Groups of lines that agree in all eight staged values, and the revenue that the extra copies add."""
-    groups = lines.groupBy(*STAGED_NAMES.values()).agg(
+    """Groups of lines that agree in all eight staged values, and the revenue that the extra copies add.
+
+    Only the lines whose hash occurs more than once are grouped by their values.
+    """
+    hashed = lines.select("line_pos", *STAGED_NAMES.values(), row_hash(list(STAGED_NAMES.values())).alias("hash"))
+    hashes = materialize(hashed.select("hash"))
+    suspects = Lookup(_repeated_hashes(hashes), ["hash"]).join(hashed, "left_semi", keys_like=hashes)
+    groups = suspects.groupBy(*STAGED_NAMES.values()).agg(
         F.min("line_pos").alias("first_pos"), F.max("line_pos").alias("last_pos"), F.count("*").alias("copies")
     )
     # Scaling the quantity first keeps the product inside 38 digits, so that nothing is rounded.
@@ -24,6 +35,14 @@ def duplicates(lines: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_hashes(hashes: DataFrame) -> DataFrame:
+    """Most hashes are unique, so only the hot ones are combined before they are dealt out to tasks of even size."""
+    count, is_hot = hashes.count(), F.xxhash64("hash").isin(hot_key_hashes(hashes, ["hash"]))
+    tasks = tasks_for(hashes.sparkSession, count, _HASHES_PER_TASK, count * _HASH_BYTES)
+    usual = hashes.where(~is_hot).repartition(tasks, "hash").groupBy("hash").count()
+    return materialize(usual.union(hashes.where(is_hot).groupBy("hash").count()).where("count > 1").select("hash"))
+
+
 def header_conflicts(lines: DataFrame) -> DataFrame:
     """Invoices whose lines disagree on time, customer or country. A null country counts as a value."""
     headers = lines.groupBy("invoice_no", "invoice_date", "customer_id", "country").count()

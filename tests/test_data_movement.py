@@ -7,12 +7,14 @@ from itertools import combinations, permutations
 
 import pytest
 
+from starmart.functions.fingerprints import row_hash
 from starmart.incremental.deliveries import DELIVERY_ORDER, current_lines
 from starmart.incremental.star_load import load_deliveries
 from starmart.learning import recommendations
 from starmart.operators.graphs import page_rank
 from starmart.operators.pairs import frequent_items, frequent_pairs
 from starmart.operators.presorted import number_presorted
+from starmart.quality.lines import duplicates
 from starmart.session import small_table, tasks_for
 from starmart.sources.tables import CATALOG_SCHEMA
 from starmart.storage.snapshot import Snapshot
@@ -23,7 +25,7 @@ from starmart.warehouse.export import export_months, read_export
 from starmart.warehouse.jobs import QUARTERLY_SALES_SQL
 from starmart.warehouse.store import Warehouse
 from tests.export_files import RECORD, csv_file, landing_area
-from tests.rows import delivered, feed_table, line, raw_table, tuples
+from tests.rows import delivered, enriched_table, feed_table, line, raw_table, tuples
 from tests.sessions import spread_session
 
 
@@ -180,3 +182,11 @@ def test_the_quarterly_report_joins_a_product_once_per_group(spread_spark, tmp_p
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Join Inner, \(producto_key.*\n.*Aggregate \[anio", plan)
     assert tuples(report, "line_count", "invoices", "products", "amount") == [(4, 2, 2, 10)]
+
+
+@pytest.mark.parametrize("hash_values", [1, 2**60])
+def test_duplicates_are_exact_even_if_hashes_collide(spread_spark, monkeypatch, hash_values):
+    monkeypatch.setattr("starmart.quality.lines.row_hash", lambda columns: row_hash(columns) % hash_values)
+    lines = [line(), line(stockcode=None), line(quantity="1.0"), line(stockcode=None), line(country="Spain")]
+    found = duplicates(enriched_table(spread_spark, lines + [line(invoiceno="7")] * 500))
+    assert tuples(found, "first_pos", "last_pos", "copies") == [(1, 3, 2), (2, 4, 2), (6, 505, 500)]
