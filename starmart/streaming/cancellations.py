@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.filtering import extent
 from starmart.operators.lookup import lookup
+from starmart.operators.sieve import sift
 from starmart.plans.enrichment import has_product, is_purchase, is_sale, registered
 from starmart.storage.scratch import materialize
 from starmart.storage.snapshot import Snapshot
@@ -31,15 +32,16 @@ def alert_quick_cancellations(lines: DataFrame, path: str) -> StreamJob:
 
 
 def _raise_alerts(snapshot: Snapshot, lines: DataFrame) -> None:
-    times = [F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")]
-    snapshot.append(PURCHASE_DAYS_TABLE, lines.where(is_sale()).groupBy(*_DAY).agg(*times))
+    # A customer seldom buys a product twice a day, so purchases are logged as they come and grouped when needed.
+    times = [F.col("invoice_date").alias(bound) for bound in ("first", "last")]
+    snapshot.append(PURCHASE_DAYS_TABLE, lines.where(is_sale()).select(*_DAY, *times))
 
     # A new match involves a new line, so stored rows more than a day from all of those are not read.
     is_near = F.col("fecha").between(*extent(lines, F.date_sub("fecha", 1), F.date_add("fecha", 1)))
     cancellations = lines.where(~is_sale()).select(*_ALERT_COLUMNS, "fecha")
     if WAITING_TABLE in snapshot:
         cancellations = cancellations.unionByName(snapshot.read(WAITING_TABLE).where(is_near))
-    bounds = _purchase_bounds(snapshot.read(PURCHASE_DAYS_TABLE).where(is_near), cancellations.select(*_DAY).distinct())
+    bounds = _purchase_bounds(snapshot.read(PURCHASE_DAYS_TABLE).where(is_near), cancellations.select(*_DAY))
     is_quick = F.expr("(first_today <= invoice_date OR last_yesterday + INTERVAL 24 HOURS >= invoice_date) IS TRUE")
     judged = materialize(lookup(cancellations, bounds, _DAY).select(*cancellations.columns, is_quick.alias("is_quick")))
 
@@ -54,6 +56,6 @@ def _purchase_bounds(purchase_days: DataFrame, days: DataFrame) -> DataFrame:
             struct(fecha, first AS first_today, NULL AS last_yesterday),
             struct(fecha + 1 AS fecha, NULL AS first_today, last AS last_yesterday)))"""
     )
-    relevant = lookup(purchase_days.select("customer_id", "stock_code", both_days), days, _DAY, "left_semi")
+    likely = sift(purchase_days.select("customer_id", "stock_code", both_days), days, _DAY)
     bounds = [F.min("first_today").alias("first_today"), F.max("last_yesterday").alias("last_yesterday")]
-    return materialize(relevant.groupBy(*_DAY).agg(*bounds))
+    return materialize(likely.groupBy(*_DAY).agg(*bounds).join(days.distinct(), _DAY, "left_semi"))
