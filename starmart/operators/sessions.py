@@ -19,11 +19,14 @@ def with_session(spans: DataFrame, key: Sequence[str], gap_seconds: int) -> Data
     """Add ``session_no`` to rows that each cover ``first_time`` to ``last_time`` within one time slot.
 
     A pause of exactly the gap does not end a session. Pauses are looked for between slots, so the
-    window over a key holds one row per slot however many events the key has.
+    window over a key holds one row per slot however many events the key has. A session is numbered
+    by its first slot, so only the slots that continue one have to be joined back to the rows.
     """
     slotted = spans.withColumn("_slot", time_slot(F.col("first_time"), gap_seconds))
     slots = slotted.groupBy(*key, "_slot").agg(F.min("first_time").alias("opens"), F.max("last_time").alias("closes"))
     in_order = Window.partitionBy(*key).orderBy("_slot")
     slots = slots.withColumn("pause", seconds_apart(F.lag("closes").over(in_order), F.col("opens")))
-    sessions = slots.select(*key, "_slot", F.count_if(F.col("pause") > gap_seconds).over(in_order).alias("session_no"))
-    return lookup(slotted, materialize(sessions), [*key, "_slot"], "inner").drop("_slot")
+    opening_slot = F.when(F.isnull("pause") | (F.col("pause") > gap_seconds), F.col("_slot"))
+    sessions = slots.select(*key, "_slot", F.max(opening_slot).over(in_order).alias("session_no"))
+    joined = lookup(slotted, materialize(sessions.where("session_no < _slot")), [*key, "_slot"])
+    return joined.withColumn("session_no", F.coalesce("session_no", "_slot")).drop("_slot")
