@@ -17,7 +17,7 @@ then counted, and the rare ones dropped, inside one task; an item in very many b
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import Lookup, lookup
+from starmart.operators.lookup import Lookup, join_stored, lookup
 from starmart.operators.metrics import Metered
 from starmart.operators.ordering import narrowest_integer, number_rows
 from starmart.operators.ranking import top_per_group
@@ -46,21 +46,21 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, chun
         chunk_size: The most items of one basket that are ever gathered.
     """
     spark = contents.sparkSession
-    frequent = lookup(contents, items.select("item"), ["item"], "left_semi")
     work = {"entries": F.sum("size"), "meetings": F.expr(f"sum(size * least(size, {chunk_size}) DIV 2)")}
-    sizes, work = Metered(frequent.groupBy("basket").agg(F.count("*").alias("size")), work).materialize()
+    sizes, work = Metered(_sizes(contents), work).materialize()
     entry_count, meeting_count = work["entries"] or 0, work["meetings"] or 0
-    large_baskets = Lookup(sizes.where(F.col("size") > chunk_size), ["basket"])
-    set_aside = _set_aside(large_baskets.join(frequent, "inner"), min(min_baskets - 1, _MAX_SET_ASIDE))
+    large_baskets = Lookup(sizes.where(F.col("size") > chunk_size).select("basket"), ["basket"])
+    large = _frequent_part(large_baskets.join(contents, "left_semi"), items)
+    set_aside = _set_aside(large, min(min_baskets - 1, _MAX_SET_ASIDE))
     ranked = _ranked(items, set_aside)
 
-    described = lookup(contents, ranked.selectExpr("item", "struct(rank, slack, shards) AS entry"), ["item"], "inner")
-    entries = large_baskets.join(described, keys_like=contents)
-    large_entries = set_aside.join(entries.where("size IS NOT NULL"), keys_like=contents)
+    entries = Lookup(ranked.selectExpr("item", "struct(rank, slack, shards) AS entry"), ["item"])
+    small_entries = join_stored(large_baskets.join(contents, "left_anti"), [entries]).where("entry IS NOT NULL")
+    large_entries = set_aside.join(entries.join(large, "inner"), keys_like=large)
     large_entries = large_entries.withColumn("is_aside", F.expr("array_contains(aside, basket) IS TRUE"))
     # Spark would size the tasks by their input, which is about to multiply.
     tasks = tasks_for(spark, entry_count, _ITEMS_PER_TASK, entry_count * _ROW_BYTES)
-    in_small = _meetings_in_small_baskets(entries.where("size IS NULL"), tasks)
+    in_small = _meetings_in_small_baskets(small_entries, tasks)
     in_large = _meetings_in_large_baskets(large_entries, tasks, chunk_size)
     tasks = tasks_for(spark, entry_count, _ITEMS_PER_TASK, meeting_count * _ROW_BYTES)
     candidates = materialize(_candidates(in_small.unionByName(in_large), tasks, min_baskets))
@@ -70,6 +70,16 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, chun
     )
 
 
+def _sizes(contents: DataFrame) -> DataFrame:
+    return contents.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _frequent_part(contents: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of frequent items, each with the ``size`` that they leave its basket, stored."""
+    frequent = materialize(lookup(contents, items.select("item"), ["item"], "left_semi"))
+    return materialize(lookup(frequent, _sizes(frequent), ["basket"], "inner"))
+
+
 def _set_aside(large_contents: DataFrame, allowance: int) -> Lookup:
     """Each item's few largest baskets, as the array ``aside``."""
     largest = top_per_group(large_contents, ["item"], [F.desc("size"), "basket"], allowance)

@@ -91,3 +91,12 @@ def test_sets_from_a_small_vocabulary_rarely_meet_and_very_long_ones_still_do(sp
     met = _meetings(queries, small_table(spread_spark, entries, "words array<string>, label string"), Fraction(3, 4))
     labels = [row.label for row in met.select("label").collect()]
     assert "long" in labels and len(labels) < 5000
+
+
+def test_the_baskets_are_joined_to_their_items_only_once(spread_spark, written_plans):
+    baskets = [list("abc")] * 3 + [list("abdefgh"), list("acijklm"), list("bz")]
+    contents = contents_of(spread_spark, baskets)
+    pairs = frequent_pairs(contents, frequent_items(contents, 3), 3, chunk_size=4)
+    assert {(a, b): count for a, b, count in pairs.collect()} == count_sets(baskets, [2], 3)
+    [sizing] = [plan for plan in written_plans if "CollectMetrics" in plan]
+    assert "Join" not in sizing
