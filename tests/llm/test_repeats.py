@@ -7,6 +7,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 from hypothesis import given, settings
@@ -90,6 +91,22 @@ def test_the_report_equals_brute_force_on_odd_rows(corpus_spark, odd_dir):
     assert counted(jobs.repeated_passages(corpus_spark, odd_dir)) == expected
 
 
+def test_a_shared_passage_goes_from_400_bytes_on_however_many_words_it_has(corpus_spark, tmp_path):
+    # Made up for the test: passages of 80 words and 399 bytes, to which a full stop adds the 400th.
+    short, long, unique = (" ".join(f"{letter}{number:03}" for number in range(80)) for letter in "slu")
+    texts = [f"<{short}>", f"[{short}]", f"<{long}.>", f"[{long}.]", f"<{unique}.>"]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    expected = [
+        (0, 401, 0, 0, texts[0]),
+        (1, 401, 0, 0, texts[1]),
+        (2, 402, 400, 1, "<>"),
+        (3, 402, 400, 1, "[]"),
+        (4, 402, 0, 0, texts[4]),
+    ]
+    report = jobs.repeated_passages(corpus_spark, str(tmp_path))
+    assert counted(report) == Counter((*row, sha256(kept.encode()).hexdigest()) for *row, kept in expected)
+
+
 def test_the_first_copy_stays_and_no_character_is_cut_in_two(corpus_spark):
     # "é" and "è" share their first byte, and "é" and "ĩ" their last.
     passage = "the same twenty letters"
