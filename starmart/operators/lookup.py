warehouse_load_retention: work out a load's lines only once

Symptom: The abandoned refresh and the load after it each converted, numbered and grouped the same lines, and every refresh went back to its lines for days, minutes, busy keys and hot keys.
Evidence: On 6 million lines and a feed of 0.6 million, the job read 239.6 million rows in 194 scans and 302 stages; 52 million of those rows repeated the abandoned refresh's work.
Fix: A staged load keeps its numbered lines and one summary of their members in scratch space; the dimensions, the fact join and any further attempt (Warehouse.refresh_staged) draw on those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4373 -> 2951 s, shuffle 2.36 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 6.21 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 167 -> 167 MB; at 6 GB of input CPU 19425 -> 13660 s, shuffle 28.44 -> 22.80 GB, spill 0.00 -> 0.00 GB, read 64.66 -> 43.38 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 3834 -> 2829 s, shuffle 2.41 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 6.45 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 167 -> 167 MB.

@@ -50,11 +50,13 @@ class Lookup:
 
     The table is measured once, so it should be stored rather than derived. If it is small it is
     broadcast. Otherwise both sides are shuffled, with each hot key spread over many tasks.
+    If the rows to be joined have been counted, ``uses`` gives each key's ``count``, and no sample is drawn.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
+    def __init__(self, table: DataFrame, on: Sequence[str], uses: DataFrame | None = None):
         self.table = table
         self.on = list(on)
+        self.uses = uses
         self.is_small = fits_broadcast(table)
 
     def join(self, rows: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
@@ -65,7 +67,7 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        is_hot = F.xxhash64(*self.on).isin(hot_key_hashes(rows if keys_like is None else keys_like, self.on))
+        is_hot = F.xxhash64(*self.on).isin(hot_key_hashes(rows if keys_like is None else keys_like, self.on, self.uses))
         salts = shuffle_partitions(rows.sparkSession)
         # Unlike a random salt, the partition number is the same when a lost task is run again.
         salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
@@ -76,8 +78,12 @@ class Lookup:
 
     def busiest(self, rows: DataFrame) -> DataFrame:
         """As much of the table as can be broadcast: all that it has for the keys most used in a sample of ``rows``."""
-        grade = F.least(F.count("*"), F.lit(_MAX_USES)) * _LOTS + F.pmod(F.xxhash64(*self.on), F.lit(_LOTS))
-        grades = rows.select(*self.on).sample(_BUSY_KEY_SAMPLE, seed=0).groupBy(*self.on).agg(grade.alias("_grade"))
+        if self.uses is None:
+            sampled = rows.select(*self.on).sample(_BUSY_KEY_SAMPLE, seed=0).groupBy(*self.on).count()
+        else:
+            sampled = self.uses.withColumn("count", F.round(F.col("count") * _BUSY_KEY_SAMPLE)).where("count > 0")
+        grade = F.least("count", F.lit(_MAX_USES)) * _LOTS + F.pmod(F.xxhash64(*self.on), F.lit(_LOTS))
+        grades = sampled.select(*self.on, grade.alias("_grade"))
         graded = materialize(grades.join(self.table.hint("merge"), self.on))
         sizes = sorted(graded.groupBy("_grade").agg(F.sum(_row_bytes(graded.drop("_grade")))).collect(), reverse=True)
         totals, budget = accumulate(size for _, size in sizes), broadcast_budget(rows.sparkSession)
@@ -85,8 +91,14 @@ class Lookup:
         return graded.where(F.col("_grade") > first_left_out).drop("_grade")
 
 
-def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """At most ``1 / _HOT_KEY_SHARE`` values of ``xxhash64``, among them those of all frequent keys."""
+def hot_key_hashes(rows: DataFrame, on: Sequence[str], uses: DataFrame | None = None) -> list[int]:
+    """At most ``1 / _HOT_KEY_SHARE`` values of ``xxhash64``, among them those of all frequent keys.
+
+    The rows are not read if ``uses`` has each key's ``count`` of them.
+    """
+    if uses is not None:
+        most_used = uses.orderBy(F.desc("count"), *on).limit(round(1 / _HOT_KEY_SHARE))
+        return [row[0] for row in most_used.select(F.xxhash64(*on)).collect()]
     sample = rows.select(F.xxhash64(*on).alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
     return sample.freqItems(["key_hash"], _HOT_KEY_SHARE).first()[0]
 

@@ -27,9 +27,10 @@ LINE_COLUMNS = (
 DimensionTables = Mapping[Dimension, DataFrame]
 
 
-def lines_per_member(lines: DataFrame) -> DataFrame:
+def lines_per_member(lines: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The ``count`` of lines of every member of every dimension; the other dimensions' keys are null."""
-    return lines.groupingSets([dimension.natural_key for dimension in DIMENSIONS], *NATURAL_KEYS).count()
+    keys = [dimension.natural_key for dimension in dimensions]
+    return lines.groupingSets(keys, *(column for key in keys for column in key)).count()
 
 
 def key_tables(lines: DataFrame) -> DimensionTables:
@@ -43,10 +44,18 @@ def key_tables(lines: DataFrame) -> DimensionTables:
     return dict(zip(DIMENSIONS, concurrently(lines.sparkSession, key_table, DIMENSIONS)))
 
 
-def attach_keys(lines: DataFrame, dimensions: DimensionTables) -> DataFrame:
-    """Add each stored dimension's surrogate key to stored lines; null where it has no such member."""
+def attach_keys(lines: DataFrame, dimensions: DimensionTables, uses: DimensionTables | None = None) -> DataFrame:
+    """Add each stored dimension's surrogate key to stored lines; null where it has no such member.
+
+    ``uses`` has the ``count`` of lines per natural key, for the dimensions where that is known.
+    """
+    uses = uses or {}
     keys = {dimension: table.select(*dimension.natural_key, dimension.key) for dimension, table in dimensions.items()}
-    growing = [Lookup(keys[dimension], dimension.natural_key) for dimension in keys if not dimension.is_bounded]
+    growing = [
+        Lookup(keys[dimension], dimension.natural_key, uses.get(dimension))
+        for dimension in keys
+        if not dimension.is_bounded
+    ]
     keyed = join_stored(lines, growing)
     for dimension in keys:
         if dimension.is_bounded:
@@ -54,9 +63,14 @@ def attach_keys(lines: DataFrame, dimensions: DimensionTables) -> DataFrame:
     return keyed
 
 
-def build_facts(numbered_lines: DataFrame, dimensions: DimensionTables, lineage: Sequence[str] = ()) -> DataFrame:
+def build_facts(
+    numbered_lines: DataFrame,
+    dimensions: DimensionTables,
+    lineage: Sequence[str] = (),
+    uses: DimensionTables | None = None,
+) -> DataFrame:
     """The fact rows of lines that already carry the fact key, followed by any ``lineage`` columns."""
-    return attach_keys(numbered_lines, dimensions).select(*FACT_COLUMNS, *lineage)
+    return attach_keys(numbered_lines, dimensions, uses).select(*FACT_COLUMNS, *lineage)
 
 
 def null_key_counts() -> dict[str, Column]:
