@@ -1,10 +1,12 @@
 """A load's lines are staged and summed up once, however often they are stored. All rows are made up for the tests."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions.fingerprints import fingerprint
 from starmart.operators.lookup import Lookup, fits_broadcast, hot_key_hashes
 from starmart.operators.ordering import number_rows
 from starmart.plans.dimensions import DIMENSIONS, SOURCE_ORDER
@@ -77,6 +79,23 @@ def test_a_second_attempt_stores_its_own_tables_without_sampling(narrow_spark, t
     assert len(list(tmp_path.glob("DIM_*/*"))) == 8
 
 
+def test_a_restart_neither_converts_nor_hashes_its_lines_again(spark, data_dir, written_plans):
+    with patch("starmart.warehouse.store.fingerprint", wraps=fingerprint) as hashing:
+        phases = jobs.warehouse_refresh_restart(spark, data_dir).where(F.col("tabla") == FACT_TABLE).drop("tabla")
+    assert tuples(phases) == [("before", 2, 2), ("resumed", 3, 3), ("stopped", 2, 2)]
+    assert (conversions(written_plans), hashing.call_count) == (2, 1)
+
+
+def test_a_restart_that_has_lost_its_staged_lines_keeps_the_finished_tables(narrow_spark, tmp_path):
+    raw = raw_table(narrow_spark, ODD_LINES)
+    with pytest.raises(jobs.PlannedStop), staged_load(raw) as load:
+        Warehouse(narrow_spark, str(tmp_path)).refresh_staged(load, load_id="night", on_table_written=jobs.stop_after)
+    reopened = Warehouse(narrow_spark, str(tmp_path))
+    reopened.refresh(raw, load_id="night")
+    assert stored_star(reopened) == plain_star(narrow_spark, ODD_LINES)
+    assert len(list(tmp_path.glob("DIM_*/*"))) == 4
+
+
 def test_counted_keys_are_found_hot_and_busy_without_the_rows(narrow_spark):
     table = narrow_spark.range(1000).selectExpr("id AS key", "id + 1 AS value")
     uses = materialize(table.selectExpr("nullif(key, 998) AS key", "IF(key >= 998, 50000, 10) AS count"))
