@@ -50,17 +50,26 @@ def refresh_if_approved(
     raw: DataFrame,
     order: Sequence[str] = SOURCE_ORDER,
     standard: Standard = Standard(),
+    fact_counts: dict[int, int] | None = None,
     **options,
 ) -> str:
-    """Store a ``Warehouse.candidate``, publish it if it meets the standard, and record and return its status."""
+    """Store a ``Warehouse.candidate``, publish it if it meets the standard, and record and return its status.
+
+    Attempts on one warehouse can share ``fact_counts``. Each enters there, by version, how many facts it found
+    served at its end, so the next need not count the same files again.
+    """
+    fact_counts = {} if fact_counts is None else fact_counts
     candidate = warehouse.candidate(raw, order, **options)
-    status = standard.judge(candidate, _served_facts(warehouse).count())
+    before = warehouse.snapshot()
+    status = standard.judge(candidate, fact_counts.get(before.version) or _served_facts(before).count())
     if status == PUBLISHED:
         candidate.publish()
     else:
         log.warning("A load of %s was held back as %s.", warehouse.path, status)
 
-    served = _served_facts(warehouse).agg(F.count("*"), reported(or_zero(F.sum("valor_bruto")))).first()
+    after = warehouse.snapshot()
+    served = _served_facts(after).agg(F.count("*"), reported(or_zero(F.sum("valor_bruto")))).first()
+    fact_counts[after.version] = served[0]
     record, audit = _record(warehouse), candidate.notes["audit"]
     attempt = (record.version + 1, audit["rows_read"], audit["rows_staged"], status, *served)
     record.append(_ATTEMPTS_TABLE, small_table(warehouse.spark, [attempt], _ATTEMPT_SCHEMA))
@@ -78,6 +87,5 @@ def _record(warehouse: Warehouse) -> Snapshot:
     return Snapshot(warehouse.spark, f"{warehouse.path}/approval")
 
 
-def _served_facts(warehouse: Warehouse) -> DataFrame:
-    snapshot = warehouse.snapshot()
-    return snapshot.read(FACT_TABLE) if snapshot.version else small_table(warehouse.spark, [], "valor_bruto int")
+def _served_facts(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read(FACT_TABLE) if snapshot.version else small_table(snapshot.spark, [], "valor_bruto int")

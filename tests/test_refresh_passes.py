@@ -4,17 +4,19 @@ import re
 import time
 from datetime import datetime
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_timestamp
 from starmart.operators.presorted import number_presorted
-from starmart.plans.dimensions import PRODUCT
+from starmart.plans.dimensions import CUSTOMER, DATE, PRODUCT
 from starmart.plans.star import StoredStar
 from starmart.quality.checks import orphan_keys
 from starmart.session import shared_step, side_by_side, small_table
 from starmart.storage.scratch import materialize
+from starmart.warehouse import approval
 from starmart.warehouse.store import Warehouse
 from tests.rows import line, raw_table, tuples
 
@@ -54,6 +56,35 @@ def test_orphans_are_found_in_the_gaps_of_a_dimension(spark, known, orphans):
     assert tuples(orphan_keys(product_star(spark, [1, 2, 2, 3, None], known))) == [("producto_key", orphans)]
 
 
+@pytest.mark.parametrize(
+    ("used", "expected"),
+    [([(1, 1, 1), (4, 0, 2), (4, 0, 2), (None, 9, 3), (2, None, None)], [3, 2, 2]), ([], [0, 0, 0])],
+)
+def test_gapless_dimensions_share_one_scan_for_orphans(spark, written_plans, used, expected):
+    facts = materialize(small_table(spark, used, "producto_key bigint, cliente_key bigint, fecha_key bigint"))
+    known = {PRODUCT: [1, 2, 2, 3, None], CUSTOMER: [1], DATE: [1, 3]}
+    members = {table: small_table(spark, zip(keys), f"{table.key} bigint") for table, keys in known.items()}
+    orphans = materialize(orphan_keys(StoredStar(facts, members)))
+    assert tuples(orphans) == list(zip(["cliente_key", "fecha_key", "producto_key"], expected))
+    assert (written_plans[-1].count("FileScan"), written_plans[-1].count("LeftAnti")) == (2, 1)
+
+
+def test_an_attempt_counts_the_served_facts_again_only_after_another_load(spark, tmp_path):
+    warehouse, fact_counts = Warehouse(spark, str(tmp_path)), {}
+
+    def offer(lines: int) -> tuple[str, int]:
+        raw = raw_table(spark, [line()] * lines)
+        with patch.object(approval, "_served_facts", wraps=approval._served_facts) as reading:
+            return approval.refresh_if_approved(warehouse, raw, fact_counts=fact_counts), reading.call_count
+
+    assert [offer(3), offer(2)] == [("published", 2), ("shrunk", 1)]
+    other_load = warehouse.snapshot()
+    other_load.replace("FACT_VENTAS", warehouse.star().facts.limit(2))
+    other_load.publish()
+    assert offer(2) == ("published", 2)
+    assert tuples(approval.attempts(warehouse), "attempt_no", "served_rows") == [(1, 3), (2, 3), (3, 2)]
+
+
 @pytest.mark.parametrize("day_first", [False, True])
 def test_a_slashed_date_reads_the_same_with_any_padding(spark, day_first):
     clocks = {"": (), " 8:26": (8, 26), "T18:26:05": (18, 26, 5)}
